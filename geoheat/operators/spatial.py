@@ -78,11 +78,11 @@ def _tile_range(lo: Column, hi: Column, size: Column | float) -> Column:
     return F.sequence(_tile(lo, size), _tile(hi, size))
 
 
-def choose_tile(rects: DataFrame) -> float:
-    """A base tile near the median rectangle side (one small aggregate job)."""
+def choose_tile(rects: DataFrame, quantile: float = 0.5) -> float:
+    """A tile near a quantile of the rectangle sides (one small aggregate job)."""
     side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
     row = rects.where(F.col("xmin").isNotNull()).agg(
-        F.percentile_approx(side, 0.5, 1000).alias("median")
+        F.percentile_approx(side, quantile, 1000).alias("median")
     ).first()
     median = row["median"] if row is not None else None
     if median is None or not math.isfinite(median) or median <= 0:

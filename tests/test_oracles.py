@@ -59,3 +59,24 @@ def test_job_matches_sql(spark, name, folder, sf0001, odd_dir):
     tables_dir = sf0001 if folder == "sf0.001" else odd_dir
     job, sql = CASES[name]
     assert_same_rows(job(spark, tables_dir), sql, tables_dir)
+
+
+def _more_cases():
+    from geoheat.plans import sql_jobs, task_runs, trip_audit
+
+    return {
+        "sql_contains_join": (sql_jobs.sql_contains_join, sql_jobs.SQL_CONTAINS_JOIN_SQL),
+        "sql_within_join": (sql_jobs.sql_within_join, sql_jobs.SQL_WITHIN_JOIN_SQL),
+        "range_query_batch": (task_runs.range_query_batch, task_runs.RANGE_QUERY_BATCH_SQL),
+        "distance_query_batch": (task_runs.distance_query_batch, task_runs.DISTANCE_QUERY_BATCH_SQL),
+        "trip_file_audit": (trip_audit.trip_file_audit, trip_audit.TRIP_FILE_AUDIT_SQL),
+    }
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", ["sql_contains_join", "sql_within_join", "range_query_batch",
+                                  "distance_query_batch", "trip_file_audit"])
+def test_more_jobs_match_sql(spark, name, folder, sf0001, odd_dir):
+    tables_dir = sf0001 if folder == "sf0.001" else odd_dir
+    job, sql = _more_cases()[name]
+    assert_same_rows(job(spark, tables_dir), sql, tables_dir)
