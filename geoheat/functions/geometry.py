@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 import sys
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A whole field holding one decimal number, white space around it allowed.
@@ -47,27 +47,50 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _finite(value: Column) -> Column:
+    return F.abs(value) <= F.lit(_MAX_DOUBLE)
+
+
 def parse_number(field: Column | str) -> Column:
     """The finite double a text field spells, or null."""
-    text = F.regexp_extract(_col(field), NUMBER_PATTERN, 1)
-    value = F.when(text != "", text.try_cast("double"))
-    return F.when(F.abs(value) <= F.lit(_MAX_DOUBLE), value)
+    value = F.regexp_extract(_col(field), NUMBER_PATTERN, 1).try_cast("double")
+    return F.when(_finite(value), value)
+
+
+# A number inside a larger pattern (the field rule above, without anchors).
+_NUM = r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
+_SEP = r"\s*,\s*"
+# Whole point text (brackets already deleted): two numbers, then anything after a comma.
+POINT_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
+# Whole rectangle text: four numbers, then anything after a comma.
+RECTANGLE_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + _SEP + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
+
+
+def _raw_point(text: Column | str) -> tuple[Column, Column]:
+    clean = F.translate(_col(text), "()", "")
+    return (F.regexp_extract(clean, POINT_PATTERN, 1).try_cast("double"),
+            F.regexp_extract(clean, POINT_PATTERN, 2).try_cast("double"))
+
+
+def _raw_rectangle(text: Column | str) -> tuple[Column, Column, Column, Column]:
+    return tuple(F.regexp_extract(_col(text), RECTANGLE_PATTERN, i).try_cast("double")
+                 for i in range(1, 5))
 
 
 def point_fields(text: Column | str) -> tuple[Column, Column]:
-    """(lon, lat) decoded from ``x,y`` or ``(x,y)`` text; both null when malformed."""
-    fields = F.split(F.translate(_col(text), "()", ""), ",")
-    lon = parse_number(F.get(fields, 0))
-    lat = parse_number(F.get(fields, 1))
-    ok = lon.isNotNull() & lat.isNotNull()
+    """(lon, lat) decoded from ``x,y`` or ``(x,y)`` text; both null when malformed.
+
+    For whole tables prefer ``with_point``, which evaluates the pattern once.
+    """
+    lon, lat = _raw_point(text)
+    ok = _finite(lon) & _finite(lat)
     return F.when(ok, lon), F.when(ok, lat)
 
 
 def rectangle_fields(text: Column | str) -> tuple[Column, Column, Column, Column]:
     """(xmin, ymin, xmax, ymax) of ``x1,y1,x2,y2`` text; all null when malformed."""
-    fields = F.split(_col(text), ",")
-    x1, y1, x2, y2 = (parse_number(F.get(fields, i)) for i in range(4))
-    ok = x1.isNotNull() & y1.isNotNull() & x2.isNotNull() & y2.isNotNull()
+    x1, y1, x2, y2 = _raw_rectangle(text)
+    ok = _finite(x1) & _finite(y1) & _finite(x2) & _finite(y2)
     return (
         F.when(ok, F.least(x1, x2)),
         F.when(ok, F.least(y1, y2)),
@@ -76,10 +99,36 @@ def rectangle_fields(text: Column | str) -> tuple[Column, Column, Column, Column
     )
 
 
+def with_point(df: DataFrame, text_col: str, lon_col: str = "lon", lat_col: str = "lat") -> DataFrame:
+    """Add decoded ``lon_col, lat_col`` (null when malformed), extracting each number once.
+
+    The raw numbers are a projection of their own; Catalyst keeps it apart
+    from the next one because inlining would repeat the pattern match.
+    """
+    lon, lat = _raw_point(text_col)
+    staged = df.withColumns({"_raw_lon": lon, "_raw_lat": lat})
+    ok = _finite(F.col("_raw_lon")) & _finite(F.col("_raw_lat"))
+    return staged.withColumns(
+        {lon_col: F.when(ok, F.col("_raw_lon")), lat_col: F.when(ok, F.col("_raw_lat"))}
+    ).drop("_raw_lon", "_raw_lat")
+
+
+def with_rectangle(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ordered ``xmin, ymin, xmax, ymax`` (null when malformed), extracting each number once."""
+    raw = dict(zip(("_x1", "_y1", "_x2", "_y2"), _raw_rectangle(text_col)))
+    staged = df.withColumns(raw)
+    ok = _finite(F.col("_x1")) & _finite(F.col("_y1")) & _finite(F.col("_x2")) & _finite(F.col("_y2"))
+    return staged.withColumns({
+        "xmin": F.when(ok, F.least("_x1", "_x2")),
+        "ymin": F.when(ok, F.least("_y1", "_y2")),
+        "xmax": F.when(ok, F.greatest("_x1", "_x2")),
+        "ymax": F.when(ok, F.greatest("_y1", "_y2")),
+    }).drop(*raw)
+
+
 def parse_time(text: Column | str) -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` of a time text, or null."""
-    clean = F.regexp_extract(_col(text), TIME_PATTERN, 1)
-    return F.when(clean != "", clean.try_cast("timestamp_ntz"))
+    return F.regexp_extract(_col(text), TIME_PATTERN, 1).try_cast("timestamp_ntz")
 
 
 def planar_distance(x1: Column, y1: Column, x2: Column, y2: Column) -> Column:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from geoheat.functions.geometry import (
     NUMBER_PATTERN,
     parse_time,
-    point_fields,
-    rectangle_fields,
+    with_point,
+    with_rectangle,
 )
 
 ON_ERROR_CHOICES = ("flag", "drop", "fail")
@@ -46,8 +46,7 @@ def decode_points(
     ``on_error``: ``"flag"`` keeps every row (nulls and ``valid_col`` false for
     malformed text), ``"drop"`` removes malformed rows, ``"fail"`` raises.
     """
-    lon, lat = point_fields(text_col)
-    out = df.withColumns({lon_col: lon, lat_col: lat})
+    out = with_point(df, text_col, lon_col, lat_col)
     valid = F.col(lon_col).isNotNull()
     if valid_col:
         out = out.withColumn(valid_col, valid)
@@ -64,8 +63,7 @@ def decode_rectangles(
 
     The text column is kept unchanged: it is the rectangle's identity.
     """
-    xmin, ymin, xmax, ymax = rectangle_fields(text_col)
-    out = df.withColumns({"xmin": xmin, "ymin": ymin, "xmax": xmax, "ymax": ymax})
+    out = with_rectangle(df, text_col)
     valid = F.col("xmin").isNotNull()
     if valid_col:
         out = out.withColumn(valid_col, valid)
@@ -116,8 +114,7 @@ def with_pickup_fields(
     trips: DataFrame, time_col: str = "pickup_time", point_col: str = "pickup_point"
 ) -> DataFrame:
     """Add ``pickup_ts, lon, lat`` (null where malformed) to raw trip lines."""
-    lon, lat = point_fields(point_col)
-    return trips.withColumns({"pickup_ts": parse_time(time_col), "lon": lon, "lat": lat})
+    return with_point(trips, point_col).withColumn("pickup_ts", parse_time(time_col))
 
 
 def extract_pickups(
@@ -138,15 +135,15 @@ def extract_pickups(
 
 def pickup_points(trips: DataFrame, point_col: str = "pickup_point") -> DataFrame:
     """``lon, lat`` of every trip line with a valid pickup point, time ignored."""
-    lon, lat = point_fields(point_col)
-    return trips.select(lon.alias("lon"), lat.alias("lat")).where(F.col("lon").isNotNull())
+    return with_point(trips.select(point_col), point_col).select("lon", "lat").where(
+        F.col("lon").isNotNull()
+    )
 
 
-def quarantine_reason(time_col: str = "pickup_time", point_col: str = "pickup_point") -> Column:
-    """``bad_point`` / ``bad_time`` / ``bad_both`` for an unusable line, null if usable."""
-    lon, _ = point_fields(point_col)
-    bad_point = lon.isNull()
-    bad_time = parse_time(time_col).isNull()
+def quarantine_reason(ts_col: str = "pickup_ts", lon_col: str = "lon") -> Column:
+    """``bad_point`` / ``bad_time`` / ``bad_both`` from decoded columns, null if usable."""
+    bad_point = F.col(lon_col).isNull()
+    bad_time = F.col(ts_col).isNull()
     return (
         F.when(bad_point & bad_time, "bad_both")
         .when(bad_point, "bad_point")
@@ -161,8 +158,8 @@ def trip_line_quarantine(
     keep: tuple[str, ...] = ("pickup_time", "pickup_point", "file_month", "received_at"),
 ) -> DataFrame:
     """Trip lines whose pickup time or point cannot be used, with the reason."""
-    reason = quarantine_reason(time_col, point_col)
-    return trips.select(*keep, reason.alias("reason")).where(F.col("reason").isNotNull())
+    fields = with_pickup_fields(trips, time_col, point_col)
+    return fields.select(*keep, quarantine_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 
 def assign_time_steps(pickups: DataFrame, ts_col: str = "pickup_ts") -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.functions.geometry import point_fields
+from geoheat.functions.geometry import with_point
 from geoheat.operators import decode, spatial
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
@@ -37,8 +37,8 @@ def zone_texts(rects: DataFrame, text_col: str = "rectangle") -> DataFrame:
 
 def trip_pickup_points(trips: DataFrame, keep: tuple[Column | str, ...] = ()) -> DataFrame:
     """``lon, lat`` (+ ``keep``) of trip lines with a valid pickup point, time ignored."""
-    lon, lat = point_fields("pickup_point")
-    return trips.select(lon.alias("lon"), lat.alias("lat"), *keep).where(F.col("lon").isNotNull())
+    decoded = with_point(trips, "pickup_point")
+    return decoded.select("lon", "lat", *keep).where(F.col("lon").isNotNull())
 
 
 def zone_pickup_counts(zones: DataFrame, points: DataFrame, by: tuple[str, ...] = (),
