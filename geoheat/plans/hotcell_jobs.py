@@ -84,11 +84,58 @@ def clipped_pickups(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAU
     return g.clip_to_grid(binned_pickups(spark, tables_dir, grid), grid)
 
 
-_CLIPPED_CTE = f"""{q.pickups_cte()},
-binned AS (SELECT pickup_ts, lon, lat, {q.cells_sql()}, CAST(dayofmonth(pickup_ts) AS INTEGER) AS z FROM pickups),
-clipped AS (SELECT * FROM binned WHERE x BETWEEN -7450 AND -7370 AND y BETWEEN 4050 AND 4090 AND z BETWEEN 1 AND 31)"""
+def gi_ctes_sql(grid: g.Grid = g.DEFAULT_GRID, group: tuple[str, str] | None = None) -> str:
+    """DuckDB CTEs ``clipped, cells, stats, lag, weighted, scored`` for a grid.
+
+    ``group`` is ``(name, expression over pickup_ts)``, e.g. a month, and
+    makes every statistic per group. The time step follows ``grid.time_step``.
+    """
+    n = grid.n_cells
+    z = "dayofmonth(pickup_ts)" if grid.time_step == "day_of_month" else "dayofyear(pickup_ts)"
+    gcol = f"{group[1]} AS {group[0]}, " if group else ""
+    gname = group[0] if group else None
+    gsel = f"{gname}, " if gname else ""
+    gjoin = f"a.{gname} = b.{gname} AND " if gname else ""
+    gby = f"GROUP BY {gname}" if gname else ""
+    scored_join = f"weighted JOIN stats USING ({gname})" if gname else "weighted, stats"
+    return f"""{q.pickups_cte()},
+binned AS (SELECT {gcol}pickup_ts, lon, lat, {q.cells_sql(grid.step)}, CAST({z} AS INTEGER) AS z FROM pickups),
+clipped AS (SELECT * FROM binned WHERE x BETWEEN {grid.x_lo} AND {grid.x_hi}
+            AND y BETWEEN {grid.y_lo} AND {grid.y_hi} AND z BETWEEN {grid.z_lo} AND {grid.z_hi}),
+cells AS (SELECT {gsel}x, y, z, CAST(count(*) AS BIGINT) AS point_count FROM clipped GROUP BY ALL),
+sums AS (SELECT {gsel}CAST(coalesce(sum(point_count), 0) AS BIGINT) AS total_count,
+                CAST(coalesce(sum(CAST(point_count AS HUGEINT) * point_count), 0) AS DOUBLE) AS sum_sq
+         FROM cells {gby}),
+moments AS (SELECT {gsel}CAST({n} AS BIGINT) AS n, total_count,
+                   CAST(total_count AS DOUBLE) / CAST({n} AS DOUBLE) AS mean, sum_sq FROM sums),
+stats AS (SELECT {gsel}n, total_count, mean,
+                 sqrt(greatest(sum_sq / CAST({n} AS DOUBLE) - mean * mean, 0.0)) AS sd FROM moments),
+lag AS (SELECT {"a." + gname + ", " if gname else ""}a.x, a.y, a.z, a.point_count,
+               CAST(sum(b.point_count) AS BIGINT) AS lag_sum
+        FROM cells a JOIN cells b
+          ON {gjoin}abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1
+        GROUP BY ALL),
+weighted AS (SELECT *, CAST((least(x + 1, {grid.x_hi}) - greatest(x - 1, {grid.x_lo}) + 1)
+                          * (least(y + 1, {grid.y_hi}) - greatest(y - 1, {grid.y_lo}) + 1)
+                          * (least(z + 1, {grid.z_hi}) - greatest(z - 1, {grid.z_lo}) + 1) AS INTEGER) AS w
+             FROM lag),
+scored AS (SELECT {gsel}x, y, z, point_count, lag_sum, w, {q.gi_sql(n)} AS gi FROM {scored_join})"""
+
+
+def top_cells_sql(grid: g.Grid = g.DEFAULT_GRID, k: int = 50, group: tuple[str, str] | None = None,
+                  with_score: bool = True) -> str:
+    """DuckDB SQL of the top-k Gi* cells (per group), ranked by gi desc then x, y, z."""
+    part = f"PARTITION BY {group[0]} " if group else ""
+    gsel = f"{group[0]}, " if group else ""
+    score = ", gi" if with_score else ""
+    return f"""WITH {gi_ctes_sql(grid, group)}
+SELECT {gsel}rank, x, y, z{score} FROM (
+  SELECT *, CAST(row_number() OVER ({part}ORDER BY gi DESC NULLS LAST, x, y, z) AS INTEGER) AS rank
+  FROM scored) WHERE rank <= {k}"""
 
-CLIPPED_PICKUPS_SQL = f"WITH {_CLIPPED_CTE} SELECT * FROM clipped"
+
+_GI = gi_ctes_sql()
+CLIPPED_PICKUPS_SQL = f"WITH {_GI} SELECT pickup_ts, lon, lat, x, y, z FROM clipped"
 
 
 # --- the cell cube and its statistics ------------------------------------------------------
@@ -99,11 +146,8 @@ def pickup_cells(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_
     return g.cell_counts(clipped_pickups(spark, tables_dir, grid))
 
 
-_CELLS_CTE = f"""{_CLIPPED_CTE},
-cells AS (SELECT x, y, z, CAST(count(*) AS BIGINT) AS point_count FROM clipped GROUP BY x, y, z)"""
-
 PICKUP_CELLS_SQL = f"""
-WITH {_CELLS_CTE}
+WITH {_GI}
 SELECT x, y, z, point_count, point_count * point_count AS point_count_sq FROM cells
 """
 
@@ -113,16 +157,7 @@ def cube_moments(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_
     return g.grid_moments(pickup_cells(spark, tables_dir, grid), grid)
 
 
-_N = g.DEFAULT_GRID.n_cells
-_MOMENTS_CTE = f"""{_CELLS_CTE},
-sums AS (SELECT CAST(coalesce(sum(point_count), 0) AS BIGINT) AS total_count,
-                CAST(coalesce(sum(CAST(point_count AS HUGEINT) * point_count), 0) AS DOUBLE) AS sum_sq FROM cells),
-moments AS (SELECT CAST({_N} AS BIGINT) AS n, total_count,
-                   CAST(total_count AS DOUBLE) / CAST({_N} AS DOUBLE) AS mean, sum_sq FROM sums),
-stats AS (SELECT n, total_count, mean,
-                 sqrt(greatest(sum_sq / CAST({_N} AS DOUBLE) - mean * mean, 0.0)) AS sd FROM moments)"""
-
-CUBE_MOMENTS_SQL = f"WITH {_MOMENTS_CTE} SELECT n, total_count, mean, sd FROM stats"
+CUBE_MOMENTS_SQL = f"WITH {_GI} SELECT n, total_count, mean, sd FROM stats"
 
 
 def cell_block_sums(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_GRID) -> DataFrame:
@@ -130,17 +165,7 @@ def cell_block_sums(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAU
     return g.neighborhood_sums(pickup_cells(spark, tables_dir, grid)).select("x", "y", "z", "lag_sum")
 
 
-_LAG_CTE = f"""{_MOMENTS_CTE},
-lag AS (SELECT a.x, a.y, a.z, a.point_count, CAST(sum(b.point_count) AS BIGINT) AS lag_sum
-        FROM cells a JOIN cells b
-          ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1
-        GROUP BY a.x, a.y, a.z, a.point_count),
-weighted AS (SELECT *, CAST((least(x + 1, -7370) - greatest(x - 1, -7450) + 1)
-                          * (least(y + 1, 4090) - greatest(y - 1, 4050) + 1)
-                          * (least(z + 1, 31) - greatest(z - 1, 1) + 1) AS INTEGER) AS w FROM lag),
-scored AS (SELECT x, y, z, point_count, lag_sum, w, {q.gi_sql(_N)} AS gi FROM weighted, stats)"""
-
-CELL_BLOCK_SUMS_SQL = f"WITH {_LAG_CTE} SELECT x, y, z, lag_sum FROM lag"
+CELL_BLOCK_SUMS_SQL = f"WITH {_GI} SELECT x, y, z, lag_sum FROM lag"
 
 
 def cell_block_weights(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_GRID) -> DataFrame:
@@ -148,7 +173,7 @@ def cell_block_weights(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DE
     return g.neighborhood_weights(pickup_cells(spark, tables_dir, grid), grid).select("x", "y", "z", "w")
 
 
-CELL_BLOCK_WEIGHTS_SQL = f"WITH {_LAG_CTE} SELECT x, y, z, w FROM weighted"
+CELL_BLOCK_WEIGHTS_SQL = f"WITH {_GI} SELECT x, y, z, w FROM weighted"
 
 
 def cell_gi_scores(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_GRID) -> DataFrame:
@@ -156,7 +181,7 @@ def cell_gi_scores(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAUL
     return g.gi_star(pickup_cells(spark, tables_dir, grid), grid)
 
 
-CELL_GI_SCORES_SQL = f"WITH {_LAG_CTE} SELECT * FROM scored"
+CELL_GI_SCORES_SQL = f"WITH {_GI} SELECT * FROM scored"
 
 
 def cell_pairs(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_GRID) -> DataFrame:
@@ -165,7 +190,7 @@ def cell_pairs(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DEFAULT_GR
 
 
 CELL_PAIRS_SQL = f"""
-WITH {_CELLS_CTE}
+WITH {_GI}
 SELECT a.x, a.y, a.z, a.point_count, b.x AS x2, b.y AS y2, b.z AS z2, b.point_count AS point_count2
 FROM cells a JOIN cells b ON abs(a.x - b.x) <= 1 AND abs(a.y - b.y) <= 1 AND abs(a.z - b.z) <= 1
 """
@@ -177,20 +202,21 @@ def all_cell_gi_scores(spark: SparkSession, tables_dir: str, grid: g.Grid = g.DE
 
 
 ALL_CELL_GI_SCORES_SQL = f"""
-WITH {_MOMENTS_CTE},
-dense AS (SELECT CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, CAST(z AS INTEGER) AS z
+WITH {_GI},
+dense_cells AS (SELECT CAST(x AS INTEGER) AS x, CAST(y AS INTEGER) AS y, CAST(z AS INTEGER) AS z
           FROM range(-7450, -7369) t1(x), range(4050, 4091) t2(y), range(1, 32) t3(z)),
 filled AS (SELECT d.x, d.y, d.z, coalesce(c.point_count, 0) AS point_count
-           FROM dense d LEFT JOIN cells c USING (x, y, z)),
-lag AS (SELECT d.x, d.y, d.z, d.point_count, CAST(coalesce(sum(c.point_count), 0) AS BIGINT) AS lag_sum
+           FROM dense_cells d LEFT JOIN cells c USING (x, y, z)),
+dense_lag AS (SELECT d.x, d.y, d.z, d.point_count, CAST(coalesce(sum(c.point_count), 0) AS BIGINT) AS lag_sum
         FROM filled d LEFT JOIN cells c
           ON abs(d.x - c.x) <= 1 AND abs(d.y - c.y) <= 1 AND abs(d.z - c.z) <= 1
         GROUP BY d.x, d.y, d.z, d.point_count),
-weighted AS (SELECT *, CAST((least(x + 1, -7370) - greatest(x - 1, -7450) + 1)
+dense_weighted AS (SELECT *, CAST((least(x + 1, -7370) - greatest(x - 1, -7450) + 1)
                           * (least(y + 1, 4090) - greatest(y - 1, 4050) + 1)
-                          * (least(z + 1, 31) - greatest(z - 1, 1) + 1) AS INTEGER) AS w FROM lag)
-SELECT x, y, z, CAST(point_count AS BIGINT) AS point_count, lag_sum, w, {q.gi_sql(_N)} AS gi
-FROM weighted, stats
+                          * (least(z + 1, 31) - greatest(z - 1, 1) + 1) AS INTEGER) AS w FROM dense_lag)
+SELECT x, y, z, CAST(point_count AS BIGINT) AS point_count, lag_sum, w,
+       {q.gi_sql(g.DEFAULT_GRID.n_cells)} AS gi
+FROM dense_weighted, stats
 """
 
 
@@ -203,11 +229,8 @@ def top_scored_cells(spark: SparkSession, tables_dir: str, k: int = 50,
     return g.hot_cells(pickups(spark, tables_dir, keep=()), grid, k)
 
 
-TOP_SCORED_CELLS_SQL = f"""
-WITH {_LAG_CTE}
-SELECT CAST(row_number() OVER (ORDER BY gi DESC NULLS LAST, x, y, z) AS INTEGER) AS rank, x, y, z, gi
-FROM scored ORDER BY gi DESC NULLS LAST, x, y, z LIMIT 50
-"""
+TOP_SCORED_CELLS_SQL = top_cells_sql()
+HOT_CELL_RANKS_SQL = top_cells_sql(with_score=False)
 
 
 def hot_cells_custom_grid(spark: SparkSession, tables_dir: str, step: float = 0.005,
@@ -218,6 +241,10 @@ def hot_cells_custom_grid(spark: SparkSession, tables_dir: str, step: float = 0.
     return top_scored_cells(spark, tables_dir, k, grid)
 
 
+CUSTOM_GRID = g.Grid(step=0.005, x_lo=-14900, x_hi=-14740, y_lo=8100, y_hi=8180)
+HOT_CELLS_CUSTOM_GRID_SQL = top_cells_sql(CUSTOM_GRID)
+
+
 def significant_cells(spark: SparkSession, tables_dir: str, z_min: float = 1.96,
                       grid: g.Grid = g.DEFAULT_GRID) -> DataFrame:
     """Every occupied cell whose Gi* reaches ``z_min``."""
@@ -226,7 +253,7 @@ def significant_cells(spark: SparkSession, tables_dir: str, z_min: float = 1.96,
 
 
 SIGNIFICANT_CELLS_SQL = f"""
-WITH {_LAG_CTE}
+WITH {_GI}
 SELECT x, y, z, point_count, gi FROM scored WHERE gi >= 1.96
 """
 
@@ -245,12 +272,20 @@ def monthly_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> Data
     return g.hot_cells(monthly, g.DEFAULT_GRID, k, group_cols=("month",))
 
 
+MONTHLY_HOT_CELLS_SQL = top_cells_sql(group=("month", "strftime(pickup_ts, '%Y-%m')"))
+
+
 def yearly_day_of_year_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """Top-k Gi* cells per year on a grid whose time step is the day of year."""
     yearly = pickups(spark, tables_dir, keep=()).withColumn("year", F.year("pickup_ts"))
     return g.hot_cells(yearly, g.DAY_OF_YEAR_GRID, k, group_cols=("year",))
 
 
+YEARLY_DAY_OF_YEAR_HOT_CELLS_SQL = top_cells_sql(
+    g.DAY_OF_YEAR_GRID, group=("year", "CAST(year(pickup_ts) AS INTEGER)")
+)
+
+
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                       k: int = 50, trips: DataFrame | None = None) -> DataFrame:
     """The k hottest cells, written in rank order as one headerless CSV of x, y, z.

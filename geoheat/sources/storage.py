@@ -3,7 +3,7 @@
 Everything goes under the cluster's shared folder named by the session's
 ``spark.checkpoint.dir``. A session without that setting falls back to a
 folder inside ``spark.sql.warehouse.dir``, which is shared storage too, and
-registers it as the checkpoint folder so ``DataFrame.checkpoint`` works.
+registers a checkpoint folder under it so ``DataFrame.checkpoint`` works.
 """
 
 from __future__ import annotations
@@ -16,14 +16,21 @@ _FALLBACK_SUBDIR = "_geoheat_shared"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The stable shared base folder of this session (not the per-context subfolder)."""
+    """The stable shared base folder of this session.
+
+    In order: ``spark.checkpoint.dir``; the folder holding the context's
+    checkpoint folder if one was set in code; a folder in the warehouse.
+    A checkpoint folder is registered if none is set.
+    """
+    sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and sc.getCheckpointDir() is not None:
+        # setCheckpointDir adds one random subfolder per context.
+        base = posixpath.dirname(posixpath.dirname(sc.getCheckpointDir().rstrip("/")))
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = posixpath.join(warehouse, _FALLBACK_SUBDIR)
-        spark.conf.set("spark.checkpoint.dir", base)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(posixpath.join(base, "checkpoints"))
+        base = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), _FALLBACK_SUBDIR)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(posixpath.join(base, "checkpoints"))
     return base
 
 
