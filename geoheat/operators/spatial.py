@@ -90,41 +90,61 @@ def choose_tile(rects: DataFrame, quantile: float = 0.5) -> float:
     return float(median)
 
 
-def rectangle_levels(rects: DataFrame, tile: float) -> DataFrame:
-    """Add ``level``: the smallest k >= 0 with tile * 2**k >= the longer side."""
-    side = F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
-    level = F.when(side <= F.lit(tile), F.lit(0)).otherwise(
-        F.ceil(F.log2(side / F.lit(tile)))
-    ).cast("int")
-    return rects.withColumn("level", level)
+def _side() -> Column:
+    return F.greatest(F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin"))
+
+
+def _side_exponent() -> Column:
+    """ceil(log2(longer side)); very negative for zero-size rectangles."""
+    return F.coalesce(F.ceil(F.log2(_side())), F.lit(-100_000)).cast("int")
+
+
+def rectangle_levels(rects: DataFrame, exponent: int) -> DataFrame:
+    """Add ``level`` = max(0, ceil(log2(side)) - exponent) for a base tile of 2**exponent."""
+    return rects.withColumn("level", F.greatest(F.lit(0), _side_exponent() - F.lit(exponent)))
 
 
-def _level_size(tile: float) -> Column:
-    return F.lit(float(tile)) * F.pow(F.lit(2.0), F.col("level"))
+def _level_size(exponent: int) -> Column:
+    return F.pow(F.lit(2.0), F.col("level") + F.lit(exponent))
+
+
+def plan_levels(rects: DataFrame, tile: float | None = None) -> tuple[int, list[int]]:
+    """Base tile exponent and the levels in use, from one aggregate over the rectangles.
+
+    The base tile is the power of two nearest ``tile`` or, if none is given,
+    nearest the median longer side.
+    """
+    row = rects.agg(
+        F.percentile_approx(_side(), 0.5, 1000).alias("median"),
+        F.collect_set(_side_exponent()).alias("exponents"),
+    ).first()
+    base = tile if tile is not None else (row["median"] if row is not None else None)
+    if base is None or not math.isfinite(base) or base <= 0:
+        base = 0.01
+    exponent = round(math.log2(base))
+    exponents = row["exponents"] if row is not None and row["exponents"] else []
+    levels = sorted({max(0, e - exponent) for e in exponents}) or [0]
+    return exponent, levels
 
 
 def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
                lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Every (rectangle row, point row) pair with the point in the closed rectangle.
 
-    ``rects`` needs valid ``xmin, ymin, xmax, ymax``; ``points`` valid ``lon, lat``.
-    All columns of both sides are kept (names must not clash). ``tile=None``
-    picks the median rectangle side and also runs one small job to list the
-    levels in use.
+    ``rects`` needs ``xmin, ymin, xmax, ymax`` (null when invalid); ``points``
+    ``lon, lat``. All columns of both sides are kept (names must not clash).
+    One small aggregate over the rectangles picks the base tile (a power of
+    two near ``tile`` or the median side) and lists the levels in use.
     """
     rects = rects.where(F.col("xmin").isNotNull())
     points = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    if tile is None:
-        tile = choose_tile(rects)
-    leveled = rectangle_levels(rects, tile)
-    levels = sorted(r["level"] for r in leveled.select("level").distinct().collect())
-    size = _level_size(tile)
+    exponent, levels = plan_levels(rects, tile)
+    size = _level_size(exponent)
     rect_tiles = (
-        leveled.withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), size)))
+        rectangle_levels(rects, exponent)
+        .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), size)))
         .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), size)))
     )
-    if not levels:
-        levels = [0]
     point_tiles = (
         points.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
         .withColumn("tx", _tile(F.col(lon), size))
