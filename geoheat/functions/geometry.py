@@ -99,14 +99,26 @@ def rectangle_fields(text: Column | str) -> tuple[Column, Column, Column, Column
     )
 
 
-def with_point(df: DataFrame, text_col: str, lon_col: str = "lon", lat_col: str = "lat") -> DataFrame:
-    """Add decoded ``lon_col, lat_col`` (null when malformed), extracting each number once.
+def _evaluate_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns`` through a one-row generator so each is computed once per row.
 
-    The raw numbers are a projection of their own; Catalyst keeps it apart
-    from the next one because inlining would repeat the pattern match.
+    Filters on columns derived from a plain projection are pushed below it
+    with the expression inlined, which would run the pattern match again
+    for every condition. A generator's output cannot be pushed through, so
+    later filters read the stored values.
+    """
+    row = F.struct(*[c.alias(name) for name, c in columns.items()])
+    return df.select("*", F.inline(F.array(row)))
+
+
+def with_point(df: DataFrame, text_col: str, lon_col: str = "lon", lat_col: str = "lat",
+               extra: dict[str, Column] | None = None) -> DataFrame:
+    """Add decoded ``lon_col, lat_col`` (null when malformed), matching the text once.
+
+    ``extra`` columns (for example a parsed time) are computed in the same pass.
     """
     lon, lat = _raw_point(text_col)
-    staged = df.withColumns({"_raw_lon": lon, "_raw_lat": lat})
+    staged = _evaluate_once(df, {"_raw_lon": lon, "_raw_lat": lat, **(extra or {})})
     ok = _finite(F.col("_raw_lon")) & _finite(F.col("_raw_lat"))
     return staged.withColumns(
         {lon_col: F.when(ok, F.col("_raw_lon")), lat_col: F.when(ok, F.col("_raw_lat"))}
@@ -114,9 +126,9 @@ def with_point(df: DataFrame, text_col: str, lon_col: str = "lon", lat_col: str
 
 
 def with_rectangle(df: DataFrame, text_col: str) -> DataFrame:
-    """Add ordered ``xmin, ymin, xmax, ymax`` (null when malformed), extracting each number once."""
+    """Add ordered ``xmin, ymin, xmax, ymax`` (null when malformed), matching the text once."""
     raw = dict(zip(("_x1", "_y1", "_x2", "_y2"), _raw_rectangle(text_col)))
-    staged = df.withColumns(raw)
+    staged = _evaluate_once(df, raw)
     ok = _finite(F.col("_x1")) & _finite(F.col("_y1")) & _finite(F.col("_x2")) & _finite(F.col("_y2"))
     return staged.withColumns({
         "xmin": F.when(ok, F.least("_x1", "_x2")),

@@ -114,7 +114,7 @@ def with_pickup_fields(
     trips: DataFrame, time_col: str = "pickup_time", point_col: str = "pickup_point"
 ) -> DataFrame:
     """Add ``pickup_ts, lon, lat`` (null where malformed) to raw trip lines."""
-    return with_point(trips, point_col).withColumn("pickup_ts", parse_time(time_col))
+    return with_point(trips, point_col, extra={"pickup_ts": parse_time(time_col)})
 
 
 def extract_pickups(

@@ -237,7 +237,7 @@ def weighted_points(points: DataFrame, lon: str = "lon", lat: str = "lat",
     )
 
 
-def count_rows(df: DataFrame, name: str) -> DataFrame:
+def count_matches(df: DataFrame, name: str) -> DataFrame:
     """``query, match_count``: the row count of a query as a lazy one-row DataFrame."""
     return df.agg(F.count(F.lit(1)).alias("match_count")).select(
         F.lit(name).alias("query"), "match_count"

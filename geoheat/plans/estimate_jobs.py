@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import decode, spatial
 from geoheat.operators.estimate import estimate_total, sample_fraction
+from geoheat.operators.hotspots import zone_counts, zone_texts
 from geoheat.plans import landmark_jobs, zone_jobs
 from geoheat.sources import tables
 
@@ -79,6 +80,6 @@ def hot_zone_counts_estimate(spark: SparkSession, tables_dir: str, rel_error: fl
     needed = z * z / (rel_error * rel_error * busy_share)
     f = sample_fraction(n_rows, int(1.25 * needed))
     points = zone_jobs.trip_pickup_points(trips.select("pickup_point").sample(fraction=f) if f < 1 else trips)
-    zones = zone_jobs.zone_texts(tables.zone_boxes(spark, tables_dir))
-    counts = zone_jobs.zone_pickup_counts(zones, points)
+    zones = zone_texts(tables.zone_boxes(spark, tables_dir))
+    counts = zone_counts(zones, points)
     return counts.select("rectangle", (F.col("point_count") / F.lit(f)).alias("point_count_estimate"))

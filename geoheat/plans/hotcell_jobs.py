@@ -38,9 +38,23 @@ SELECT pickup_ts, lon, lat, file_month FROM pickups
 """
 
 
-def quarantined_trip_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trip lines set aside because their pickup time or point cannot be used."""
-    return decode.trip_line_quarantine(tables.trip_lines(spark, tables_dir))
+def quarantined_trip_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Split trip lines: unusable ones (with the reason) to a quarantine table, the rest on as pickups.
+
+    Lines are decoded once and checkpointed; the quarantine table and the
+    pickup table are then written from that one pass. Returns the quarantine
+    table as written.
+    """
+    base = output_dir or job_dir(spark, "trip_split")
+    fields = decode.with_pickup_fields(tables.trip_lines(spark, tables_dir))
+    fields = fields.withColumn("reason", decode.quarantine_reason()).checkpoint()
+    quarantine = fields.where(F.col("reason").isNotNull()).select(
+        "pickup_time", "pickup_point", "file_month", "received_at", "reason"
+    )
+    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
+    passed = fields.where(F.col("reason").isNull()).select("pickup_ts", "lon", "lat", "file_month", "received_at")
+    passed.write.mode("overwrite").parquet(f"{base}/pickups")
+    return spark.read.parquet(f"{base}/quarantine")
 
 
 QUARANTINED_TRIP_LINES_SQL = f"""
@@ -233,6 +247,11 @@ TOP_SCORED_CELLS_SQL = top_cells_sql()
 HOT_CELL_RANKS_SQL = top_cells_sql(with_score=False)
 
 
+def hot_cell_ranks(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """The k hottest cells in rank order, without their score."""
+    return top_scored_cells(spark, tables_dir, k).select("rank", "x", "y", "z")
+
+
 def hot_cells_custom_grid(spark: SparkSession, tables_dir: str, step: float = 0.005,
                           x_lo: int = -14900, x_hi: int = -14740, y_lo: int = 8100,
                           y_hi: int = 8180, k: int = 50) -> DataFrame:

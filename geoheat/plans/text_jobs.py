@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import decode
 from geoheat.plans import zone_jobs
-from geoheat.sources.text import read_point_text, read_rectangle_text, read_trip_text
+from geoheat.sources.text import read_points, read_rectangles, read_trips
 
 
 def ingest_trip_text(spark: SparkSession, path: str) -> DataFrame:
     """Typed pickups ``pickup_ts, lon, lat`` of the lines of a trip text file."""
-    return decode.extract_pickups(read_trip_text(spark, path), keep=())
+    return decode.extract_pickups(read_trips(spark, path), keep=())
 
 
 def ingest_point_text(spark: SparkSession, path: str) -> DataFrame:
     """``landmark_id, lon, lat`` of the lines of a point text file whose point decodes."""
-    points = read_point_text(spark, path)
+    points = read_points(spark, path)
     decoded = decode.decode_points(points, "point", valid_col=None, on_error="drop")
     return decoded.select(F.col("id").cast("bigint").alias("landmark_id"), "lon", "lat")
 
@@ -31,6 +31,6 @@ def ingest_point_text(spark: SparkSession, path: str) -> DataFrame:
 def hot_zones_from_text(spark: SparkSession, trip_path: str, zone_path: str,
                         output_path: str) -> DataFrame:
     """Hot-zone counts from a trip text file and a zone text file, written as one sorted CSV."""
-    trips = read_trip_text(spark, trip_path)
-    rects = read_rectangle_text(spark, zone_path).select("rectangle")
+    trips = read_trips(spark, trip_path)
+    rects = read_rectangles(spark, zone_path).select("rectangle")
     return zone_jobs.hot_zone_analysis(spark, "", output_path, trips=trips, rects=rects)

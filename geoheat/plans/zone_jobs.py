@@ -1,11 +1,8 @@
 """Jobs that count taxi pickups inside zone and census-area rectangles.
 
 A zone is identified by its rectangle **text**: a text listed twice counts
-its pickups twice, and two spellings of one box stay apart. The zone side is
-first reduced to one row per distinct valid text with its number of lines
-(``lines``), then range-joined to the pickups, and the pickup counts are
-multiplied by ``lines`` -- the same as joining every line, without
-duplicating the join work.
+its pickups twice, and two spellings of one box stay apart (see
+``geoheat.operators.hotspots``).
 
 Pickups are never shuffled raw when the zone side is small: Spark broadcasts
 the tiled zone side when its estimated size is under the broadcast
@@ -21,6 +18,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.geometry import with_point
 from geoheat.operators import decode, spatial
+from geoheat.operators.hotspots import hot_zones, zone_counts, zone_texts
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
 from geoheat.sources.sinks import write_result
@@ -29,37 +27,19 @@ from geoheat.sources.storage import job_dir
 DEFAULT_PICKUP_RECTANGLE = "-74.0,40.73,-73.95,40.78"
 
 
-def zone_texts(rects: DataFrame, text_col: str = "rectangle") -> DataFrame:
-    """Distinct valid rectangle texts with their bounds and number of lines."""
-    grouped = rects.groupBy(F.col(text_col).alias("rectangle")).agg(F.count(F.lit(1)).alias("lines"))
-    return decode.decode_rectangles(grouped, valid_col=None, on_error="drop")
-
-
 def trip_pickup_points(trips: DataFrame, keep: tuple[Column | str, ...] = ()) -> DataFrame:
     """``lon, lat`` (+ ``keep``) of trip lines with a valid pickup point, time ignored."""
     decoded = with_point(trips, "pickup_point")
     return decoded.select("lon", "lat", *keep).where(F.col("lon").isNotNull())
 
 
-def zone_pickup_counts(zones: DataFrame, points: DataFrame, by: tuple[str, ...] = (),
-                       tile: float | None = None, per_line: bool = True) -> DataFrame:
-    """``[by], rectangle, point_count`` for zones with at least one pickup.
-
-    ``per_line`` counts every line of a text (a text listed twice counts
-    double); otherwise each text counts its pickups once.
-    """
-    pairs = spatial.range_join(zones.select("rectangle", "lines", "xmin", "ymin", "xmax", "ymax"),
-                               points, tile)
-    weight = F.col("lines") if per_line else F.lit(1)
-    return pairs.groupBy(*by, "rectangle").agg(F.sum(weight).cast("bigint").alias("point_count"))
-
-
 def hot_zone_counts(spark: SparkSession, tables_dir: str, zones_table: str = tables.ZONE_BOXES,
-                    trips: DataFrame | None = None, rects: DataFrame | None = None) -> DataFrame:
-    """Pickups per valid zone rectangle text (zones without pickups have no row)."""
+                    trips: DataFrame | None = None, rects: DataFrame | None = None,
+                    ordered: bool = True) -> DataFrame:
+    """Pickups per valid zone rectangle text in text order (zones without pickups have no row)."""
     trips = trips if trips is not None else tables.trip_lines(spark, tables_dir)
     rects = rects if rects is not None else tables.read_table(spark, tables_dir, zones_table)
-    return zone_pickup_counts(zone_texts(rects), trip_pickup_points(trips))
+    return hot_zones(trip_pickup_points(trips), rects, ordered=ordered)
 
 
 def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_path: str | None = None,
@@ -70,7 +50,7 @@ def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_path: str | N
     The counts are checkpointed once, then written and returned.
     """
     job_dir(spark)  # makes sure a checkpoint folder is set
-    counts = hot_zone_counts(spark, tables_dir, zones_table, trips, rects).checkpoint()
+    counts = hot_zone_counts(spark, tables_dir, zones_table, trips, rects, ordered=False).checkpoint()
     path = output_path or job_dir(spark, "hotzoneanalysis")
     write_result(counts, path, order_by=["rectangle"], quote_all=True,
                  columns=["rectangle", "point_count"])
@@ -87,11 +67,8 @@ GROUP BY rectangle
 
 def hot_zones_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per valid zone text, zones without pickups listed as 0."""
-    zones = zone_texts(tables.zone_boxes(spark, tables_dir))
-    counts = zone_pickup_counts(zones, trip_pickup_points(tables.trip_lines(spark, tables_dir)))
-    return zones.select("rectangle").join(counts, "rectangle", "left").select(
-        "rectangle", F.coalesce("point_count", F.lit(0)).cast("bigint").alias("point_count")
-    )
+    return hot_zones(trip_pickup_points(tables.trip_lines(spark, tables_dir)),
+                     tables.zone_boxes(spark, tables_dir), include_empty=True)
 
 
 HOT_ZONES_ALL_SQL = f"""
@@ -107,7 +84,7 @@ def top_hot_zones(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     from pyspark.sql import Window
 
     order = [F.col("point_count").desc(), F.col("rectangle").asc()]
-    top = hot_zone_counts(spark, tables_dir).orderBy(*order).limit(k)
+    top = hot_zone_counts(spark, tables_dir, ordered=False).orderBy(*order).limit(k)
     # At most k rows reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "rectangle", "point_count")
@@ -127,7 +104,7 @@ def hot_zones_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lon", "lat", F.date_format("pickup_ts", "yyyy-MM").alias("month")
     )
     zones = zone_texts(tables.zone_boxes(spark, tables_dir))
-    return zone_pickup_counts(zones, pickups, by=("month",)).select("month", "rectangle", "point_count")
+    return zone_counts(zones, pickups, by=("month",)).select("month", "rectangle", "point_count")
 
 
 HOT_ZONES_BY_MONTH_SQL = f"""
@@ -144,7 +121,7 @@ def hot_zone_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "lon", "lat", F.to_date("pickup_ts").alias("pickup_date")
     )
     zones = zone_texts(tables.zone_boxes(spark, tables_dir))
-    return zone_pickup_counts(zones, pickups, by=("pickup_date",)).select(
+    return zone_counts(zones, pickups, by=("pickup_date",)).select(
         "pickup_date", "rectangle", "point_count"
     )
 
@@ -213,7 +190,7 @@ def census_area_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame
         valid_col=None, on_error="drop",
     )
     # Areas sharing a text share the join: count once per text, then hand out by area.
-    per_text = zone_pickup_counts(zone_texts(areas), trip_pickup_points(tables.trip_lines(spark, tables_dir)),
+    per_text = zone_counts(zone_texts(areas), trip_pickup_points(tables.trip_lines(spark, tables_dir)),
                                   per_line=False)
     return areas.select("area_id", "rectangle").join(per_text, "rectangle").select("area_id", "point_count")
 

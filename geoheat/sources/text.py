@@ -31,19 +31,19 @@ def read_delimited_text(spark: SparkSession, path: str, sep: str, n_fields: int)
     )
 
 
-def read_trip_text(spark: SparkSession, path: str, n_fields: int = 11) -> DataFrame:
+def read_trips(spark: SparkSession, path: str, n_fields: int = 11) -> DataFrame:
     """Raw ``;``-separated trip lines; pickup time is field 2 and pickup point field 6."""
     raw = read_delimited_text(spark, path, ";", n_fields)
     return raw.withColumnsRenamed({"_c1": "pickup_time", "_c5": "pickup_point"})
 
 
-def read_point_text(spark: SparkSession, path: str) -> DataFrame:
+def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated ``point<TAB>id`` lines as ``point, id`` strings."""
     raw = read_delimited_text(spark, path, "\t", 2)
     return raw.withColumnsRenamed({"_c0": "point", "_c1": "id"})
 
 
-def read_rectangle_text(spark: SparkSession, path: str) -> DataFrame:
+def read_rectangles(spark: SparkSession, path: str) -> DataFrame:
     """Tab-separated ``rectangle<TAB>label`` lines as ``rectangle, label`` strings."""
     raw = read_delimited_text(spark, path, "\t", 2)
     return raw.withColumnsRenamed({"_c0": "rectangle", "_c1": "label"})

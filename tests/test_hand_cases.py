@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geoheat.operators import decode, grid as g, spatial
-from geoheat.plans import zone_jobs
+from geoheat.operators.hotspots import zone_counts, zone_texts
 
 POINTS = ["0,0", "2,2", "1,1", "1,1", "2,1", "2.000001,1", "3,4", "-1,-1"]
 # Rectangle text and how many times it is listed.
@@ -32,7 +32,7 @@ def zones(spark):
 def test_range_join_pairs_and_zone_counts(spark, points, zones, tile):
     rects = decode.decode_rectangles(zones, valid_col=None, on_error="drop")
     assert spatial.range_join(rects, points, tile).count() == 21
-    counts = zone_jobs.zone_pickup_counts(zone_jobs.zone_texts(zones), points.select("lon", "lat"), tile=tile)
+    counts = zone_counts(zone_texts(zones), points.select("lon", "lat"), tile=tile)
     got = {r["rectangle"]: r["point_count"] for r in counts.collect()}
     assert got == {"-1,-1,0,0": 2, "-2,0,0,-2": 2, "0,0,2,2": 10, "1,1,1,1": 2, "2,2,0,0": 5}
     ordered = [r["rectangle"] for r in counts.orderBy("rectangle").collect()]
