@@ -265,11 +265,8 @@ GROUP BY a.landmark_id
 
 # --- count reports -------------------------------------------------------------------
 
-def _report(spark: SparkSession, name: str, matched: DataFrame, skipped: int | None,
-            report_path: str | None) -> DataFrame:
-    count = matched.count()
-    if skipped is not None:
-        log.info("%s: %d rows skipped as malformed", name, skipped)
+def _report(spark: SparkSession, name: str, count: int, report_path: str | None) -> DataFrame:
+    """Write the two-row report of one count and return it as ``query, match_count``."""
     path = report_path or job_dir(spark, "reports", name)
     write_count_report(spark, name, count, path)
     return spark.createDataFrame([(name, count)], "query STRING, match_count BIGINT")
@@ -287,9 +284,7 @@ def range_query_count(spark: SparkSession, tables_dir: str, rectangle: str = DEF
         F.count_if(~F.col("is_valid")).alias("skipped"),
     ).first()
     log.info("rangequery: %d rows skipped as malformed", row["skipped"])
-    path = report_path or job_dir(spark, "reports", "rangequery")
-    write_count_report(spark, "rangequery", row["matched"], path)
-    return spark.createDataFrame([("rangequery", row["matched"])], "query STRING, match_count BIGINT")
+    return _report(spark, "rangequery", row["matched"], report_path)
 
 
 RANGE_QUERY_COUNT_SQL = f"""
@@ -301,7 +296,8 @@ WHERE lon BETWEEN -93.71 AND -93.38 AND lat BETWEEN 33.02 AND 33.27
 
 def range_join_count(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Count (census area, landmark) containment pairs and write the count report."""
-    return _report(spark, "rangejoinquery", areas_landmarks_pairs(spark, tables_dir), None, report_path)
+    matched = spatial.count_matches(areas_landmarks_pairs(spark, tables_dir), "rangejoinquery")
+    return _report(spark, "rangejoinquery", matched.first()["match_count"], report_path)
 
 
 RANGE_JOIN_COUNT_SQL = f"""
@@ -314,8 +310,8 @@ SELECT 'rangejoinquery' AS query, CAST(count(*) AS BIGINT) AS match_count FROM a
 def distance_query_count(spark: SparkSession, tables_dir: str, center: str = DEFAULT_CENTER,
                          d: float = 1.0, report_path: str | None = None) -> DataFrame:
     """Count landmarks within planar distance d of a centre and write the count report."""
-    return _report(spark, "distancequery", landmarks_near_point(spark, tables_dir, center, d), None,
-                   report_path)
+    matched = spatial.count_matches(landmarks_near_point(spark, tables_dir, center, d), "distancequery")
+    return _report(spark, "distancequery", matched.first()["match_count"], report_path)
 
 
 DISTANCE_QUERY_COUNT_SQL = f"""
@@ -346,9 +342,7 @@ def distance_join_count(spark: SparkSession, tables_dir: str, d: float = 0.1,
                         report_path: str | None = None) -> DataFrame:
     """Count ordered landmark pairs within planar distance d and write the count report."""
     count = count_landmark_pairs_within(spark, tables_dir, d).first()["pair_count"]
-    path = report_path or job_dir(spark, "reports", "distancejoinquery")
-    write_count_report(spark, "distancejoinquery", count, path)
-    return spark.createDataFrame([("distancejoinquery", count)], "query STRING, match_count BIGINT")
+    return _report(spark, "distancejoinquery", count, report_path)
 
 
 DISTANCE_JOIN_COUNT_SQL = f"""

@@ -23,7 +23,13 @@ def write_result(df: DataFrame, path: str, order_by: list[Column | str] | None =
         out = df.repartition(1).sortWithinPartitions(*order_by)
     if columns is not None:
         out = out.select(*columns)
-    writer = out.write.mode("overwrite").option("header", "false")
+    # Values are written exactly as they are: no trimming of surrounding spaces.
+    writer = (
+        out.write.mode("overwrite")
+        .option("header", "false")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     if quote_all:
         writer = writer.option("quoteAll", "true")
     writer.csv(path)

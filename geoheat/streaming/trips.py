@@ -33,7 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from geoheat.operators import decode, grid as g, spatial
 from geoheat.operators.hotspots import zone_counts, zone_texts
 from geoheat.plans import zone_jobs
-from geoheat.sources.tables import TRIP_SCHEMA
+from geoheat.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
 
 PICKUP_COLUMNS = ("pickup_ts", "lon", "lat", "x", "y", "z", "file_month", "received_at")
 QUARANTINE_COLUMNS = ("pickup_time", "pickup_point", "file_month", "received_at", "reason")
@@ -49,6 +49,29 @@ def trip_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     )
 
 
+def trip_text_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+    """Headerless ';'-separated trip text files in ``landing_dir`` as a stream.
+
+    Fields are read as strings by position, as ``sources.text.read_trips``
+    does; ``pickup_time`` and ``pickup_point`` are fields 2 and 6.
+    """
+    schema = ", ".join(f"_c{i} STRING" for i in range(len(TRIP_COLUMNS)))
+    raw = (
+        spark.readStream.schema(schema)
+        .option("sep", ";")
+        .option("header", "false")
+        .option("mode", "PERMISSIVE")
+        .option("quote", "\u0000")
+        .option("nullValue", "")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
+        .csv(landing_dir)
+    )
+    return raw.select(*[F.col(f"_c{i}").alias(name) for i, name in enumerate(TRIP_COLUMNS)]).withColumn(
+        "received_at", F.col("received_at").try_cast("timestamp_ntz")
+    )
+
+
 def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
            output_mode: str = "append", trigger: dict | None = None) -> StreamingQuery:
     writer = (

@@ -32,7 +32,12 @@ def test_hot_zone_file_is_sorted_and_quoted(spark, sf0001, scratch_dir):
     with open(_one_file(out)) as fh:
         lines = fh.read().splitlines()
     assert all(line.startswith('"') for line in lines)
-    texts = [row[0] for row in csv.reader(lines)]
+    rows = list(csv.reader(lines))
+    texts = [row[0] for row in rows]
+    assert all(row[1].isdigit() for row in rows)
+    # Texts are written exactly as listed, surrounding spaces included.
+    listed = set(duckdb_frame("SELECT rectangle FROM zone_boxes", sf0001)["rectangle"].dropna())
+    assert set(texts) <= listed
     assert texts == sorted(texts, key=lambda t: t.encode("utf-16-be"))
     assert len(lines) == counts.count()
 

@@ -45,3 +45,27 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     jplan = df._jdf.queryExecution().executedPlan().toString()
     assert "struct<pickup_point:string>" in jplan
     assert "dropoff_point" not in jplan and "fare_amount" not in jplan
+
+
+@pytest.fixture()
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("name", ["range_join", "distance_self_join", "hot_zone_counts", "pickup_pair_count",
+                                  "landmark_pickup_counts", "distance_join_km"])
+def test_shuffled_joins_match_sql(no_broadcast, sf0001, name):
+    from tests.compare import assert_same_rows
+    from tests.test_oracles import CASES
+
+    job_names = {"range_join": "areas_landmarks_pairs", "distance_self_join": "landmark_pairs_within",
+                 "distance_join_km": "landmark_pairs_within_km"}
+    job, sql = CASES[job_names.get(name, name)]
+    df = job(no_broadcast, sf0001)
+    plan = _plan(df)
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan, plan
+    assert_same_rows(df, sql, sf0001)

@@ -86,3 +86,16 @@ def test_monthly_stream_closes_months(spark, sf0001, scratch_dir):
     # The last months are still open: no later lines have arrived to close them.
     all_months = sorted(r[0] for r in tables.trip_lines(spark, sf0001).select("file_month").distinct().collect())
     assert months[-1] < all_months[-1]
+
+
+def test_text_stream_equals_parquet_stream(spark, sf0001, scratch_dir):
+    trips = tables.trip_lines(spark, sf0001)
+    line = F.concat_ws(";", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in trips.columns])
+    landing = os.path.join(scratch_dir, "text-landing")
+    trips.select(line.alias("value")).write.text(os.path.join(landing, "delivery-0000"))
+    rects = tables.zone_boxes(spark, sf0001).select("rectangle")
+    result = os.path.join(scratch_dir, "zones")
+    streams.run(streams.stream_zone_counts(streams.trip_text_stream(spark, landing), rects, result,
+                                           os.path.join(scratch_dir, "ck")))
+    got = streams.latest_snapshot(spark, result).select("rectangle", "point_count")
+    assert _bag(got) == _bag(zone_jobs.hot_zone_counts(spark, sf0001))
