@@ -53,7 +53,7 @@ def _finite(value: Column) -> Column:
 
 def parse_number(field: Column | str) -> Column:
     """The finite double a text field spells, or null."""
-    value = F.regexp_extract(_col(field), NUMBER_PATTERN, 1).try_cast("double")
+    value = _field_number(_col(field))
     return F.when(_finite(value), value)
 
 
@@ -66,15 +66,38 @@ POINT_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
 RECTANGLE_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + _SEP + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
 
 
+# Characters a number field may hold: digits, sign, point, exponent and white space.
+_NUMBER_CHARS = "0123456789eE.+- \t\n\r\f\u000b"
+
+
+def _field_number(field: Column) -> Column:
+    """The double a field spells, or null; non-finite values are left for the caller.
+
+    A field made only of number characters is cast with Java's decimal
+    parser, which trims surrounding white space and rejects every malformed
+    arrangement ("1e", ".", "1 2", "+-1"); letters (NaN, Infinity, hex, type
+    suffixes) never reach it. This is the field rule of NUMBER_PATTERN
+    without running a pattern match.
+    """
+    return F.when(F.translate(field, _NUMBER_CHARS, "") == "", field.try_cast("double"))
+
+
+def _point_field_list(text: Column | str) -> Column:
+    return F.split(F.translate(_col(text), "()", ""), ",")
+
+
+def _rectangle_field_list(text: Column | str) -> Column:
+    return F.split(_col(text), ",")
+
+
 def _raw_point(text: Column | str) -> tuple[Column, Column]:
-    clean = F.translate(_col(text), "()", "")
-    return (F.regexp_extract(clean, POINT_PATTERN, 1).try_cast("double"),
-            F.regexp_extract(clean, POINT_PATTERN, 2).try_cast("double"))
+    fields = _point_field_list(text)
+    return _field_number(F.get(fields, 0)), _field_number(F.get(fields, 1))
 
 
 def _raw_rectangle(text: Column | str) -> tuple[Column, Column, Column, Column]:
-    return tuple(F.regexp_extract(_col(text), RECTANGLE_PATTERN, i).try_cast("double")
-                 for i in range(1, 5))
+    fields = _rectangle_field_list(text)
+    return tuple(_field_number(F.get(fields, i)) for i in range(4))
 
 
 def point_fields(text: Column | str) -> tuple[Column, Column]:
@@ -117,18 +140,23 @@ def with_point(df: DataFrame, text_col: str, lon_col: str = "lon", lat_col: str
 
     ``extra`` columns (for example a parsed time) are computed in the same pass.
     """
-    lon, lat = _raw_point(text_col)
-    staged = _evaluate_once(df, {"_raw_lon": lon, "_raw_lat": lat, **(extra or {})})
+    # The text is split once; the generator then reads the two fields.
+    split = df.withColumn("_fields", _point_field_list(text_col))
+    lon = _field_number(F.get(F.col("_fields"), 0))
+    lat = _field_number(F.get(F.col("_fields"), 1))
+    staged = _evaluate_once(split, {"_raw_lon": lon, "_raw_lat": lat, **(extra or {})})
     ok = _finite(F.col("_raw_lon")) & _finite(F.col("_raw_lat"))
     return staged.withColumns(
         {lon_col: F.when(ok, F.col("_raw_lon")), lat_col: F.when(ok, F.col("_raw_lat"))}
-    ).drop("_raw_lon", "_raw_lat")
+    ).drop("_raw_lon", "_raw_lat", "_fields")
 
 
 def with_rectangle(df: DataFrame, text_col: str) -> DataFrame:
     """Add ordered ``xmin, ymin, xmax, ymax`` (null when malformed), matching the text once."""
-    raw = dict(zip(("_x1", "_y1", "_x2", "_y2"), _raw_rectangle(text_col)))
-    staged = _evaluate_once(df, raw)
+    split = df.withColumn("_fields", _rectangle_field_list(text_col))
+    numbers = [_field_number(F.get(F.col("_fields"), i)) for i in range(4)]
+    raw = dict(zip(("_x1", "_y1", "_x2", "_y2"), numbers))
+    staged = _evaluate_once(split, raw).drop("_fields")
     ok = _finite(F.col("_x1")) & _finite(F.col("_y1")) & _finite(F.col("_x2")) & _finite(F.col("_y2"))
     return staged.withColumns({
         "xmin": F.when(ok, F.least("_x1", "_x2")),

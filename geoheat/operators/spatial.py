@@ -176,10 +176,13 @@ def distance_join(left: DataFrame, right: DataFrame, d: float,
         left = left.where(F.lit(False))
     t = _distance_tile(d, min_tile)
     r = max(d, 0.0) * (1 + _REL_SLACK) + _ABS_SLACK
+    # Left tiles also come from a (one-element) generator: filters inferred from
+    # the join keys then stay above it on both sides, so a self-join's two
+    # sides have the same plan below and share one scan and aggregation.
     left_t = (
         left.where(F.col(lx).isNotNull() & F.col(ly).isNotNull())
-        .withColumn("_tx", _tile(F.col(lx), t))
-        .withColumn("_ty", _tile(F.col(ly), t))
+        .withColumn("_tx", F.explode(_tile_range(F.col(lx), F.col(lx), t)))
+        .withColumn("_ty", F.explode(_tile_range(F.col(ly), F.col(ly), t)))
     )
     right_t = (
         right.where(F.col(rx).isNotNull() & F.col(ry).isNotNull())
@@ -223,6 +226,47 @@ def distance_join_km(left: DataFrame, right: DataFrame, d_km: float,
     return joined.withColumn(out, dist).where(F.col(out) <= F.lit(float(d_km)))
 
 
+# A tile's own offset, then four of its eight neighbours: every other neighbour
+# is the negative of one of these, so each cross-tile pair is met exactly once.
+_HALF_NEIGHBOURHOOD = [(0, 0), (1, -1), (1, 0), (1, 1), (0, 1)]
+
+
+def self_pair_weight(spots: DataFrame, d: float, lon: str = "lon", lat: str = "lat",
+                     weight: str = "weight", min_tile: float = 1e-6) -> DataFrame:
+    """One row ``pair_weight``: the sum of w_a * w_b over ordered pairs within distance d.
+
+    Pairs include (a, a). Tiles are slightly larger than d, so partners lie
+    in the same or a neighbouring tile. Each spot meets the spots of its own
+    tile (every ordered pair once) and of four neighbouring tiles (every
+    cross-tile pair once, counted twice), which is 5/9 of the comparisons of
+    a full 3 x 3 neighbourhood.
+    """
+    if d < 0:
+        spots = spots.where(F.lit(False))
+    t = max(float(d), float(min_tile)) * (1 + 1e-6) + _ABS_SLACK
+    located = spots.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
+        F.col(lon).alias("_lon"), F.col(lat).alias("_lat"), F.col(weight).alias("_w"),
+        _tile(F.col(lon), t).alias("_tx"), _tile(F.col(lat), t).alias("_ty"),
+    )
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                        for dx, dy in _HALF_NEIGHBOURHOOD])
+    # Both sides come out of a generator, so they share one plan below it.
+    home = located.select("*", F.inline(F.array(F.struct(F.lit(0).alias("dx"), F.lit(0).alias("dy")))))
+    home = home.select("_lon", "_lat", "_w", (F.col("_tx") + F.col("dx")).alias("_tx"),
+                       (F.col("_ty") + F.col("dy")).alias("_ty"))
+    visitors = located.select("*", F.inline(offsets)).select(
+        F.col("_lon").alias("_vlon"), F.col("_lat").alias("_vlat"), F.col("_w").alias("_vw"),
+        (F.col("_tx") + F.col("dx")).alias("_tx"), (F.col("_ty") + F.col("dy")).alias("_ty"),
+        F.when((F.col("dx") == 0) & (F.col("dy") == 0), F.lit(1)).otherwise(F.lit(2)).alias("_factor"),
+    )
+    dist = planar_distance(F.col("_lon"), F.col("_lat"), F.col("_vlon"), F.col("_vlat"))
+    pairs = home.join(visitors, ["_tx", "_ty"]).where(dist <= F.lit(float(d)))
+    return pairs.agg(
+        F.coalesce(F.sum(F.col("_w") * F.col("_vw") * F.col("_factor")), F.lit(0))
+        .cast("bigint").alias("pair_weight")
+    )
+
+
 def weighted_points(points: DataFrame, lon: str = "lon", lat: str = "lat",
                     weight: str = "weight") -> DataFrame:
     """Collapse identical coordinates into one row with their multiplicity.

@@ -325,17 +325,11 @@ def count_landmark_pairs_within(spark: SparkSession, tables_dir: str, d: float)
     """One row, ``pair_count``: ordered landmark pairs within d, without emitting them.
 
     Identical coordinates are collapsed into weighted points; the count is
-    the sum of weight products over the tiled join of the distinct points.
+    the sum of weight products over a half-neighbourhood tile join of the
+    distinct points.
     """
     spots = spatial.weighted_points(valid_landmarks(spark, tables_dir))
-    left = spots.select(F.col("lon").alias("l_lon"), F.col("lat").alias("l_lat"),
-                        F.col("weight").alias("l_w"))
-    right = spots.select(F.col("lon").alias("r_lon"), F.col("lat").alias("r_lat"),
-                         F.col("weight").alias("r_w"))
-    pairs = spatial.distance_join(left, right, d, ("l_lon", "l_lat"), ("r_lon", "r_lat"), out=None)
-    return pairs.agg(
-        F.coalesce(F.sum(F.col("l_w") * F.col("r_w")), F.lit(0)).cast("bigint").alias("pair_count")
-    )
+    return spatial.self_pair_weight(spots, d).select(F.col("pair_weight").alias("pair_count"))
 
 
 def distance_join_count(spark: SparkSession, tables_dir: str, d: float = 0.1,

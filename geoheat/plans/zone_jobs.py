@@ -230,12 +230,7 @@ def pickup_pair_count(spark: SparkSession, tables_dir: str, d: float = 0.001) ->
     k pickups at one spot cost one row and contribute k * k pairs.
     """
     spots = spatial.weighted_points(trip_pickup_points(tables.trip_lines(spark, tables_dir)))
-    left = spots.select(F.col("lon").alias("l_lon"), F.col("lat").alias("l_lat"), F.col("weight").alias("l_w"))
-    right = spots.select(F.col("lon").alias("r_lon"), F.col("lat").alias("r_lat"), F.col("weight").alias("r_w"))
-    pairs = spatial.distance_join(left, right, d, ("l_lon", "l_lat"), ("r_lon", "r_lat"), out=None)
-    return pairs.agg(
-        F.coalesce(F.sum(F.col("l_w") * F.col("r_w")), F.lit(0)).cast("bigint").alias("pair_count")
-    )
+    return spatial.self_pair_weight(spots, d).select(F.col("pair_weight").alias("pair_count"))
 
 
 PICKUP_PAIR_COUNT_SQL = f"""

@@ -143,3 +143,18 @@ def test_ties_break_by_cell(spark):
                                    "x INT, y INT, z INT, gi DOUBLE")
     ranked = [(r["rank"], r["x"]) for r in g.top_cells(scores, 3).orderBy("rank").collect()]
     assert ranked == [(1, 3), (2, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("seed,d", [(1, 0.1), (2, 0.25), (3, 0.0), (4, 1.0), (5, -0.5)])
+def test_self_pair_weight_equals_brute_force(spark, seed, d):
+    import random
+
+    rng = random.Random(seed)
+    # Made-up points: a grid of tile-edge values, repeats, and random scatter.
+    pts = [(round(rng.uniform(-1, 1), 2), round(rng.uniform(-1, 1), 2)) for _ in range(60)]
+    pts += [(0.1 * i, 0.1 * j) for i in range(-3, 4) for j in range(-3, 4)] + pts[:10]
+    df = spark.createDataFrame(pts, "lon DOUBLE, lat DOUBLE")
+    got = spatial.self_pair_weight(spatial.weighted_points(df), d).first()["pair_weight"]
+    expected = sum(1 for a in pts for b in pts
+                   if math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1])) <= d)
+    assert got == expected
