@@ -57,15 +57,6 @@ def parse_number(field: Column | str) -> Column:
     return F.when(_finite(value), value)
 
 
-# A number inside a larger pattern (the field rule above, without anchors).
-_NUM = r"([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
-_SEP = r"\s*,\s*"
-# Whole point text (brackets already deleted): two numbers, then anything after a comma.
-POINT_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
-# Whole rectangle text: four numbers, then anything after a comma.
-RECTANGLE_PATTERN = r"(?s)^\s*" + _NUM + _SEP + _NUM + _SEP + _NUM + _SEP + _NUM + r"\s*(?:,.*)?$"
-
-
 # Characters a number field may hold: digits, sign, point, exponent and white space.
 _NUMBER_CHARS = "0123456789eE.+- \t\n\r\f\u000b"
 

@@ -20,7 +20,6 @@ Scale notes
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -291,7 +290,3 @@ def hot_cells(pickups: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 50,
     cells = cell_counts(clip_to_grid(assign_cells(pickups, grid), grid), group_cols)
     ranked = top_cells(gi_star(cells, grid, group_cols), k, group_cols)
     return ranked.select(*group_cols, "rank", "x", "y", "z", "gi")
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -294,6 +294,42 @@ def monthly_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> Data
 MONTHLY_HOT_CELLS_SQL = top_cells_sql(group=("month", "strftime(pickup_ts, '%Y-%m')"))
 
 
+def hot_cell_trend(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
+    """Each month's top-k Gi* cells with the same cell's Gi* in the previous calendar month.
+
+    Months are computed as in ``monthly_hot_cells`` (each month its own cube).
+    ``prev_gi`` is null when the cell was empty in the previous month or that
+    month has no pickups; ``gi_change`` is ``gi - prev_gi``. Shows hot spots
+    that emerge (large positive change) and persist (small change).
+    """
+    monthly = pickups(spark, tables_dir, keep=()).withColumn(
+        "month", F.date_format("pickup_ts", "yyyy-MM")
+    )
+    cells = g.cell_counts(g.clip_to_grid(g.assign_cells(monthly)), ("month",))
+    scores = g.gi_star(cells, g.DEFAULT_GRID, ("month",)).withColumn(
+        "month_no", F.year(F.to_date("month", "yyyy-MM")) * 12 + F.month(F.to_date("month", "yyyy-MM"))
+    )
+    top = g.top_cells(scores, k, ("month",))
+    previous = scores.select(
+        (F.col("month_no") + 1).alias("month_no"), "x", "y", "z", F.col("gi").alias("prev_gi")
+    )
+    return top.join(previous, ["month_no", "x", "y", "z"], "left").select(
+        "month", "rank", "x", "y", "z", "gi", "prev_gi", (F.col("gi") - F.col("prev_gi")).alias("gi_change")
+    )
+
+
+HOT_CELL_TREND_SQL = f"""
+WITH {gi_ctes_sql(group=("month", "strftime(pickup_ts, '%Y-%m')"))},
+numbered AS (SELECT *, year(strptime(month, '%Y-%m')) * 12 + month(strptime(month, '%Y-%m')) AS month_no
+             FROM scored),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY gi DESC NULLS LAST, x, y, z)
+                          AS INTEGER) AS rank FROM numbered)
+SELECT r.month, r.rank, r.x, r.y, r.z, r.gi, p.gi AS prev_gi, r.gi - p.gi AS gi_change
+FROM ranked r LEFT JOIN numbered p ON p.month_no = r.month_no - 1 AND p.x = r.x AND p.y = r.y AND p.z = r.z
+WHERE r.rank <= 50
+"""
+
+
 def yearly_day_of_year_hot_cells(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
     """Top-k Gi* cells per year on a grid whose time step is the day of year."""
     yearly = pickups(spark, tables_dir, keep=()).withColumn("year", F.year("pickup_ts"))

@@ -62,7 +62,7 @@ def test_job_matches_sql(spark, name, folder, sf0001, odd_dir):
 
 
 def _more_cases():
-    from geoheat.plans import sql_jobs, task_runs, trip_audit
+    from geoheat.plans import hotcell_jobs, sql_jobs, task_runs, trip_audit
 
     return {
         "sql_contains_join": (sql_jobs.sql_contains_join, sql_jobs.SQL_CONTAINS_JOIN_SQL),
@@ -70,12 +70,20 @@ def _more_cases():
         "range_query_batch": (task_runs.range_query_batch, task_runs.RANGE_QUERY_BATCH_SQL),
         "distance_query_batch": (task_runs.distance_query_batch, task_runs.DISTANCE_QUERY_BATCH_SQL),
         "trip_file_audit": (trip_audit.trip_file_audit, trip_audit.TRIP_FILE_AUDIT_SQL),
+        "hot_cell_trend": (hotcell_jobs.hot_cell_trend, hotcell_jobs.HOT_CELL_TREND_SQL),
+        "monthly_hot_cells": (hotcell_jobs.monthly_hot_cells, hotcell_jobs.MONTHLY_HOT_CELLS_SQL),
+        "yearly_day_of_year_hot_cells": (hotcell_jobs.yearly_day_of_year_hot_cells,
+                                         hotcell_jobs.YEARLY_DAY_OF_YEAR_HOT_CELLS_SQL),
+        "hot_cells_custom_grid": (hotcell_jobs.hot_cells_custom_grid, hotcell_jobs.HOT_CELLS_CUSTOM_GRID_SQL),
+        "hot_cell_ranks": (hotcell_jobs.hot_cell_ranks, hotcell_jobs.HOT_CELL_RANKS_SQL),
     }
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", ["sql_contains_join", "sql_within_join", "range_query_batch",
-                                  "distance_query_batch", "trip_file_audit"])
+                                  "distance_query_batch", "trip_file_audit", "hot_cell_trend",
+                                  "monthly_hot_cells", "yearly_day_of_year_hot_cells",
+                                  "hot_cells_custom_grid", "hot_cell_ranks"])
 def test_more_jobs_match_sql(spark, name, folder, sf0001, odd_dir):
     tables_dir = sf0001 if folder == "sf0.001" else odd_dir
     job, sql = _more_cases()[name]
