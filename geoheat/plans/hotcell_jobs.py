@@ -342,16 +342,18 @@ YEARLY_DAY_OF_YEAR_HOT_CELLS_SQL = top_cells_sql(
 
 
 def hot_cell_analysis(spark: SparkSession, tables_dir: str, output_path: str | None = None,
-                      k: int = 50, trips: DataFrame | None = None) -> DataFrame:
+                      k: int = 50, trips: DataFrame | None = None,
+                      more_paths: tuple[str, ...] = ()) -> DataFrame:
     """The k hottest cells, written in rank order as one headerless CSV of x, y, z.
 
     The ranking is checkpointed to the shared folder once, so writing the file
-    and returning ``rank, x, y, z`` do not run the pipeline twice.
+    (to ``output_path`` and any ``more_paths``) and returning ``rank, x, y, z``
+    do not run the pipeline again.
     """
     job_dir(spark)  # makes sure a checkpoint folder is set
     source = trips if trips is not None else tables.trip_lines(spark, tables_dir)
     ranked = g.hot_cells(decode.extract_pickups(source, keep=()), g.DEFAULT_GRID, k)
     ranked = ranked.select("rank", "x", "y", "z").checkpoint()
-    path = output_path or job_dir(spark, "hotcellanalysis")
-    write_result(ranked, path, order_by=["rank"], columns=["x", "y", "z"])
+    for path in (output_path or job_dir(spark, "hotcellanalysis"), *more_paths):
+        write_result(ranked, path, order_by=["rank"], columns=["x", "y", "z"])
     return ranked

@@ -192,6 +192,10 @@ def _range_join_count(spark: SparkSession, tables_dir: str, points_table: str, r
 
 def _distance_join_count(spark: SparkSession, tables_dir: str, left_table: str, right_table: str,
                          d: float) -> int:
+    if left_table == right_table:
+        spots_of = spatial.weighted_points(_points_of(spark, tables_dir, left_table))
+        return int(spatial.self_pair_weight(spots_of, d).first()["pair_weight"])
+
     def spots(table: str, prefix: str) -> DataFrame:
         w = spatial.weighted_points(_points_of(spark, tables_dir, table))
         return w.select(F.col("lon").alias(f"{prefix}lon"), F.col("lat").alias(f"{prefix}lat"),
@@ -256,16 +260,23 @@ def hotspot_run(spark: SparkSession, tables_dir: str, output_root: str | None =
     statuses = task_status(tables.task_requests(spark, tables_dir), "hotspot").checkpoint()
     written: dict[int, int] = {}
     tasks = statuses.where(F.col("status") == "ok").select("request_id", "kind", "args", "output_path")
+    # Tasks asking for the same analysis of the same tables share one computation.
+    by_args: dict[tuple, list] = defaultdict(list)
     for r in tasks.collect():
-        path = posixpath.join(root, r["output_path"])
-        trips = tables.read_table(spark, tables_dir, r["args"][0])
-        if r["kind"] == "hotzoneanalysis":
-            col = tables.RECTANGLE_TABLES[r["args"][1]]
-            rects = tables.read_table(spark, tables_dir, r["args"][1]).select(F.col(col).alias("rectangle"))
-            result = zone_jobs.hot_zone_analysis(spark, tables_dir, path, trips=trips, rects=rects)
+        by_args[(r["kind"], tuple(r["args"]))].append(r)
+    for (kind, args), group in by_args.items():
+        paths = [posixpath.join(root, r["output_path"]) for r in group]
+        trips = tables.read_table(spark, tables_dir, args[0])
+        if kind == "hotzoneanalysis":
+            col = tables.RECTANGLE_TABLES[args[1]]
+            rects = tables.read_table(spark, tables_dir, args[1]).select(F.col(col).alias("rectangle"))
+            result = zone_jobs.hot_zone_analysis(spark, tables_dir, paths[0], trips=trips, rects=rects,
+                                                 more_paths=tuple(paths[1:]))
         else:
-            result = hotcell_jobs.hot_cell_analysis(spark, tables_dir, path, trips=trips)
-        written[r["request_id"]] = result.count()
+            result = hotcell_jobs.hot_cell_analysis(spark, tables_dir, paths[0], trips=trips,
+                                                    more_paths=tuple(paths[1:]))
+        n = result.count()
+        written.update({r["request_id"]: n for r in group})
     found = spark.createDataFrame(list(written.items()), "request_id BIGINT, rows_written BIGINT")
     return statuses.join(found, "request_id", "left").select(
         "request_id", "run_id", "task_seq", "task_name", "output_path", "status",

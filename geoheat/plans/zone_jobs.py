@@ -44,16 +44,17 @@ def hot_zone_counts(spark: SparkSession, tables_dir: str, zones_table: str = tab
 
 def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_path: str | None = None,
                       zones_table: str = tables.ZONE_BOXES, trips: DataFrame | None = None,
-                      rects: DataFrame | None = None) -> DataFrame:
+                      rects: DataFrame | None = None, more_paths: tuple[str, ...] = ()) -> DataFrame:
     """Hot-zone counts written as one headerless CSV (rectangle quoted, count bare) in text order.
 
-    The counts are checkpointed once, then written and returned.
+    The counts are checkpointed once, then written (to ``output_path`` and any
+    ``more_paths``) and returned.
     """
     job_dir(spark)  # makes sure a checkpoint folder is set
     counts = hot_zone_counts(spark, tables_dir, zones_table, trips, rects, ordered=False).checkpoint()
-    path = output_path or job_dir(spark, "hotzoneanalysis")
-    # Rectangle texts contain commas, so the CSV writer quotes them; counts stay bare.
-    write_result(counts, path, order_by=["rectangle"], columns=["rectangle", "point_count"])
+    for path in (output_path or job_dir(spark, "hotzoneanalysis"), *more_paths):
+        # Rectangle texts contain commas, so the CSV writer quotes them; counts stay bare.
+        write_result(counts, path, order_by=["rectangle"], columns=["rectangle", "point_count"])
     return counts.select("rectangle", "point_count")
 
 
