@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.functions.geometry import (
+    EARTH_RADIUS_KM,
     chord_for_km,
     haversine_km,
     planar_distance,
@@ -66,7 +67,11 @@ def distance_filter_km(points: DataFrame, center: tuple[float, float], d_km: flo
     """Points within ``d_km`` kilometres (haversine) of ``center``, with the distance."""
     px, py = center
     dist = haversine_km(F.lit(px), F.lit(py), F.col(lon), F.col(lat))
-    return points.withColumn(out, dist).where(F.col(out) <= F.lit(float(d_km)))
+    # The arc is at least R * |latitude difference|, so a latitude band keeps
+    # every match and spares the trigonometry for most rows.
+    band = math.degrees(max(d_km, 0.0) / EARTH_RADIUS_KM) * (1 + _REL_SLACK) + _ABS_SLACK
+    banded = points.where(F.col(lat).between(py - band, py + band))
+    return banded.withColumn(out, dist).where(F.col(out) <= F.lit(float(d_km)))
 
 
 def _tile(value: Column, size: Column | float) -> Column:

@@ -158,3 +158,28 @@ def test_self_pair_weight_equals_brute_force(spark, seed, d):
     expected = sum(1 for a in pts for b in pts
                    if math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1])) <= d)
     assert got == expected
+
+
+def _haversine(lon1, lat1, lon2, lat2, r=6371.0088):
+    f1, f2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin((f2 - f1) / 2) ** 2
+         + math.cos(f1) * math.cos(f2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * r * math.asin(math.sqrt(min(a, 1.0)))
+
+
+# Made-up points around the antimeridian and the north pole, plus far ones.
+SPHERE_POINTS = [(179.95, 0.0), (-179.95, 0.0), (179.99, 0.05), (0.0, 89.95), (180.0, 89.95),
+                 (90.0, 89.99), (-90.0, 89.9), (10.0, 45.0), (10.001, 45.0), (-73.98, 40.75)]
+
+
+@pytest.mark.parametrize("d_km", [0.0, 5.0, 15.0, 30.0, 500.0])
+def test_km_join_and_query_at_antimeridian_and_pole(spark, d_km):
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(SPHERE_POINTS)],
+                               "id INT, lon DOUBLE, lat DOUBLE")
+    right = df.select(F.col("id").alias("id2"), F.col("lon").alias("lon2"), F.col("lat").alias("lat2"))
+    got = {(r["id"], r["id2"]) for r in spatial.distance_join_km(df, right, d_km).collect()}
+    want = {(i, j) for i, a in enumerate(SPHERE_POINTS) for j, b in enumerate(SPHERE_POINTS)
+            if _haversine(*a, *b) <= d_km}
+    assert got == want
+    near = {r["id"] for r in spatial.distance_filter_km(df, (180.0, 89.95), d_km).collect()}
+    assert near == {i for i, p in enumerate(SPHERE_POINTS) if _haversine(180.0, 89.95, *p) <= d_km}
