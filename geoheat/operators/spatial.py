@@ -20,8 +20,9 @@ sort-merge join on tile keys instead of a nested loop:
 Broadcasting is left to Spark: a side is broadcast only when its estimated
 size is under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks at
 run time); otherwise the join shuffles on the tile key and AQE's skew-join
-handling splits a hot tile across tasks. Counting variants accept a
-``weight`` column so that callers can collapse identical points first.
+handling splits a hot tile across tasks. For counts, ``weighted_points``
+collapses identical coordinates first and ``self_pair_weight`` counts
+ordered pairs over half of each tile's neighbourhood.
 """
 
 from __future__ import annotations
