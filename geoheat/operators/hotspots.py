@@ -24,12 +24,25 @@ def zone_counts(zones: DataFrame, points: DataFrame, by: tuple[str, ...] = (),
                 tile: float | None = None, per_line: bool = True) -> DataFrame:
     """``[by], rectangle, point_count`` for zone texts with at least one point.
 
-    ``zones`` comes from ``zone_texts``. ``per_line`` counts every line of a
-    text (a text listed twice counts double); otherwise each text once.
+    ``zones`` comes from ``zone_texts``; ``points`` has ``lon, lat`` and the
+    ``by`` columns. ``per_line`` counts every line of a text (a text listed
+    twice counts double); otherwise each text once.
+
+    When the zone side is small it is broadcast and the points are counted
+    where they are read. When it is not, the points are first collapsed to
+    one weighted row per (coordinate, ``by``) -- partial aggregation shrinks a
+    spot holding a large share of all pickups to one row per task -- so the
+    shuffled join never meets a hot tile of identical points.
     """
-    pairs = spatial.range_join(zones.select("rectangle", "lines", "xmin", "ymin", "xmax", "ymax"),
-                               points, tile)
-    weight = F.col("lines") if per_line else F.lit(1)
+    zones = zones.select("rectangle", "lines", "xmin", "ymin", "xmax", "ymax")
+    plan = spatial.plan_levels(zones, tile)
+    if plan.broadcast or points.isStreaming:
+        # (A stream cannot aggregate before this join; its state store counts instead.)
+        weighted = points.select("lon", "lat", *by, F.lit(1).alias("_w"))
+    else:
+        weighted = points.groupBy("lon", "lat", *by).agg(F.count(F.lit(1)).alias("_w"))
+    pairs = spatial.range_join(zones, weighted, plan=plan)
+    weight = F.col("_w") * (F.col("lines") if per_line else F.lit(1))
     return pairs.groupBy(*by, "rectangle").agg(F.sum(weight).cast("bigint").alias("point_count"))
 
 

@@ -17,9 +17,10 @@ sort-merge join on tile keys instead of a nested loop:
   and the exact haversine test follows. Poles and the antimeridian need no
   special case.
 
-Broadcasting is left to Spark: a side is broadcast only when its estimated
-size is under ``spark.sql.autoBroadcastJoinThreshold`` (and AQE re-checks at
-run time); otherwise the join shuffles on the tile key and AQE's skew-join
+The range join broadcasts its rectangle side only when the planning
+aggregate has counted it below ``BROADCAST_TILE_ROWS`` tiled rows; other
+joins leave broadcasting to Spark's size threshold (re-checked by AQE at run
+time). Otherwise the join shuffles on the tile key and AQE's skew-join
 handling splits a hot tile across tasks. For counts, ``weighted_points``
 collapses identical coordinates first and ``self_pair_weight`` counts
 ordered pairs over half of each tile's neighbourhood.
@@ -28,6 +29,7 @@ ordered pairs over half of each tile's neighbourhood.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,45 +116,76 @@ def _level_size(exponent: int) -> Column:
     return F.pow(F.lit(2.0), F.col("level") + F.lit(exponent))
 
 
-def plan_levels(rects: DataFrame, tile: float | None = None) -> tuple[int, list[int]]:
-    """Base tile exponent and the levels in use, from one aggregate over the rectangles.
+# Upper bound on (rectangle, tile) rows for which the rectangle side is
+# broadcast. A rectangle covers at most 2 x 2 tiles of its level (3 x 3 when
+# rounding is unkind, which the bound assumes), and a tiled row is about a
+# hundred bytes, so this keeps a broadcast under about 30 MB.
+BROADCAST_TILE_ROWS = 300_000
+
+
+@dataclass(frozen=True)
+class LevelPlan:
+    """Base tile exponent, levels in use and the size of the rectangle side."""
+
+    exponent: int
+    levels: tuple[int, ...]
+    rectangles: int
+
+    @property
+    def tile_rows_bound(self) -> int:
+        return 9 * self.rectangles
+
+    @property
+    def broadcast(self) -> bool:
+        """Whether the tiled rectangle side is provably small enough to broadcast."""
+        return self.tile_rows_bound <= BROADCAST_TILE_ROWS
+
+
+def plan_levels(rects: DataFrame, tile: float | None = None) -> LevelPlan:
+    """Base tile, levels in use and rectangle count, from one aggregate over the rectangles.
 
     The base tile is the power of two nearest ``tile`` or, if none is given,
-    nearest the median longer side.
+    nearest the median longer side. ``rects`` should hold valid rectangles.
     """
     row = rects.agg(
         F.percentile_approx(_side(), 0.5, 1000).alias("median"),
         F.collect_set(_side_exponent()).alias("exponents"),
+        F.count(F.lit(1)).alias("rectangles"),
     ).first()
     base = tile if tile is not None else (row["median"] if row is not None else None)
     if base is None or not math.isfinite(base) or base <= 0:
         base = 0.01
     exponent = round(math.log2(base))
     exponents = row["exponents"] if row is not None and row["exponents"] else []
-    levels = sorted({max(0, e - exponent) for e in exponents}) or [0]
-    return exponent, levels
+    levels = tuple(sorted({max(0, e - exponent) for e in exponents})) or (0,)
+    return LevelPlan(exponent, levels, int(row["rectangles"]) if row is not None else 0)
 
 
 def range_join(rects: DataFrame, points: DataFrame, tile: float | None = None,
-               lon: str = "lon", lat: str = "lat") -> DataFrame:
+               lon: str = "lon", lat: str = "lat", plan: LevelPlan | None = None) -> DataFrame:
     """Every (rectangle row, point row) pair with the point in the closed rectangle.
 
     ``rects`` needs ``xmin, ymin, xmax, ymax`` (null when invalid); ``points``
     ``lon, lat``. All columns of both sides are kept (names must not clash).
-    One small aggregate over the rectangles picks the base tile (a power of
-    two near ``tile`` or the median side) and lists the levels in use.
+    Unless a ``plan`` is given, one small aggregate over the rectangles picks
+    the base tile (a power of two near ``tile`` or the median side), lists
+    the levels in use and counts the rectangles. A rectangle side whose tiled
+    size is provably small is broadcast, so the points are never shuffled;
+    otherwise both sides shuffle on the tile key.
     """
     rects = rects.where(F.col("xmin").isNotNull())
     points = points.where(F.col(lon).isNotNull() & F.col(lat).isNotNull())
-    exponent, levels = plan_levels(rects, tile)
-    size = _level_size(exponent)
+    plan = plan or plan_levels(rects, tile)
+    size = _level_size(plan.exponent)
     rect_tiles = (
-        rectangle_levels(rects, exponent)
+        rectangle_levels(rects, plan.exponent)
         .withColumn("tx", F.explode(_tile_range(F.col("xmin"), F.col("xmax"), size)))
         .withColumn("ty", F.explode(_tile_range(F.col("ymin"), F.col("ymax"), size)))
     )
+    if plan.broadcast:
+        rect_tiles = F.broadcast(rect_tiles)
     point_tiles = (
-        points.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+        points.withColumn("level", F.explode(F.array(*[F.lit(v) for v in plan.levels])))
         .withColumn("tx", _tile(F.col(lon), size))
         .withColumn("ty", _tile(F.col(lat), size))
     )

@@ -56,8 +56,8 @@ def no_broadcast(spark):
     spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
-@pytest.mark.parametrize("name", ["range_join", "distance_self_join", "hot_zone_counts", "pickup_pair_count",
-                                  "landmark_pickup_counts", "distance_join_km"])
+@pytest.mark.parametrize("name", ["distance_self_join", "pickup_pair_count", "landmark_pickup_counts",
+                                  "distance_join_km"])
 def test_shuffled_joins_match_sql(no_broadcast, sf0001, name):
     from tests.compare import assert_same_rows
     from tests.test_oracles import CASES
@@ -69,3 +69,23 @@ def test_shuffled_joins_match_sql(no_broadcast, sf0001, name):
     plan = _plan(df)
     assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan, plan
     assert_same_rows(df, sql, sf0001)
+
+
+@pytest.mark.parametrize("name", ["hot_zone_counts", "hot_zones_by_month", "range_join", "census_area_pickup_counts"])
+def test_large_rectangle_side_path(no_broadcast, sf0001, monkeypatch, name):
+    # Pretend the rectangle side is too large to broadcast.
+    from geoheat.operators import spatial
+    from tests.compare import assert_same_rows
+    from tests.test_oracles import CASES
+
+    monkeypatch.setattr(spatial, "BROADCAST_TILE_ROWS", 0)
+    job, sql = CASES["areas_landmarks_pairs" if name == "range_join" else name]
+    df = job(no_broadcast, sf0001)
+    plan = _plan(df)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan, plan
+    assert_same_rows(df, sql, sf0001)
+
+
+def test_small_rectangle_side_is_broadcast(spark, sf0001):
+    plan = _plan(zone_jobs.hot_zone_counts(spark, sf0001))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
