@@ -20,6 +20,20 @@ def zone_texts(rects: DataFrame, text_col: str = "rectangle") -> DataFrame:
     return decode.decode_rectangles(grouped, valid_col=None, on_error="drop")
 
 
+def weighted_for_join(points: DataFrame, plan: spatial.LevelPlan, by: tuple[str, ...] = ()) -> DataFrame:
+    """``lon, lat, [by], _w``: points ready for a range join planned by ``plan``.
+
+    Against a broadcast rectangle side every point is its own row (weight 1)
+    and nothing is shuffled before the join. Against a shuffled side, points
+    are collapsed to one weighted row per (coordinate, ``by``) first, so a
+    spot holding a large share of all rows cannot make one tile hot.
+    """
+    if plan.broadcast or points.isStreaming:
+        # (A stream cannot aggregate before this join; its state store counts instead.)
+        return points.select("lon", "lat", *by, F.lit(1).alias("_w"))
+    return points.groupBy("lon", "lat", *by).agg(F.count(F.lit(1)).alias("_w"))
+
+
 def zone_counts(zones: DataFrame, points: DataFrame, by: tuple[str, ...] = (),
                 tile: float | None = None, per_line: bool = True) -> DataFrame:
     """``[by], rectangle, point_count`` for zone texts with at least one point.
@@ -36,12 +50,7 @@ def zone_counts(zones: DataFrame, points: DataFrame, by: tuple[str, ...] = (),
     """
     zones = zones.select("rectangle", "lines", "xmin", "ymin", "xmax", "ymax")
     plan = spatial.plan_levels(zones, tile)
-    if plan.broadcast or points.isStreaming:
-        # (A stream cannot aggregate before this join; its state store counts instead.)
-        weighted = points.select("lon", "lat", *by, F.lit(1).alias("_w"))
-    else:
-        weighted = points.groupBy("lon", "lat", *by).agg(F.count(F.lit(1)).alias("_w"))
-    pairs = spatial.range_join(zones, weighted, plan=plan)
+    pairs = spatial.range_join(zones, weighted_for_join(points, plan, by), plan=plan)
     weight = F.col("_w") * (F.col("lines") if per_line else F.lit(1))
     return pairs.groupBy(*by, "rectangle").agg(F.sum(weight).cast("bigint").alias("point_count"))
 

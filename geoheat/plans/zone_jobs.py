@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.geometry import with_point
 from geoheat.operators import decode, spatial
-from geoheat.operators.hotspots import hot_zones, zone_counts, zone_texts
+from geoheat.operators.hotspots import hot_zones, weighted_for_join, zone_counts, zone_texts
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
 from geoheat.sources.sinks import write_result
@@ -142,9 +142,11 @@ def hot_zones_distinct_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
     boxes = lines.groupBy("xmin", "ymin", "xmax", "ymax").agg(
         F.count(F.lit(1)).cast("bigint").alias("zone_lines")
     )
-    pairs = spatial.range_join(boxes, trip_pickup_points(tables.trip_lines(spark, tables_dir)))
+    plan = spatial.plan_levels(boxes)
+    points = weighted_for_join(trip_pickup_points(tables.trip_lines(spark, tables_dir)), plan)
+    pairs = spatial.range_join(boxes, points, plan=plan)
     return pairs.groupBy("xmin", "ymin", "xmax", "ymax", "zone_lines").agg(
-        F.count(F.lit(1)).alias("point_count")
+        F.sum("_w").cast("bigint").alias("point_count")
     ).select("xmin", "ymin", "xmax", "ymax", "point_count", "zone_lines")
 
 

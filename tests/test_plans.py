@@ -71,7 +71,8 @@ def test_shuffled_joins_match_sql(no_broadcast, sf0001, name):
     assert_same_rows(df, sql, sf0001)
 
 
-@pytest.mark.parametrize("name", ["hot_zone_counts", "hot_zones_by_month", "range_join", "census_area_pickup_counts"])
+@pytest.mark.parametrize("name", ["hot_zone_counts", "hot_zones_by_month", "range_join", "census_area_pickup_counts",
+                                  "hot_zones_distinct_boxes"])
 def test_large_rectangle_side_path(no_broadcast, sf0001, monkeypatch, name):
     # Pretend the rectangle side is too large to broadcast.
     from geoheat.operators import spatial
