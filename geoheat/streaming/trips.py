@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from geoheat.operators import decode, grid as g, spatial
+from geoheat.operators import decode, grid as g
 from geoheat.operators.hotspots import zone_counts, zone_texts
 from geoheat.plans import zone_jobs
 from geoheat.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
@@ -126,10 +126,7 @@ def stream_zone_counts(trips: DataFrame, rects: DataFrame, result_table: str, ch
     The zone side is static; each micro-batch is range-joined to it and the
     per-text totals live in the state store.
     """
-    zones = zone_texts(rects)
-    points = zone_jobs.trip_pickup_points(trips)
-    pairs = spatial.range_join(zones.select("rectangle", "lines", "xmin", "ymin", "xmax", "ymax"), points)
-    totals = pairs.groupBy("rectangle").agg(F.sum("lines").cast("bigint").alias("point_count"))
+    totals = zone_counts(zone_texts(rects), zone_jobs.trip_pickup_points(trips))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, result_table, "batch", batch_id)
