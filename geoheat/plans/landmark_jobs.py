@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.operators import decode, spatial
+from geoheat.operators.hotspots import weighted_for_join
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
 from geoheat.sources.sinks import write_count_report
@@ -137,6 +138,19 @@ SELECT area_id, landmark_id FROM areas JOIN pts
 """
 
 
+def count_points_in_rectangles(rects: DataFrame, points: DataFrame, keys: list[str],
+                               tile: float | None = None) -> DataFrame:
+    """``keys, point_count``: points inside each rectangle, without emitting the pairs one by one.
+
+    Points sharing a coordinate are counted through one weighted row when the
+    rectangle side has to shuffle (see ``hotspots.weighted_for_join``).
+    """
+    rects = rects.where(F.col("xmin").isNotNull()).select(*keys, "xmin", "ymin", "xmax", "ymax")
+    plan = spatial.plan_levels(rects, tile)
+    pairs = spatial.range_join(rects, weighted_for_join(points.select("lon", "lat"), plan), plan=plan)
+    return pairs.groupBy(*keys).agg(F.sum("_w").cast("bigint").alias("point_count"))
+
+
 def _renamed(points: DataFrame, prefix: str, id_col: str) -> DataFrame:
     return points.select(
         F.col("landmark_id").alias(id_col),
@@ -210,10 +224,7 @@ WHERE distance_km <= 1.0
 def landmarks_per_area(spark: SparkSession, tables_dir: str, tile: float | None = None) -> DataFrame:
     """Landmarks inside each valid census area, 0 for areas with none."""
     areas = valid_areas(spark, tables_dir)
-    counts = (
-        spatial.range_join(areas, valid_landmarks(spark, tables_dir), tile)
-        .groupBy("area_id").agg(F.count(F.lit(1)).alias("point_count"))
-    )
+    counts = count_points_in_rectangles(areas, valid_landmarks(spark, tables_dir), ["area_id"], tile)
     return (
         areas.select("area_id")
         .join(counts, "area_id", "left")
@@ -296,8 +307,10 @@ WHERE lon BETWEEN -93.71 AND -93.38 AND lat BETWEEN 33.02 AND 33.27
 
 def range_join_count(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
     """Count (census area, landmark) containment pairs and write the count report."""
-    matched = spatial.count_matches(areas_landmarks_pairs(spark, tables_dir), "rangejoinquery")
-    return _report(spark, "rangejoinquery", matched.first()["match_count"], report_path)
+    per_area = count_points_in_rectangles(valid_areas(spark, tables_dir), valid_landmarks(spark, tables_dir),
+                                          ["area_id"])
+    total = per_area.agg(F.coalesce(F.sum("point_count"), F.lit(0)).alias("n")).first()["n"]
+    return _report(spark, "rangejoinquery", int(total), report_path)
 
 
 RANGE_JOIN_COUNT_SQL = f"""

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.geometry import parse_number, point_fields, rectangle_fields
 from geoheat.operators import decode, spatial
-from geoheat.plans import hotcell_jobs, zone_jobs
+from geoheat.plans import hotcell_jobs, landmark_jobs, zone_jobs
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
 from geoheat.sources.sinks import write_count_report
@@ -186,8 +186,10 @@ def _range_join_count(spark: SparkSession, tables_dir: str, points_table: str, r
     rects = decode.decode_rectangles(
         tables.read_table(spark, tables_dir, rects_table).select(F.col(col).alias("rectangle")),
         valid_col=None, on_error="drop",
-    ).select("xmin", "ymin", "xmax", "ymax")
-    return spatial.range_join(rects, _points_of(spark, tables_dir, points_table).select("lon", "lat")).count()
+    ).select(F.lit(0).alias("all"), "xmin", "ymin", "xmax", "ymax")
+    points = _points_of(spark, tables_dir, points_table)
+    counts = landmark_jobs.count_points_in_rectangles(rects, points, ["all"])
+    return int(counts.agg(F.coalesce(F.sum("point_count"), F.lit(0)).alias("n")).first()["n"])
 
 
 def _distance_join_count(spark: SparkSession, tables_dir: str, left_table: str, right_table: str,

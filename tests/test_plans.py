@@ -72,7 +72,7 @@ def test_shuffled_joins_match_sql(no_broadcast, sf0001, name):
 
 
 @pytest.mark.parametrize("name", ["hot_zone_counts", "hot_zones_by_month", "range_join", "census_area_pickup_counts",
-                                  "hot_zones_distinct_boxes"])
+                                  "hot_zones_distinct_boxes", "landmarks_per_area"])
 def test_large_rectangle_side_path(no_broadcast, sf0001, monkeypatch, name):
     # Pretend the rectangle side is too large to broadcast.
     from geoheat.operators import spatial
@@ -90,3 +90,14 @@ def test_large_rectangle_side_path(no_broadcast, sf0001, monkeypatch, name):
 def test_small_rectangle_side_is_broadcast(spark, sf0001):
     plan = _plan(zone_jobs.hot_zone_counts(spark, sf0001))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def test_range_join_count_on_shuffled_path(no_broadcast, sf0001, monkeypatch, scratch_dir):
+    # Pretend the rectangle side is too large to broadcast.
+    from geoheat.operators import spatial
+    from geoheat.plans import landmark_jobs as lj
+    from tests.compare import assert_same_rows
+
+    monkeypatch.setattr(spatial, "BROADCAST_TILE_ROWS", 0)
+    df = lj.range_join_count(no_broadcast, sf0001, report_path=scratch_dir + "/report")
+    assert_same_rows(df, lj.RANGE_JOIN_COUNT_SQL, sf0001)
