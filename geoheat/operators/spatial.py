@@ -270,15 +270,13 @@ def distance_join_km(left: DataFrame, right: DataFrame, d_km: float,
 _HALF_NEIGHBOURHOOD = [(0, 0), (1, -1), (1, 0), (1, 1), (0, 1)]
 
 
-def self_pair_weight(spots: DataFrame, d: float, lon: str = "lon", lat: str = "lat",
-                     weight: str = "weight", min_tile: float = 1e-6) -> DataFrame:
-    """One row ``pair_weight``: the sum of w_a * w_b over ordered pairs within distance d.
+def _half_neighbourhood_pairs(spots: DataFrame, d: float, lon: str, lat: str, weight: str,
+                              min_tile: float) -> DataFrame:
+    """Spot pairs within d, each same-tile ordered pair once and each cross-tile pair once.
 
-    Pairs include (a, a). Tiles are slightly larger than d, so partners lie
-    in the same or a neighbouring tile. Each spot meets the spots of its own
-    tile (every ordered pair once) and of four neighbouring tiles (every
-    cross-tile pair once, counted twice), which is 5/9 of the comparisons of
-    a full 3 x 3 neighbourhood.
+    Columns: ``_lon, _lat, _w`` (home), ``_vlon, _vlat, _vw`` (visitor) and
+    ``_factor`` (1 within a tile, 2 across tiles). Tiles are slightly larger
+    than d, so partners lie in the same or a neighbouring tile.
     """
     if d < 0:
         spots = spots.where(F.lit(False))
@@ -299,13 +297,41 @@ def self_pair_weight(spots: DataFrame, d: float, lon: str = "lon", lat: str = "l
         F.when((F.col("dx") == 0) & (F.col("dy") == 0), F.lit(1)).otherwise(F.lit(2)).alias("_factor"),
     )
     dist = planar_distance(F.col("_lon"), F.col("_lat"), F.col("_vlon"), F.col("_vlat"))
-    pairs = home.join(visitors, ["_tx", "_ty"]).where(dist <= F.lit(float(d)))
+    return home.join(visitors, ["_tx", "_ty"]).where(dist <= F.lit(float(d)))
+
+
+def self_pair_weight(spots: DataFrame, d: float, lon: str = "lon", lat: str = "lat",
+                     weight: str = "weight", min_tile: float = 1e-6) -> DataFrame:
+    """One row ``pair_weight``: the sum of w_a * w_b over ordered pairs within distance d.
+
+    Pairs include (a, a). Each spot meets the spots of its own tile (every
+    ordered pair once) and of four neighbouring tiles (every cross-tile pair
+    once, counted twice), which is 5/9 of the comparisons of a full
+    3 x 3 neighbourhood.
+    """
+    pairs = _half_neighbourhood_pairs(spots, d, lon, lat, weight, min_tile)
     return pairs.agg(
         F.coalesce(F.sum(F.col("_w") * F.col("_vw") * F.col("_factor")), F.lit(0))
         .cast("bigint").alias("pair_weight")
     )
 
 
+def weight_within(spots: DataFrame, d: float, lon: str = "lon", lat: str = "lat",
+                  weight: str = "weight", min_tile: float = 1e-6) -> DataFrame:
+    """``lon, lat, within``: for each spot, the total weight of spots within d, itself included.
+
+    Uses the half-neighbourhood pairs; a cross-tile pair credits both ends.
+    Spots with nothing within d other than themselves still get a row.
+    """
+    pairs = _half_neighbourhood_pairs(spots, d, lon, lat, weight, min_tile)
+    to_home = F.struct(F.col("_lon").alias("lon"), F.col("_lat").alias("lat"), F.col("_vw").alias("w"))
+    to_visitor = F.struct(F.col("_vlon").alias("lon"), F.col("_vlat").alias("lat"), F.col("_w").alias("w"))
+    credits = F.when(F.col("_factor") == 2, F.array(to_home, to_visitor)).otherwise(F.array(to_home))
+    return pairs.select(F.inline(credits)).groupBy(
+        F.col("lon").alias(lon), F.col("lat").alias(lat)
+    ).agg(F.sum("w").cast("bigint").alias("within"))
+
+
 def weighted_points(points: DataFrame, lon: str = "lon", lat: str = "lat",
                     weight: str = "weight") -> DataFrame:
     """Collapse identical coordinates into one row with their multiplicity.

@@ -248,12 +248,8 @@ def landmark_neighbor_counts(spark: SparkSession, tables_dir: str, d: float = 0.
     producing a quadratic number of pairs.
     """
     pts = valid_landmarks(spark, tables_dir)
-    spots = spatial.weighted_points(pts)
-    left = spots.select(F.col("lon").alias("l_lon"), F.col("lat").alias("l_lat"))
-    right = spots.select(F.col("lon").alias("r_lon"), F.col("lat").alias("r_lat"), "weight")
-    near = (
-        spatial.distance_join(left, right, d, ("l_lon", "l_lat"), ("r_lon", "r_lat"), out=None)
-        .groupBy("l_lon", "l_lat").agg(F.sum("weight").alias("within"))
+    near = spatial.weight_within(spatial.weighted_points(pts), d).select(
+        F.col("lon").alias("l_lon"), F.col("lat").alias("l_lat"), "within"
     )
     joined = pts.join(near, (pts["lon"] == near["l_lon"]) & (pts["lat"] == near["l_lat"]), "left")
     # Each landmark is within distance 0 of itself; it is not its own neighbour.

@@ -183,3 +183,21 @@ def test_km_join_and_query_at_antimeridian_and_pole(spark, d_km):
     assert got == want
     near = {r["id"] for r in spatial.distance_filter_km(df, (180.0, 89.95), d_km).collect()}
     assert near == {i for i, p in enumerate(SPHERE_POINTS) if _haversine(180.0, 89.95, *p) <= d_km}
+
+
+@pytest.mark.parametrize("seed,d", [(7, 0.1), (8, 0.3), (9, 0.0)])
+def test_weight_within_equals_brute_force(spark, seed, d):
+    import random
+    from collections import Counter
+
+    rng = random.Random(seed)
+    # Made-up points: tile-edge grid values, repeats and random scatter.
+    pts = [(round(rng.uniform(-1, 1), 2), round(rng.uniform(-1, 1), 2)) for _ in range(50)]
+    pts += [(0.1 * i, 0.1 * j) for i in range(-2, 3) for j in range(-2, 3)] + pts[:8]
+    df = spark.createDataFrame(pts, "lon DOUBLE, lat DOUBLE")
+    got = {(r["lon"], r["lat"]): r["within"]
+           for r in spatial.weight_within(spatial.weighted_points(df), d).collect()}
+    spots = Counter(pts)
+    want = {a: sum(w for b, w in spots.items()
+                   if math.sqrt((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2) <= d) for a in spots}
+    assert got == want
