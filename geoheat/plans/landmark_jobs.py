@@ -245,7 +245,8 @@ def landmark_neighbor_counts(spark: SparkSession, tables_dir: str, d: float = 0.
 
     Landmarks sharing a coordinate are first collapsed into one weighted
     point, so a spot shared by many rows is joined once instead of
-    producing a quadratic number of pairs.
+    producing a quadratic number of pairs; the neighbour sums then come from
+    a half-neighbourhood tile join of the distinct points.
     """
     pts = valid_landmarks(spark, tables_dir)
     near = spatial.weight_within(spatial.weighted_points(pts), d).select(
