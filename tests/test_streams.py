@@ -99,3 +99,27 @@ def test_text_stream_equals_parquet_stream(spark, sf0001, scratch_dir):
                                            os.path.join(scratch_dir, "ck")))
     got = streams.latest_snapshot(spark, result).select("rectangle", "point_count")
     assert _bag(got) == _bag(zone_jobs.hot_zone_counts(spark, sf0001))
+
+
+def test_replayed_batch_is_not_written_twice(spark, sf0001, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land(spark, sf0001, landing, _month_groups(spark, sf0001, n=3))
+    out = {k: os.path.join(scratch_dir, k) for k in ("pickups", "quarantine", "ck")}
+
+    def run_once():
+        streams.run(streams.ingest_pickups(streams.trip_line_stream(spark, landing),
+                                           out["pickups"], out["quarantine"], out["ck"]))
+
+    run_once()
+    before = streams.appended(spark, out["pickups"]).count()
+    # As if the job died after writing its last batch but before recording it:
+    # the restarted stream runs that batch again under the same id.
+    commits = os.path.join(out["ck"], "commits")
+    last = max((f for f in os.listdir(commits) if f.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    run_once()
+    assert streams.appended(spark, out["pickups"]).count() == before
+    expected = decode.extract_pickups(tables.trip_lines(spark, sf0001)).count()
+    assert before == expected
