@@ -18,6 +18,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from geoheat.llm.common import documents, stored
 
@@ -27,7 +28,7 @@ BITS_PER_ROW = 16
 _BITMAP_BITS = 8 * 4096  # of Spark's bitmap functions
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def normalised_sha256(texts: pa.Array) -> pa.Array:
     """Hex digest of each text in UTF-8 after lower-casing A-Z only; null is the empty text.
 

@@ -10,12 +10,15 @@ tokens or unusual white space in it goes to the library whole.
 from __future__ import annotations
 
 import functools
+import itertools
 import json
 import os
 import re
+import struct
+from collections.abc import Callable, Iterable
 
-#: Chunks kept by a Python worker, about 150 bytes each.
-CACHED_CHUNKS = 500_000
+#: Chunks in each of the two generations that a Python worker keeps, about 200 bytes each.
+CACHED_CHUNKS = 400_000
 
 _SPACES = " \t\n\r"
 # With word ends: words only. Else byte-level, where a word takes the one space before it.
@@ -23,43 +26,63 @@ _WORDS = re.compile(rf"[^{_SPACES}]+")
 _WORDS_WITH_SPACE = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class ChunkCache:
+    """Joins cached ids of chunks. Chunks in use outlive the generation they came in with."""
+
+    def __init__(self, split: Callable[[str], list[str]], encode_new: Callable[[list[str]], Iterable[bytes | None]]):
+        self._split, self._encode_new = split, encode_new
+        self._cache: dict[str, bytes | None] = {}
+        self._earlier: dict[str, bytes | None] = {}
+
+    def encode(self, texts: list[str]) -> list[bytes | None]:
+        """The ids of each text; None where one of its chunks has None. ``texts`` should be a few MB at most."""
+        if len(self._cache) > CACHED_CHUNKS:
+            self._earlier, self._cache = self._cache, {}
+        cache, earlier = self._cache, self._earlier
+        split = [self._split(text) for text in texts]
+        new = set(itertools.chain.from_iterable(split)).difference(cache)
+        for chunk in new.intersection(earlier):
+            cache[chunk] = earlier[chunk]
+        new = list(new.difference(earlier))
+        cache.update(zip(new, self._encode_new(new)))
+        out = []
+        for chunks in split:
+            try:
+                out.append(b"".join([cache[chunk] for chunk in chunks]))
+            except TypeError:
+                out.append(None)
+        return out
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids without added special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        import numpy as np
         from tokenizers import Tokenizer
 
-        self._as_bytes = lambda ids: np.asarray(ids, "<u4").tobytes()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         model = json.loads(self._tokenizer.to_str())["model"]
-        self._chunks = (_WORDS if model.get("end_of_word_suffix") else _WORDS_WITH_SPACE).findall
+        split = _WORDS if model.get("end_of_word_suffix") else _WORDS_WITH_SPACE
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._unsafe = re.compile("|".join([*special, rf"[^\S{_SPACES}]"])).search
-        self._cache: dict[str, bytes | None] = {}
+        self._chunks = ChunkCache(split.findall, self._encode_new)
 
-    def _whole(self, text: str) -> bytes:
-        return self._as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _encode_new(self, chunks: list[str]) -> list[bytes | None]:
+        ids = [_as_bytes(e.ids) for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+        if self._unsafe("\n".join(chunks)):
+            ids = [None if self._unsafe(chunk) else i for chunk, i in zip(chunks, ids)]
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text; ``texts`` should be a few MB at most."""
-        cache = self._cache
-        if len(cache) > CACHED_CHUNKS:
-            cache.clear()
-        split = [self._chunks(text) for text in texts]
-        new = list({chunk for chunks in split for chunk in chunks}.difference(cache))
-        for chunk, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            cache[chunk] = None if self._unsafe(chunk) else self._as_bytes(encoded.ids)
-        out = []
-        for text, chunks in zip(texts, split):
-            try:
-                out.append(b"".join([cache[chunk] for chunk in chunks]))
-            except TypeError:  # an unsafe chunk
-                out.append(self._whole(text))
-        return out
+        return [_as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids) if ids is None else ids
+                for text, ids in zip(texts, self._chunks.encode(texts))]
 
 
 @functools.lru_cache(maxsize=2)
