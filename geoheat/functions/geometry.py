@@ -34,7 +34,7 @@ NUMBER_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s
 
 # A whole field holding a date, optionally followed by a 24-hour time.
 TIME_PATTERN = (
-    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,9})?)?)\s*$"
+    r"^\s*([0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)?)\s*$"
 )
 
 # Mean earth radius in kilometres used by every great-circle distance.
@@ -195,5 +195,5 @@ def unit_vector(lon: Column, lat: Column) -> tuple[Column, Column, Column]:
 
 
 def cell_index(value: Column | str, step: float) -> Column:
-    """``floor(value / step)`` in double arithmetic, as an integer cell index."""
-    return F.floor(_col(value) / F.lit(float(step))).cast("int")
+    """``floor(value / step)`` in double arithmetic, as an integer cell index; null beyond the integers."""
+    return F.floor(_col(value) / F.lit(float(step))).try_cast("int")

@@ -28,7 +28,7 @@ def _label(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}{c}").alias(c) for c in _CELL])
 
 
-def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_cells(cells: DataFrame) -> DataFrame:
     """Label each cell with the smallest cell of its connected component.
 
     ``cells`` has ``x, y, z, point_count`` (one row per cell). Returns
@@ -46,7 +46,7 @@ def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
         .checkpoint()
     )
 
-    for _ in range(max_rounds):
+    while True:
         # Smallest label among the neighbours (the cell itself included).
         nbr = labels.select(F.col("x").alias("x2"), F.col("y").alias("y2"), F.col("z").alias("z2"),
                             F.col("lx").alias("nx"), F.col("ly").alias("ny"), F.col("lz").alias("nz"))
@@ -75,8 +75,6 @@ def connected_cells(cells: DataFrame, max_rounds: int = 200) -> DataFrame:
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
     sized = (
         labels.join(nodes, _CELL)

@@ -77,9 +77,13 @@ def distance_filter_km(points: DataFrame, center: tuple[float, float], d_km: flo
     return banded.withColumn(out, dist).where(F.col(out) <= F.lit(float(d_km)))
 
 
+_LAST_TILE = float(1 << 60)
+
+
 def _tile(value: Column, size: Column | float) -> Column:
+    """Tile index of a coordinate. Far-off ones share the outermost tile, which leaves room to add offsets."""
     size_col = size if isinstance(size, Column) else F.lit(float(size))
-    return F.floor(value / size_col)
+    return F.floor(F.greatest(F.least(value / size_col, F.lit(_LAST_TILE)), F.lit(-_LAST_TILE)))
 
 
 def _tile_range(lo: Column, hi: Column, size: Column | float) -> Column:

@@ -9,6 +9,8 @@ tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,13 @@ def quarantined_trip_lines(spark: SparkSession, tables_dir: str, output_dir: str
     """Split trip lines: unusable ones (with the reason) to a quarantine table, the rest on as pickups.
 
     Lines are decoded once and checkpointed; the quarantine table and the
-    pickup table are then written from that one pass. Returns the quarantine
-    table as written.
+    pickup table are then written from that one pass, by default to a folder of
+    this run alone. Returns the quarantine table as written.
     """
-    base = output_dir or job_dir(spark, "trip_split")
+    base = output_dir or job_dir(spark, "trip_split", uuid.uuid4().hex)
     fields = decode.with_pickup_fields(tables.trip_lines(spark, tables_dir))
-    fields = fields.withColumn("reason", decode.quarantine_reason()).checkpoint()
+    fields = fields.withColumn("reason", decode.quarantine_reason()).select(
+        "pickup_time", "pickup_point", "pickup_ts", "lon", "lat", "file_month", "received_at", "reason").checkpoint()
     quarantine = fields.where(F.col("reason").isNotNull()).select(
         "pickup_time", "pickup_point", "file_month", "received_at", "reason"
     )

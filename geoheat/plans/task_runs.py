@@ -13,8 +13,11 @@ same content.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,8 @@ from geoheat.sources import tables
 from geoheat.sources.sinks import write_count_report
 from geoheat.sources.storage import job_dir
 
+_log = logging.getLogger(__name__)
+
 # Task names (lower case) and the number of arguments each needs.
 SPATIAL_TASKS = {"rangequery": 2, "rangejoinquery": 2, "distancequery": 3, "distancejoinquery": 3}
 HOTSPOT_TASKS = {"hotzoneanalysis": 2, "hotcellanalysis": 1}
@@ -75,8 +80,8 @@ def task_status(requests: DataFrame, program: str) -> DataFrame:
     })
     status = (
         F.when(~F.col("kind").isin(list(arity)), "unknown_task")
-        .when(F.size("args") != F.element_at(expected, F.col("kind")), "bad_arity")
-        .when(~args_ok, "bad_argument")
+        .when(F.coalesce(F.size("args") != F.element_at(expected, F.col("kind")), F.lit(True)), "bad_arity")
+        .when(~F.coalesce(args_ok, F.lit(False)), "bad_argument")
         .otherwise("ok")
     )
     return out.withColumn("status", status)
@@ -181,6 +186,25 @@ WHERE cx IS NOT NULL AND d IS NOT NULL GROUP BY request_id
 # --- whole runs --------------------------------------------------------------------------
 
 
+@contextmanager
+def _on_its_own(what: object) -> Iterator[None]:
+    """Log what goes wrong with one task and let the run go on; the task then has no result."""
+    try:
+        yield
+    except Exception:
+        _log.exception("task failed: %s", what)
+
+
+def _with_results(statuses: DataFrame, found: DataFrame, result: str) -> DataFrame:
+    """Add each task's result; an ok task without one has failed."""
+    ok = F.col("status") == "ok"
+    return statuses.join(found, "request_id", "left").select(
+        "request_id", "run_id", "task_seq", "task_name", "output_path",
+        F.when(ok & F.col(result).isNull(), "failed").otherwise(F.col("status")).alias("status"),
+        F.when(ok, F.col(result)).alias(result),
+    )
+
+
 def _range_join_count(spark: SparkSession, tables_dir: str, points_table: str, rects_table: str) -> int:
     col = tables.RECTANGLE_TABLES[rects_table]
     rects = decode.decode_rectangles(
@@ -223,9 +247,10 @@ def spatial_query_run(spark: SparkSession, tables_dir: str, output_root: str | N
                                 ("distancequery", _distance_requests, distance_counts)):
         requests = build(statuses)
         for (table,) in requests.select("points_table").distinct().collect():
-            batch = answer(requests.where(F.col("points_table") == table),
-                           _points_of(spark, tables_dir, table))
-            counts.update({r["request_id"]: r["match_count"] for r in batch.collect()})
+            with _on_its_own((kind, table)):
+                batch = answer(requests.where(F.col("points_table") == table),
+                               _points_of(spark, tables_dir, table))
+                counts.update({r["request_id"]: r["match_count"] for r in batch.collect()})
 
     # Joins: once per distinct argument list.
     joins = statuses.where((F.col("status") == "ok")
@@ -234,23 +259,25 @@ def spatial_query_run(spark: SparkSession, tables_dir: str, output_root: str | N
     for r in joins.select("request_id", "kind", "args").collect():
         by_args[(r["kind"], tuple(r["args"]))].append(r["request_id"])
     for (kind, args), ids in by_args.items():
-        if kind == "rangejoinquery":
-            n = _range_join_count(spark, tables_dir, args[0], args[1])
-        else:
-            n = _distance_join_count(spark, tables_dir, args[0], args[1],
-                                     decode.decode_distance_text(args[2]))
-        counts.update({i: n for i in ids})
+        with _on_its_own((kind, args)):
+            if kind == "rangejoinquery":
+                n = _range_join_count(spark, tables_dir, args[0], args[1])
+            else:
+                n = _distance_join_count(spark, tables_dir, args[0], args[1],
+                                         decode.decode_distance_text(args[2]))
+            counts.update({i: n for i in ids})
 
     ok = statuses.where(F.col("status") == "ok").select("request_id", "task_name", "output_path")
+    reported: dict[int, int] = {}
     for r in ok.collect():
-        write_count_report(spark, r["task_name"], counts[r["request_id"]],
-                           posixpath.join(root, r["output_path"]))
+        if r["request_id"] in counts:
+            with _on_its_own(r["output_path"]):
+                write_count_report(spark, r["task_name"], counts[r["request_id"]],
+                                   posixpath.join(root, r["output_path"]))
+                reported[r["request_id"]] = counts[r["request_id"]]
 
-    found = spark.createDataFrame(list(counts.items()), "request_id BIGINT, match_count BIGINT")
-    return statuses.join(found, "request_id", "left").select(
-        "request_id", "run_id", "task_seq", "task_name", "output_path", "status",
-        F.when(F.col("status") == "ok", F.col("match_count")).alias("match_count"),
-    )
+    found = spark.createDataFrame(list(reported.items()), "request_id BIGINT, match_count BIGINT")
+    return _with_results(statuses, found, "match_count")
 
 
 def hotspot_run(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
@@ -268,19 +295,17 @@ def hotspot_run(spark: SparkSession, tables_dir: str, output_root: str | None =
         by_args[(r["kind"], tuple(r["args"]))].append(r)
     for (kind, args), group in by_args.items():
         paths = [posixpath.join(root, r["output_path"]) for r in group]
-        trips = tables.read_table(spark, tables_dir, args[0])
-        if kind == "hotzoneanalysis":
-            col = tables.RECTANGLE_TABLES[args[1]]
-            rects = tables.read_table(spark, tables_dir, args[1]).select(F.col(col).alias("rectangle"))
-            result = zone_jobs.hot_zone_analysis(spark, tables_dir, paths[0], trips=trips, rects=rects,
-                                                 more_paths=tuple(paths[1:]))
-        else:
-            result = hotcell_jobs.hot_cell_analysis(spark, tables_dir, paths[0], trips=trips,
-                                                    more_paths=tuple(paths[1:]))
-        n = result.count()
-        written.update({r["request_id"]: n for r in group})
+        with _on_its_own((kind, args)):
+            trips = tables.read_table(spark, tables_dir, args[0])
+            if kind == "hotzoneanalysis":
+                col = tables.RECTANGLE_TABLES[args[1]]
+                rects = tables.read_table(spark, tables_dir, args[1]).select(F.col(col).alias("rectangle"))
+                result = zone_jobs.hot_zone_analysis(spark, tables_dir, paths[0], trips=trips, rects=rects,
+                                                     more_paths=tuple(paths[1:]))
+            else:
+                result = hotcell_jobs.hot_cell_analysis(spark, tables_dir, paths[0], trips=trips,
+                                                        more_paths=tuple(paths[1:]))
+            n = result.count()
+            written.update({r["request_id"]: n for r in group})
     found = spark.createDataFrame(list(written.items()), "request_id BIGINT, rows_written BIGINT")
-    return statuses.join(found, "request_id", "left").select(
-        "request_id", "run_id", "task_seq", "task_name", "output_path", "status",
-        F.when(F.col("status") == "ok", F.col("rows_written")).alias("rows_written"),
-    )
+    return _with_results(statuses, found, "rows_written")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from geoheat.functions.geometry import with_point
 from geoheat.operators import decode, spatial
-from geoheat.operators.hotspots import hot_zones, weighted_for_join, zone_counts, zone_texts
+from geoheat.operators.hotspots import hot_zones, order_zones, weighted_for_join, zone_counts, zone_texts
 from geoheat.plans import duckdb_text as q
 from geoheat.sources import tables
 from geoheat.sources.sinks import write_result
@@ -55,7 +55,7 @@ def hot_zone_analysis(spark: SparkSession, tables_dir: str, output_path: str | N
     for path in (output_path or job_dir(spark, "hotzoneanalysis"), *more_paths):
         # Rectangle texts contain commas, so the CSV writer quotes them; counts stay bare.
         write_result(counts, path, order_by=["rectangle"], columns=["rectangle", "point_count"])
-    return counts.select("rectangle", "point_count")
+    return order_zones(counts.select("rectangle", "point_count"))
 
 
 HOT_ZONE_COUNTS_SQL = f"""

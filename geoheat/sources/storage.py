@@ -18,15 +18,14 @@ _FALLBACK_SUBDIR = "_geoheat_shared"
 def shared_dir(spark: SparkSession) -> str:
     """The stable shared base folder of this session.
 
-    In order: ``spark.checkpoint.dir``; the folder holding the context's
-    checkpoint folder if one was set in code; a folder in the warehouse.
+    In order: ``spark.checkpoint.dir``; the context's checkpoint folder if one
+    was set in code; a folder in the warehouse.
     A checkpoint folder is registered if none is set.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base and sc.getCheckpointDir() is not None:
-        # setCheckpointDir adds one random subfolder per context.
-        base = posixpath.dirname(posixpath.dirname(sc.getCheckpointDir().rstrip("/")))
+        base = sc.getCheckpointDir()
     if not base:
         base = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), _FALLBACK_SUBDIR)
     if sc.getCheckpointDir() is None:

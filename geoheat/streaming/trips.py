@@ -175,9 +175,13 @@ def stream_monthly_hot_cells(trips: DataFrame, result_table: str, checkpoint: st
     The watermark trails the latest pickup month seen by ``lateness``; a month
     closes when the watermark passes its first day (with the default, once
     lines two months later have arrived). Lines of a closed month are late
-    and dropped; the month's cube is final when it is scored.
+    and dropped; the month's cube is final when it is scored. A pickup dated
+    after its line was received is a wrong date: it is left out before it can
+    move the watermark.
     """
-    cells = _clipped_cells(trips, grid).withColumn(
+    received = F.coalesce(F.col("received_at"), F.current_timestamp().cast("timestamp_ntz"))
+    pickups = decode.extract_pickups(trips, keep=("received_at",)).where(F.col("pickup_ts") <= received)
+    cells = g.clip_to_grid(g.assign_cells(pickups, grid), grid).withColumn(
         "month_start", F.date_trunc("month", F.col("pickup_ts")).cast("timestamp")
     )
     cube = (
