@@ -14,9 +14,10 @@ hashed place), whose Hamming distance is never more than the number of
 elements that differ. The shingles of the rest are compared.
 
 Documents with one and the same set are one node of the join. Sets that share
-a key with many others (a crowd) are not paired all with all: each round
-compares a few of them with those of other components, until no crowd holds an
-untested pair between components.
+a key with many others (a crowd) are not paired all with all. First each
+meets one member of its largest crowd, which joins most of a large group. Then
+each round compares a few members with those of other components, until no
+crowd holds an untested pair between components.
 """
 
 from __future__ import annotations
@@ -107,11 +108,11 @@ def set_ids(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def bit_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One row of SKETCH_BITS parity bits, packed, for each set."""
+    """One row of SKETCH_BITS parity bits, packed into 64-bit integers, for each set."""
     n = len(offsets) - 1
     row = np.repeat(np.arange(n), np.diff(offsets))
     hits = np.bincount(row * SKETCH_BITS + (hashes % _U(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
-    return np.packbits((hits & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1)
+    return np.packbits((hits & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.int64)
 
 
 def _bands(size: int) -> list[int]:
@@ -155,13 +156,14 @@ def set_table(docs: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, hashes, offsets in _sets(batches):
-            sketches = [row.tobytes() for row in bit_sketches(hashes, offsets)]
+            words = pa.array(bit_sketches(hashes, offsets).ravel())
+            places = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (SKETCH_BITS // 64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_ids(hashes, offsets)), pa.array(sketches, pa.binary())],
+                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_ids(hashes, offsets)), pa.ListArray.from_arrays(places, words)],
                 ["doc_id", "n_shingles", "set_id", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, sketch binary")
+        rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, sketch array<long>")
 
 
 def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
@@ -230,16 +232,20 @@ def _meetings(table: pa.Table) -> pa.Table:
                      "b": pa.concat_arrays([pa.array(pairs[:, 1]), pa.nulls(len(ids), pa.int64())])})
 
 
-def _near(sketch_a: F.Column, sketch_b: F.Column, n_a: F.Column, n_b: F.Column) -> F.Column:
-    """Whether sizes and sketches leave room for a link."""
+def _near(a: str, b: str) -> F.Column:
+    """Whether the sizes and sketches of the sets ``a`` and ``b`` leave room for a link."""
+    n_a, n_b = F.col(f"n_{a}"), F.col(f"n_{b}")
+    differing = sum((F.bit_count(F.col(f"sketch_{a}")[k].bitwiseXOR(F.col(f"sketch_{b}")[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (differing * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT))
 
-    @F.arrow_udf("long")
-    def distance(a: pa.Array, b: pa.Array) -> pa.Array:
-        raw = lambda x: np.frombuffer(b"".join(v.as_py() for v in x), np.uint64).reshape(len(x), -1)
-        return pa.array(np.bitwise_count(raw(a) ^ raw(b)).sum(axis=1).astype(np.int64))
 
-    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * PERCENT) & (
-        distance(sketch_a, sketch_b) * (100 + PERCENT) <= (n_a + n_b) * (100 - PERCENT))
+def _side(sets: DataFrame, name: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
+
+
+def _near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that pass the sketch test."""
+    return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_near("a", "b")).select("a", "b")
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,8 +258,8 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` of set ids that link."""
+def _verified(near: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Of stored pairs ``a, b`` of set ids, those that link."""
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, offsets in _sets(batches):
@@ -261,10 +267,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
                 [pa.array(set_ids(hashes, offsets)), pa.array([hashes[s:e].tobytes() for s, e in zip(offsets, offsets[1:])], pa.binary())],
                 ["set_id", "hashes"])
 
-    side = lambda name: sets.select(F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("sketch").alias(f"sketch_{name}"))
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        _near(F.col("sketch_a"), F.col("sketch_b"), F.col("n_a"), F.col("n_b"))).select("a", "b")
-    near = stored(near, "near-pairs")
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("doc_id"), "compared")
     chosen = docs.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "doc_id").select("text")
     shingles = stored(chosen.mapInArrow(own, "set_id long, hashes binary").dropDuplicates(["set_id"]), "shingles")
@@ -273,16 +275,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     return stored(full.select("a", "b", "left", "right").mapInArrow(_links, "a long, b long"), "set-links")
 
 
-def _crowd_pairs(crowds: DataFrame, labels: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
-    """Untested pairs of ``pivots`` members with those of other components, and the crowds without the pivots."""
+def _first_pairs(crowds: DataFrame) -> DataFrame:
+    """One pair for each set in a crowd: with the lowest member of the largest crowd it is in."""
+    sizes = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("size"), F.min("a").alias("pivot"))
+    met = crowds.join(sizes, "crowd").groupBy("a").agg(F.max_by("pivot", F.struct("size", "pivot")).alias("pivot"))
+    return met.where("a <> pivot").select(F.least("a", "pivot").alias("a"), F.greatest("a", "pivot").alias("b")).distinct()
+
+
+def _crowd_pairs(crowds: DataFrame, labels: DataFrame, sets: DataFrame, pivots: int) -> tuple[DataFrame, DataFrame]:
+    """Near pairs of ``pivots`` members with those of other components, and the crowds without the pivots."""
     labelled = crowds.join(labels, crowds.a == labels.id, "left").select("crowd", "a", F.coalesce("label", "a").alias("label"))
     open_ = labelled.groupBy("crowd").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("crowd")
     sizes = labelled.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("of_label"))
     ranked = labelled.join(open_, "crowd").join(sizes, ["crowd", "label"]).withColumn(
         "rank", F.row_number().over(Window.partitionBy("crowd").orderBy("of_label", "a")))
-    ranked = stored(ranked, "crowds")
-    chosen = ranked.where(F.col("rank") <= pivots).select("crowd", F.col("a").alias("pivot"), F.col("label").alias("pivot_label"))
-    pairs = ranked.join(chosen, "crowd").where("label <> pivot_label").select(
+    ranked = stored(ranked.join(_side(sets, "a"), "a"), "crowds")
+    chosen = ranked.where(F.col("rank") <= pivots).select(
+        "crowd", F.col("a").alias("pivot"), F.col("label").alias("pivot_label"), F.col("n_a").alias("n_pivot"), F.col("sketch_a").alias("sketch_pivot"))
+    # The sketch test is part of the join, so pairs that can't link are never rows.
+    pairs = ranked.join(chosen, (ranked.crowd == chosen.crowd) & (F.col("label") != F.col("pivot_label")) & _near("a", "pivot")).select(
         F.least("a", "pivot").alias("a"), F.greatest("a", "pivot").alias("b")).distinct()
     return pairs, ranked.where(F.col("rank") > pivots).select("crowd", "a")
 
@@ -306,16 +317,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = max(8, volume // 2_000_000)
     keyed = keyed_sets(docs, common_shingles(docs, n_docs), parts)
     met = stored(keyed.groupBy("part").applyInArrow(_meetings, "crowd long, a long, b long"), "meetings")
-    links = _verified(met.where("crowd is null").select("a", "b").distinct(), sets, docs)
-    labels = components(links)
     crowds, pivots = met.where("crowd is not null").select("crowd", "a").distinct(), 1
-    while True:
-        pairs, crowds = _crowd_pairs(crowds, labels, pivots)
-        pairs = stored(pairs, "crowd-pairs")
-        if pairs.isEmpty():
-            break
-        links = links.unionByName(_verified(pairs, sets, docs))
-        labels, pivots = components(links), pivots * 4
+    pairs = met.where("crowd is null").select("a", "b").unionByName(_first_pairs(crowds)).distinct()
+    links = _verified(stored(_near_pairs(pairs, sets), "near-pairs"), sets, docs)
+    labels = components(links)
+    while not crowds.isEmpty():
+        pairs, crowds = _crowd_pairs(crowds, labels, sets, pivots)
+        pairs = stored(pairs, "near-pairs")
+        if not pairs.isEmpty():
+            links = links.unionByName(_verified(pairs, sets, docs))
+            labels = components(links)
+        pivots *= 4
 
     lowest = labels.join(sets, F.col("id") == F.col("set_id")).groupBy("label").agg(F.min("doc_id").alias("component"))
     groups = labels.join(lowest, "label").select(F.col("id").alias("set_id"), "component")
