@@ -24,9 +24,10 @@ from geoheat.llm.components import components
 from geoheat.sources.tables import read_table
 
 THRESHOLD = 0.9
-#: Vectors that a shard holds at most on average, and the least number of shards.
-SHARD_VECTORS, LEAST_SHARDS = 200_000, 6
-QUERY_BLOCK = 256
+#: Bytes of vectors that a shard holds at most on average, and the least number of shards.
+SHARD_BYTES, LEAST_SHARDS = 100 << 20, 6
+#: Vectors that query at once, and blocks of them for which a task gets a shard's graph once.
+QUERY_BLOCK, LOT_BLOCKS = 256, 32
 NEIGHBORS = 16
 BEAM = 48
 #: Queries audited in each block of each shard, and the share of their links to be found.
@@ -158,14 +159,13 @@ def _built(shard: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": shard["shard"].iloc[:1], "graph": [graph]})
 
 
-def _queried(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between blocks of queries and the vectors of a shard."""
-    width, graph_of, loaded = BEAM, None, None
-    for frame in pairs:
-        for shard, graph, ids, rows in zip(frame["shard"], frame["graph"], frame["ids"], frame["rows"]):
-            if shard != graph_of:
-                graph_of, loaded, width = shard, pickle.loads(graph), BEAM
-            own, vectors, world = loaded
+def _queried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links between blocks of queries and the graph that comes before them."""
+    for frame in frames:
+        for graph, ids, rows in zip(frame["graph"], frame["ids"], frame["rows"]):
+            if graph is not None:
+                (own, vectors, world), width = pickle.loads(graph), BEAM
+                continue
             queries = _unit(pd.Series(list(rows)))
             truth = queries[:AUDITED] @ vectors.T >= THRESHOLD
             while True:
@@ -177,6 +177,23 @@ def _queried(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"a": a, "b": b})[a != b]
 
 
+def _shard_links(nodes: DataFrame) -> DataFrame:
+    """Links ``a, b`` that the graphs of all shards give for all stored ``nodes``."""
+    n, size = nodes.agg(F.count(F.lit(1)), F.sum(F.size("embedding") * F.lit(8).cast("long"))).first()
+    shards, blocks = max(LEAST_SHARDS, -(-(size or 0) // SHARD_BYTES)), max(1, -(-n // QUERY_BLOCK))
+    lots = -(-blocks // LOT_BLOCKS)
+    numbers = lambda k: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long")))
+    graphs = stored(nodes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).select("shard", "id", "embedding")
+                    .groupBy("shard").applyInPandas(_built, "shard long, graph binary"), "graphs")
+    queries = nodes.groupBy(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).alias("block")).agg(
+        F.collect_list("id").alias("ids"), F.collect_list("embedding").alias("rows"))
+    queries = queries.withColumn("lot", F.col("block") % lots).withColumn("shard", numbers(shards))
+    # A graph goes once to each lot of query blocks, ahead of them, not along with every block.
+    stream = queries.select("shard", "lot", "ids", "rows").unionByName(graphs.withColumn("lot", numbers(lots)), allowMissingColumns=True)
+    return (stream.repartition("shard", "lot").sortWithinPartitions("shard", "lot", F.col("graph").isNull())
+            .select("graph", "ids", "rows").mapInPandas(_queried, "a long, b long"))
+
+
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``.
 
@@ -191,13 +208,7 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     table = vectors.withColumn("usable", usable)
     nodes = table.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     nodes = stored(nodes, "vectors")
-    shards = max(LEAST_SHARDS, -(-nodes.count() // SHARD_VECTORS))
-    graphs = stored(nodes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).select("shard", "id", "embedding")
-                    .groupBy("shard").applyInPandas(_built, "shard long, graph binary"), "graphs")
-    blocks = nodes.withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(-(-nodes.count() // QUERY_BLOCK) or 1))).groupBy("block").agg(
-        F.collect_list("id").alias("ids"), F.collect_list("embedding").alias("rows"))
-    everywhere = blocks.select("ids", "rows", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
-    found = stored(everywhere.join(graphs, "shard").mapInPandas(_queried, "a long, b long"), "vector-links")
+    found = stored(_shard_links(nodes), "vector-links")
     links = stored(found.unionByName(found.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "vector-links")
     groups = components(links)
     copies = nodes.select(F.col("id").alias("b"), "copies")
