@@ -38,6 +38,8 @@ PERCENT = 75
 SKETCH_BITS = 1024
 #: Sets that share a key are paired directly up to this many, and in rounds beyond.
 CROWD = 12
+#: Members of each crowd compared with the others in the first round, and how many times more in each further one.
+PIVOTS, MORE_PIVOTS = 16, 8
 #: Documents sampled to find common shingles, and sampled documents that make a shingle common.
 SAMPLE_DOCUMENTS, COMMON = 8_000, 4
 BROADCAST_ROWS = 1_000_000
@@ -317,7 +319,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     parts = max(8, volume // 2_000_000)
     keyed = keyed_sets(docs, common_shingles(docs, n_docs), parts)
     met = stored(keyed.groupBy("part").applyInArrow(_meetings, "crowd long, a long, b long"), "meetings")
-    crowds, pivots = met.where("crowd is not null").select("crowd", "a").distinct(), 1
+    crowds, pivots = met.where("crowd is not null").select("crowd", "a").distinct(), PIVOTS
     pairs = met.where("crowd is null").select("a", "b").unionByName(_first_pairs(crowds)).distinct()
     links = _verified(stored(_near_pairs(pairs, sets), "near-pairs"), sets, docs)
     labels = components(links)
@@ -327,7 +329,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if not pairs.isEmpty():
             links = links.unionByName(_verified(pairs, sets, docs))
             labels = components(links)
-        pivots *= 4
+        pivots *= MORE_PIVOTS
 
     lowest = labels.join(sets, F.col("id") == F.col("set_id")).groupBy("label").agg(F.min("doc_id").alias("component"))
     groups = labels.join(lowest, "label").select(F.col("id").alias("set_id"), "component")
