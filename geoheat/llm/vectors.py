@@ -49,6 +49,26 @@ class SmallWorld:
             end = min(len(vectors), done + min(done, QUERY_BLOCK))
             self._insert(done, end)
             done = end
+        self._connect()
+
+    def _connect(self) -> None:
+        """Link nodes that no path from the entry reaches, as in tight groups whose links in were all replaced.
+
+        Each gets a link from the nearest node within reach, in a column of its own.
+        """
+        links = self.layers[0] = np.pad(self.layers[0], ((0, 0), (0, 1)), constant_values=-1)
+        reached, start = np.zeros(len(links), bool), 0
+        while True:
+            reached[start], new = True, np.array([start])
+            while len(new):
+                new = np.unique(links[new])
+                new = new[(new >= 0) & ~reached[new]]
+                reached[new] = True
+            if reached.all():
+                break
+            start = int(np.argmin(reached))
+            hosts = np.flatnonzero(reached & (links[:, -1] < 0))
+            links[hosts[(self.vectors[hosts] @ self.vectors[start]).argmax()], -1] = start
 
     def _insert(self, start: int, end: int) -> None:
         """Link nodes ``start`` to ``end`` with those before them and with each other."""
@@ -166,7 +186,8 @@ def _queried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if graph is not None:
                 (own, vectors, world), width = pickle.loads(graph), BEAM
                 continue
-            queries = _unit(pd.Series(list(rows)))
+            # One hard block doesn't slow down all that follow.
+            queries, width = _unit(pd.Series(list(rows))), max(BEAM, width // 2)
             truth = queries[:AUDITED] @ vectors.T >= THRESHOLD
             while True:
                 query, found = world.within(queries, THRESHOLD, width)

@@ -19,3 +19,15 @@ def test_links_equal_brute_force(spark):
     got = np.array([found[k]["n_links"] for k in range(len(rows))])
     assert (got <= links).all() and got.sum() >= 0.9 * links.sum()
     assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(len(rows), len(rows) + len(odd)))
+
+
+def test_every_node_of_a_graph_is_in_reach():
+    rng = np.random.default_rng(2)
+    # Tight groups make the graph replace links, which can cut nodes off.
+    rows = np.repeat(rng.normal(size=(12, 8)), 60, axis=0) + 1e-3 * rng.normal(size=(720, 8))
+    world = vectors.SmallWorld(rows / np.linalg.norm(rows, axis=1, keepdims=True))
+    reached, new = {0}, [0]
+    while new:
+        new = sorted({int(k) for k in world.layers[0][new].ravel() if k >= 0} - reached)
+        reached.update(new)
+    assert len(reached) == len(rows)
