@@ -1,10 +1,13 @@
 """Token ids of whole texts, through a cache of white-space chunks.
 
 Both kinds of tokenizer files used here cut a text at white space before they
-merge anything, so a text's ids are the ids of its chunks in a row. Each
-distinct chunk goes through the ``tokenizers`` library once and its ids are
-kept as bytes; a text is then a join of cached bytes. A text with special
-tokens or unusual white space in it goes to the library whole.
+merge anything, so a text's ids are the ids of its chunks in a row. They also
+cut where letters end, so a word and the punctuation after it are two chunks.
+Each distinct chunk goes through the ``tokenizers`` library once and its ids
+are kept as bytes; a text is then a join of cached bytes. Plain words go to
+the file's BPE model many at a time, without the library's text preparation,
+which leaves them as they are. A text with special tokens or unusual white
+space in it goes to the library whole.
 """
 
 from __future__ import annotations
@@ -16,14 +19,34 @@ import os
 import re
 import struct
 from collections.abc import Callable, Iterable
+from typing import TYPE_CHECKING
+
+import numpy as np
+
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
 
 #: Chunks in each of the two generations that a Python worker keeps, about 200 bytes each.
 CACHED_CHUNKS = 400_000
 
+#: Plain words that go to the model as one text.
+WORDS_AT_ONCE = 2_000
+
 _SPACES = " \t\n\r"
+#: Letters of words that normalising leaves as they are but for their case.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+# Letters are cut off only before ASCII punctuation: a combining mark would still change them.
+_PLAIN = rf"[{LETTERS}]+(?=[{_SPACES}!-/:-@\[-`{{-~]|\Z)"
 # With word ends: words only. Else byte-level, where a word takes the one space before it.
-_WORDS = re.compile(rf"[^{_SPACES}]+")
-_WORDS_WITH_SPACE = re.compile(rf" ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+WORDS = re.compile(rf"{_PLAIN}|[^{_SPACES}]+")
+WORDS_WITH_SPACE = re.compile(rf" ?{_PLAIN}| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+
+
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in a byte-level vocabulary."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    spare = itertools.count(256)
+    return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
 def _as_bytes(ids: list[int]) -> bytes:
@@ -58,6 +81,43 @@ class ChunkCache:
         return out
 
 
+class PlainWords:
+    """Encodes words of letters with the BPE model of a tokenizer, many in one call.
+
+    Words of a byte-level vocabulary come with the space before them, so the
+    first token of each begins with it; others end in a token with a word end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, word_end: str | None):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._word_end = word_end
+        characters = dict(enumerate(byte_characters()))
+        edge, at_edge = (word_end, str.endswith) if word_end else (characters[ord(" ")], str.startswith)
+        vocabulary = self._model.get_vocab()
+        self._edges = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._edges[[k for token, k in vocabulary.items() if at_edge(token, edge)]] = True
+        del characters[ord("\n")]  # stands between words
+        self._characters = characters
+        self.matches = re.compile(rf"{'' if word_end else ' '}[{LETTERS}]+").fullmatch
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        texts = ["\n".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        if self._word_end:
+            texts = [text.lower() for text in texts]
+        texts = [text.encode().decode("latin-1").translate(self._characters) for text in texts]
+        out = []
+        for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False):
+            ids = np.array(encoding.ids, "<u4")
+            edges = np.flatnonzero(self._edges[ids]) * 4
+            cuts = [0, *(edges + 4).tolist()] if self._word_end else [*edges.tolist(), 4 * len(ids)]
+            raw = ids.tobytes()
+            out += [raw[start:end] for start, end in itertools.pairwise(cuts)]
+        return out
+
+
 class ChunkEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids without added special tokens."""
 
@@ -68,17 +128,19 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        model = json.loads(self._tokenizer.to_str())["model"]
-        split = _WORDS if model.get("end_of_word_suffix") else _WORDS_WITH_SPACE
+        word_end = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._unsafe = re.compile("|".join([*special, rf"[^\S{_SPACES}]"])).search
-        self._chunks = ChunkCache(split.findall, self._encode_new)
+        self._plain = PlainWords(self._tokenizer, word_end)
+        self._chunks = ChunkCache((WORDS if word_end else WORDS_WITH_SPACE).findall, self._encode_new)
 
     def _encode_new(self, chunks: list[str]) -> list[bytes | None]:
-        ids = [_as_bytes(e.ids) for e in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        if self._unsafe("\n".join(chunks)):
-            ids = [None if self._unsafe(chunk) else i for chunk, i in zip(chunks, ids)]
-        return ids
+        plain = [chunk for chunk in chunks if self._plain.matches(chunk)]
+        ids: dict[str, bytes | None] = dict(zip(plain, self._plain.encode(plain), strict=True))
+        others = [chunk for chunk in chunks if chunk not in ids]
+        for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            ids[chunk] = None if self._unsafe(chunk) else _as_bytes(encoding.ids)
+        return [ids[chunk] for chunk in chunks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return [_as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids) if ids is None else ids

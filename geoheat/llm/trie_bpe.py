@@ -25,23 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from geoheat.llm.common import documents, slices
-from geoheat.llm.tokens import ChunkCache, tokenizer_path
+from geoheat.llm.tokens import LETTERS, WORDS, ChunkCache, byte_characters, tokenizer_path
 
 #: Token pairs of which a Python worker remembers whether they stand.
 KNOWN_PAIRS = 1_500_000
 
-_CHUNKS = regex.compile(r"[^ \t\n\r]+").findall
+_PLAIN = regex.compile(rf"[{LETTERS}]+").fullmatch
 # What the tokenizer file's pre-tokenizer keeps of a text.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in a byte-level vocabulary."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    spare = itertools.count(256)
-    return [chr(b if b in printable else next(spare)) for b in range(256)]
-
-
 class TrieEncoder:
     """BPE with word ends from a ``tokenizers`` JSON file, for lower-cased text."""
 
@@ -55,22 +48,24 @@ class TrieEncoder:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._specials = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")") if self._special else None
         self._longest = max(map(len, self._ids))
-        self._bytes = str.maketrans({b: c for b, c in enumerate(byte_characters())})
+        self._bytes = dict(enumerate(byte_characters()))
         self._stands: dict[tuple[str, str], bool] = {}
-        self.encode = ChunkCache(_CHUNKS, self._encode_new).encode
+        self.encode = ChunkCache(WORDS.findall, self._encode_new).encode
         self.tokens = np.full(max([*self._ids.values(), *self._special.values()]) + 1, "", object)
         for token, k in {**self._ids, **self._special}.items():
             self.tokens[k] = token
 
     def _merged(self, symbols: list[str]) -> list[str]:
+        rank, none = self._ranks.get, len(self._ranks)
         while len(symbols) > 1:
-            pairs = list(itertools.pairwise(symbols))
-            best = min(pairs, key=lambda p: self._ranks.get(p, len(self._ranks)))
-            if best not in self._ranks:
+            ranks = [rank(pair, none) for pair in itertools.pairwise(symbols)]
+            best = min(ranks)
+            if best == none:
                 break
+            ranks.append(none)
             out, k = [], 0
             while k < len(symbols):
-                both = k + 1 < len(symbols) and pairs[k] == best
+                both = ranks[k] == best
                 out.append(symbols[k] + symbols[k + 1] if both else symbols[k])
                 k += 2 if both else 1
             symbols = out
@@ -134,7 +129,11 @@ class TrieEncoder:
     def _encode_new(self, chunks: list[str]) -> Iterator[bytes]:
         if len(self._stands) > KNOWN_PAIRS:
             self._stands.clear()
-        split = [self._split(chunk) for chunk in chunks]
+        plain = [chunk for chunk in chunks if _PLAIN(chunk)]
+        # A line for each word: one call prepares them all.
+        lines = "\n".join(plain).lower().encode().decode("latin-1").translate({**self._bytes, ord("\n"): "\n"}).split("\n")
+        known = dict(zip(plain, lines))
+        split = [(known[chunk],) if chunk in known else self._split(chunk) for chunk in chunks]
         words = self.encode_words({w for parts in split for w in parts if isinstance(w, str)})
         for parts in split:
             yield array("I", [k for w in parts for k in (words[w] if isinstance(w, str) else (w,))]).tobytes()
