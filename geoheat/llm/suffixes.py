@@ -34,6 +34,8 @@ GRAM = 100
 _LEFT = SPAN - GRAM
 #: Suffixes whose windows are compared at a time.
 _MEMBERS = 8_000
+#: Suffixes whose windows are hashed at a time.
+_HASHED = 1_000
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
@@ -191,20 +193,27 @@ def merge_runs(runs: Iterable[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[i
 
 def repeated_windows(members: list[Suffix]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``text, start, end`` of the stretches around anchors whose windows occur in two members or more."""
-    lefts = np.array([len(m[1]) for m in members])
-    ends = np.array([len(m[0]) for m in members]) + _LEFT
-    rows = b"".join([left.rjust(_LEFT, b"\0") + suffix.ljust(SPAN, b"\0") for suffix, left, _, _ in members])
-    hashes = _rolling(np.frombuffer(rows, np.uint8).reshape(len(members), -1), SPAN)
+    # Members inside one long passage have the same bytes around the anchor; those are hashed once.
+    numbers: dict[tuple[bytes, bytes], int] = {}
+    number = np.array([numbers.setdefault((suffix, left), len(numbers)) for suffix, left, _, _ in members])
+    lefts = np.array([len(left) for _, left in numbers])
+    ends = np.array([len(suffix) for suffix, _ in numbers]) + _LEFT
     start = np.arange(_LEFT + 1)
     valid = (start >= _LEFT - lefts[:, None]) & (start + SPAN <= ends[:, None])
-    hashes = _mix(hashes + start.astype(_U))[valid]
+    rows = [left.rjust(_LEFT, b"\0") + suffix.ljust(SPAN, b"\0") for suffix, left in numbers]
+    hashes = []
+    for k in range(0, len(rows), _HASHED):
+        some = np.frombuffer(b"".join(rows[k : k + _HASHED]), np.uint8).reshape(-1, _LEFT + SPAN)
+        hashes.append(_mix(_rolling(some, SPAN) + start.astype(_U))[valid[k : k + _HASHED]])
+    hashes = np.concatenate(hashes)
     order = np.argsort(hashes)
-    same = hashes[order][1:] == hashes[order][:-1]
+    same = hashes[order[1:]] == hashes[order[:-1]]
     twice = np.zeros(len(hashes), bool)
     twice[order[1:][same]] = twice[order[:-1][same]] = True
-    flags = np.zeros((len(members), _LEFT + 3), np.int8)
+    flags = np.zeros((len(numbers), _LEFT + 3), np.int8)
     flags[:, 1:-1][valid] = twice
-    steps = np.diff(flags, axis=1)
+    flags[:, 1:-1] |= valid & (np.bincount(number) > 1)[:, None]
+    steps = np.diff(flags, axis=1)[number]
     member, first = np.nonzero(steps == 1)
     last = np.nonzero(steps == -1)[1] - 1
     base = np.array([m[3] for m in members], np.int64)[member] - _LEFT
