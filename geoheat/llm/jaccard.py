@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.llm.common import documents, slices, stored, utf8
-from geoheat.llm.components import components
+from geoheat.llm.components import components, with_more_links
 
 WORDS = 5
 #: Documents link when 100 * intersection >= PERCENT * union.
@@ -321,14 +321,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     met = stored(keyed.groupBy("part").applyInArrow(_meetings, "crowd long, a long, b long"), "meetings")
     crowds, pivots = met.where("crowd is not null").select("crowd", "a").distinct(), PIVOTS
     pairs = met.where("crowd is null").select("a", "b").unionByName(_first_pairs(crowds)).distinct()
-    links = _verified(stored(_near_pairs(pairs, sets), "near-pairs"), sets, docs)
-    labels = components(links)
+    labels = components(_verified(stored(_near_pairs(pairs, sets), "near-pairs"), sets, docs))
     while not crowds.isEmpty():
         pairs, crowds = _crowd_pairs(crowds, labels, sets, pivots)
         pairs = stored(pairs, "near-pairs")
         if not pairs.isEmpty():
-            links = links.unionByName(_verified(pairs, sets, docs))
-            labels = components(links)
+            labels = with_more_links(labels, _verified(pairs, sets, docs))
         pivots *= MORE_PIVOTS
 
     lowest = labels.join(sets, F.col("id") == F.col("set_id")).groupBy("label").agg(F.min("doc_id").alias("component"))
