@@ -27,7 +27,7 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 #: Chunks in each of the two generations that a Python worker keeps, about 200 bytes each.
-CACHED_CHUNKS = 150_000
+CACHED_CHUNKS = 300_000
 
 #: Plain words that go to the model as one text.
 WORDS_AT_ONCE = 2_000
