@@ -12,6 +12,10 @@ again). Runs are exchanged by anchor and merged by a loser tree that knows how
 much of each head agrees with the last suffix it gave out, and compares on
 from there. Neighbours that share an anchor then have their windows compared.
 
+No task holds all suffixes of a very common anchor. They are split into groups;
+each compares its own windows and passes on one of each kind, and those that
+several groups have passed on are repeated as well.
+
 Texts that are equal are one text of several copies, and go as a whole.
 """
 
@@ -23,6 +27,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +37,14 @@ from geoheat.llm.common import documents, slices, stored, utf8
 SPAN = 200
 GRAM = 100
 _LEFT = SPAN - GRAM
-#: Suffixes whose windows are compared at a time.
-_MEMBERS = 8_000
+#: Suffixes whose windows are compared at a time. Anchors that start more are split into groups of about as many.
+MEMBERS = 8_000
 #: Suffixes whose windows are hashed at a time.
 _HASHED = 1_000
 
+#: A place in a text, of an anchor or a window, with the hash of what stands there and how many such places it speaks for.
+_PLACE = np.dtype([("hash", "<u8"), ("text", "<i8"), ("place", "<u4"), ("n", "<u4")])
+
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -84,40 +92,83 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return places, grams[places]
 
 
+def _packed(found: np.ndarray, parts: int) -> tuple[pa.Array, pa.Array]:
+    """Places in order of their hashes as one packed array for each part of the hash space, and the parts."""
+    part = (((found["hash"] >> _U(32)) * _U(parts)) >> _U(32)).astype(np.int32)
+    names, starts = np.unique(part, return_index=True)
+    return pa.array(names), pa.array([found[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(found)])], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    found = np.frombuffer(b"".join(x.as_py() for x in column), _PLACE)
+    return found[np.lexsort((found["place"], found["text"], found["hash"]))]
+
+
+def _new(found: np.ndarray, *names: str) -> np.ndarray:
+    """Which rows differ from the one before in any of the fields."""
+    new = np.ones(len(found), bool)
+    new[1:] = np.any([found[name][1:] != found[name][:-1] for name in names], axis=0)
+    return new
+
+
+def _by_text(found: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """Texts, and the places in each."""
+    found = found[np.argsort(found["text"], kind="stable")]
+    texts, starts = np.unique(found["text"], return_index=True)
+    return pa.array(texts), pa.ListArray.from_arrays(pa.array(np.append(starts, len(found)).astype(np.int32)), pa.array(found["place"].astype(np.int64)))
+
+
 def anchor_table(texts: DataFrame, parts: int) -> DataFrame:
-    """Anchors as packed arrays, one row for each part of the hash space and slice of text."""
+    """The anchors of each slice of text, for each part of the hash space, as packed ``anchors``.
+
+    Of an anchor that a slice holds at several places, only the first is among
+    them. All of its places are repeated, and go to rows of ``text_key, places``.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 data, offsets = utf8(part, "text")
                 places, hashes = anchors(data, offsets)
+                if not len(places):
+                    continue
                 owner = np.searchsorted(offsets, places, side="right") - 1
-                found = np.empty(len(places), [("hash", "<u8"), ("text", "<i8"), ("place", "<i8")])
-                found["hash"], found["place"] = hashes, places - offsets[owner]
+                found = np.empty(len(places), _PLACE)
+                found["hash"], found["place"], found["n"] = hashes, places - offsets[owner], 1
                 found["text"] = np.asarray(part.column("text_key"))[owner]
-                where = (((hashes >> _U(32)) * _U(parts)) >> _U(32)).astype(np.int32)
-                found, where = found[order := np.argsort(where, kind="stable")], where[order]
-                names, starts = np.unique(where, return_index=True)
+                found = found[np.lexsort((found["place"], found["text"], found["hash"]))]
+                found = found[_new(found, "hash", "text", "place")]  # copies of a text
+                starts = np.flatnonzero(_new(found, "hash"))
+                sizes = np.diff(np.append(starts, len(found)))
+                known = _by_text(found[np.repeat(sizes > 1, sizes)])
+                found = found[starts]
+                found["n"] = sizes
+                names, packed = _packed(found, parts)
+                nothing, more = pa.nulls(len(names)), pa.nulls(len(known[0]))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names), pa.array([found[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(found)])], pa.binary())],
-                    ["part", "anchors"])
+                    [pa.concat_arrays([names, more.cast(pa.int32())]), pa.concat_arrays([packed, more.cast(pa.binary())]),
+                     pa.concat_arrays([nothing.cast(pa.int64()), known[0]]), pa.concat_arrays([nothing.cast(known[1].type), known[1]])],
+                    ["part", "anchors", "text_key", "places"])
 
-    return texts.select("text", "text_key").mapInArrow(rows, "part int, anchors binary")
+    return texts.select("text", "text_key").mapInArrow(rows, "part int, anchors binary, text_key long, places array<long>")
 
 
-def _repeated(table: pa.Table) -> pa.Table:
-    """Anchors that start at two places or more, as places by text."""
-    kind = [("hash", "<u8"), ("text", "<i8"), ("place", "<i8")]
-    found = np.frombuffer(b"".join(x.as_py() for x in table.column("anchors")), kind)
-    found = found[np.lexsort((found["place"], found["text"], found["hash"]))]
-    found = found[np.append(True, found[1:] != found[:-1])]  # copies of a text
+def _repeated(table: pa.Table, most: int) -> pa.Table:
+    """Anchors that start at two places or more, as places by text, and those that start at more than ``most``.
+
+    The latter go to rows of ``anchor, n``, where ``n`` is never less than the number of places.
+    """
+    found = _unpacked(table.column("anchors"))
+    found = found[_new(found, "hash", "text", "place") | (found["n"] > 1)]  # copies of a text
+    starts = np.flatnonzero(_new(found, "hash"))
+    sizes = np.add.reduceat(found["n"].astype(np.int64), starts)
+    common = found["hash"][starts].view(np.int64)[sizes > most]
+    found = found[_new(found, "hash", "text", "place")]
     same = found["hash"][1:] == found["hash"][:-1]
-    found = found[np.append(same, False) | np.append(False, same)]
-    found = found[np.argsort(found["text"], kind="stable")]
-    texts, starts = np.unique(found["text"], return_index=True)
-    places = pa.ListArray.from_arrays(pa.array(np.append(starts, len(found)).astype(np.int32)), pa.array(found["place"].copy()))
-    return pa.table({"text_key": texts, "places": places})
+    texts, places = _by_text(found[np.append(same, False) | np.append(False, same)])
+    nothing, more = pa.nulls(len(texts), pa.int64()), pa.nulls(len(common))
+    return pa.table({"text_key": pa.concat_arrays([texts, more.cast(pa.int64())]), "places": pa.concat_arrays([places, more.cast(places.type)]),
+                     "anchor": pa.concat_arrays([nothing, pa.array(common)]), "n": pa.concat_arrays([nothing, pa.array(sizes[sizes > most])])})
 
 
 def common_prefix(a: bytes, b: bytes, known: int = 0) -> int:
@@ -191,11 +242,16 @@ def merge_runs(runs: Iterable[Iterator[tuple[int, Suffix]]]) -> Iterator[tuple[i
             node //= 2
 
 
-def repeated_windows(members: list[Suffix]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``text, start, end`` of the stretches around anchors whose windows occur in two members or more."""
+def repeated_windows(members: list[Suffix]) -> tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray]:
+    """``text, start, end`` of the stretches around anchors whose windows occur in two members or more.
+
+    Also one place of each distinct window, to be compared with those of other
+    members. Its ``n`` is 1 if the window occurs once here, else 2.
+    """
     # Members inside one long passage have the same bytes around the anchor; those are hashed once.
     numbers: dict[tuple[bytes, bytes], int] = {}
     number = np.array([numbers.setdefault((suffix, left), len(numbers)) for suffix, left, _, _ in members])
+    texts, places = np.array([m[2:] for m in members], np.int64).T
     lefts = np.array([len(left) for _, left in numbers])
     ends = np.array([len(suffix) for suffix, _ in numbers]) + _LEFT
     start = np.arange(_LEFT + 1)
@@ -216,56 +272,129 @@ def repeated_windows(members: list[Suffix]) -> tuple[np.ndarray, np.ndarray, np.
     steps = np.diff(flags, axis=1)[number]
     member, first = np.nonzero(steps == 1)
     last = np.nonzero(steps == -1)[1] - 1
-    base = np.array([m[3] for m in members], np.int64)[member] - _LEFT
-    return np.array([m[2] for m in members], np.int64)[member], base + first, base + last + SPAN
+    base = places[member] - _LEFT
+    chosen = order[np.append(True, ~same)]
+    row, at = (x[chosen] for x in np.nonzero(valid))
+    windows = np.empty(len(chosen), _PLACE)
+    windows["n"] = 1 + (twice[chosen] | (np.bincount(number) > 1)[row])
+    row = np.unique(number, return_index=True)[1][row]
+    windows["hash"], windows["text"], windows["place"] = hashes[chosen], texts[row], places[row] - _LEFT + at
+    return (texts[member], base + first, base + last + SPAN), windows
+
 
+def _merged(table: pa.Table, parts: int, most: int) -> pa.Table:
+    """Merge the runs of one group and return the stretches to remove.
+
+    Groups from ``parts`` on hold some of the suffixes of one anchor. Their
+    windows go to packed ``windows``, for each part of the hash space.
+    """
+    shares = table.column("group")[0].as_py() >= parts
+    spans, members, names, packed = [], [], [], []
+
+    def compare() -> None:
+        found, windows = repeated_windows(members)
+        spans.append(found)
+        if shares:
+            for column, more in zip((names, packed), _packed(windows, parts)):
+                column.append(more)
+        members.clear()
 
-def _merged(table: pa.Table) -> pa.Table:
-    """Merge the runs of one part and return the stretches to remove."""
-    out, members = [], []
     for shared, suffix in merge_runs(read_run(run.as_py()) for run in table.column("run")):
-        if shared < GRAM and len(members) >= _MEMBERS:
-            out.append(repeated_windows(members))
-            members = []
+        if len(members) >= most and (shares or shared < GRAM):
+            compare()
         members.append(suffix)
-    if members:
-        out.append(repeated_windows(members))
-    return pa.table(dict(zip(("text_key", "start", "end"), map(np.concatenate, zip(*out)))))
+    compare()
+    spans = [pa.array(np.concatenate(x)) for x in zip(*spans)]
+    names, packed = pa.concat_arrays([pa.array([], pa.int32()), *names]), pa.concat_arrays([pa.array([], pa.binary()), *packed])
+    return pa.table({name: pa.concat_arrays([x, pa.nulls(len(names), x.type)]) for name, x in zip(("text_key", "start", "end"), spans)}
+                    | {name: pa.concat_arrays([pa.nulls(len(spans[0]), x.type), x]) for name, x in (("part", names), ("windows", packed))})
 
 
-def _runs(joined: DataFrame, parts: int) -> DataFrame:
-    """Front-coded runs of the suffixes at the given places, by part."""
+def _shared_windows(table: pa.Table) -> pa.Table:
+    """Stretches of those windows in one part of the hash space that no comparison before has found to be repeated."""
+    found = _unpacked(table.column("windows"))
+    found = found[_new(found, "hash", "text", "place")]
+    same = found["hash"][1:] == found["hash"][:-1]
+    found = found[(np.append(same, False) | np.append(False, same)) & (found["n"] == 1)]
+    found = found[np.lexsort((found["place"], found["text"]))]
+    start = found["place"].astype(np.int64)
+    first = _new(found, "text")
+    first[1:] |= np.diff(start) > SPAN
+    last = np.append(first[1:], True)[: len(found)]
+    return pa.table({"text_key": found["text"][first], "start": start[first], "end": start[last] + SPAN})
+
+
+def _split_groups(raw: bytes, key: int, places: list[int], split: np.ndarray) -> dict[int, int]:
+    """The groups of those places whose anchor is one of ``split``."""
+    at = np.array(places)
+    hashes = _rolling(np.frombuffer(raw, np.uint8), GRAM)[at]
+    rows = split[np.minimum(np.searchsorted(split["hash"], hashes), len(split) - 1)]
+    groups = rows["first"] + _mix(_mix(at.astype(_U)) + _U(key % (1 << 64))) % rows["groups"]
+    hit = rows["hash"] == hashes
+    return dict(zip(at[hit].tolist(), groups[hit].tolist()))
+
+
+def _runs(joined: DataFrame, parts: int, split: np.ndarray) -> DataFrame:
+    """Front-coded runs of the suffixes at the given places, by group.
+
+    All suffixes of an anchor are in one of the first ``parts`` groups, or else
+    dealt over the ``groups`` from ``first`` on that ``split`` has for its ``hash``.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text", 8 << 20):
-                by_part = defaultdict(list)
+                by_group = defaultdict(list)
                 for text, key, places in zip(*(part.column(c).to_pylist() for c in ("text", "text_key", "places"))):
                     raw = text.encode()
-                    for p in {p for some in places for p in some}:
+                    places = sorted({p for some in places for p in some})
+                    apart = _split_groups(raw, key, places, split) if len(split) else {}
+                    for p in places:
                         suffix = raw[p : p + SPAN]
-                        by_part[zlib.crc32(suffix[:GRAM]) % parts].append((suffix, raw[max(0, p - _LEFT) : p], key, p))
-                for k, found in by_part.items():
-                    yield pa.RecordBatch.from_pydict({"part": pa.array([k], pa.int32()), "run": [front_coded(found)]})
+                        group = apart[p] if p in apart else zlib.crc32(suffix[:GRAM]) % parts
+                        by_group[group].append((suffix, raw[max(0, p - _LEFT) : p], key, p))
+                for k, found in by_group.items():
+                    yield pa.RecordBatch.from_pydict({"group": pa.array([k], pa.int32()), "run": [front_coded(found)]})
+
+    return joined.mapInArrow(rows, "group int, run binary")
+
 
-    return joined.mapInArrow(rows, "part int, run binary")
+def _split(common: pd.DataFrame, parts: int, most: int) -> np.ndarray:
+    """``hash, first, groups`` of the anchors that are dealt over several groups, by hash."""
+    split = np.empty(len(common), [("hash", "<u8"), ("first", "<u8"), ("groups", "<u8")])
+    split["hash"], split["groups"] = common["anchor"].to_numpy(np.int64).view(_U), -(-common["n"].to_numpy(np.int64) // most)
+    split.sort(order="hash")
+    split["first"] = parts + np.cumsum(split["groups"]) - split["groups"]
+    return split
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, most: int = MEMBERS) -> DataFrame:
     """Add ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` to every row.
 
     Null texts are empty and keep nothing. Texts under SPAN bytes stay whole.
     Rows that repeat a text are copies of it, whatever their ids. Input columns
-    with the names of the added ones are replaced.
+    with the names of the added ones are replaced. Anchors that start more than
+    ``most`` suffixes are compared by several tasks.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_key")
     texts = docs.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(max(8, size // (16 << 20)))
-    repeated = anchor_table(texts, parts).groupBy("part").applyInArrow(_repeated, "text_key long, places array<long>")
-    places = repeated.groupBy("text_key").agg(F.collect_list("places").alias("places"))
+    # Stored, since a repeated task could see other slices and choose other places.
+    table = stored(anchor_table(texts, parts), "anchors")
+    repeated = stored(table.where("part is not null").groupBy("part").applyInArrow(
+        lambda t: _repeated(t, most), "text_key long, places array<long>, anchor long, n long"), "repeated-anchors")
+    split = _split(repeated.where("anchor is not null").select("anchor", "n").toPandas(), parts, most)
+    places = table.select("text_key", "places").unionByName(repeated.select("text_key", "places")).where("text_key is not null").groupBy(
+        "text_key").agg(F.collect_list("places").alias("places"))
     chosen = texts.select("text", "text_key").join(places, "text_key").dropDuplicates(["text_key"])
-    found = _runs(chosen, parts).groupBy("part").applyInArrow(_merged, "text_key long, start long, end long")
+    found = _runs(chosen, parts, split).groupBy("group").applyInArrow(
+        lambda t: _merged(t, parts, most), "text_key long, start long, end long, part int, windows binary")
+    if len(split):
+        found = stored(found, "compared-windows")
+        shared = found.where("part is not null").groupBy("part").applyInArrow(_shared_windows, "text_key long, start long, end long")
+        found = found.where("part is null").select("text_key", "start", "end").unionByName(shared)
+    found = found.select("text_key", "start", "end")
     copies = texts.groupBy("text_key").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("end")).where(
         (F.col("n") > 1) & (F.col("end") >= SPAN)).select("text_key", F.lit(0).cast("long").alias("start"), F.col("end").cast("long").alias("end"))
     spans = stored(found.unionByName(copies).groupBy("text_key").agg(

@@ -73,7 +73,8 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert found == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
-def test_repeated_passages_equal_brute_force(docs, rows):
+@pytest.mark.parametrize("most", [suffixes.MEMBERS, 3])
+def test_repeated_passages_equal_brute_force(docs, rows, most):
     raw = [(text or "").encode() for _, text, *_ in rows]
     seen = Counter(t[k : k + 200] for t in raw for k in range(len(t) - 199))
     expected = {}
@@ -83,10 +84,25 @@ def test_repeated_passages_equal_brute_force(docs, rows):
             if seen[text[k : k + 200]] > 1:
                 gone[k : k + 200] = True
         expected[doc_id] = (bytes(b for b, g in zip(text, gone) if not g), int((np.diff(gone.astype(int), prepend=0) == 1).sum()))
-    cut = suffixes.remove_repeats(docs).collect()
+    cut = suffixes.remove_repeats(docs, most).collect()
     assert {r["doc_id"]: (bytes(r["kept"]), r["n_spans"]) for r in cut} == expected
 
 
+def test_no_task_gets_all_suffixes_of_a_common_passage(spark, monkeypatch):
+    rng = random.Random(4)
+    passage, *others = ("".join(rng.choices("abcdefgh ", k=n)) for n in [200, *[150] * 800])
+    docs = spark.createDataFrame([(k, a + passage + b) for k, (a, b) in enumerate(zip(others[::2], others[1::2]))], "doc_id long, text string")
+    runs, make_runs = [], suffixes._runs
+    monkeypatch.setattr(suffixes, "_runs", lambda *args: runs.append(make_runs(*args)) or runs[0])
+    cut = suffixes.remove_repeats(docs.repartition(4), most=40).collect()
+    # A byte on either side can happen to be the same in two documents.
+    assert all(200 <= r["n_removed"] < 210 and r["n_spans"] == 1 for r in cut)
+    sizes = Counter()
+    for r in runs[0].collect():
+        sizes[r["group"]] += sum(1 for _ in suffixes.read_run(r["run"]))
+    assert sum(sizes.values()) >= 400 and max(sizes.values()) <= 100
+
+
 def test_merge_gives_sorted_suffixes_with_shared_lengths():
     rng = random.Random(2)
     runs = [[(bytes(rng.choices(b"ab", k=rng.randint(0, 9))), b"", k, 0) for _ in range(rng.randint(0, 30))] for k in range(7)]
