@@ -119,15 +119,19 @@ class PlainWords:
 
 
 class ChunkEncoder:
-    """Encodes texts as little-endian unsigned 32-bit ids without added special tokens."""
+    """Encodes texts as little-endian unsigned 32-bit ids without added special tokens.
 
-    def __init__(self, path: str):
+    With ``plain``, special tokens that stand in a text are ordinary text.
+    """
+
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._tokenizer.encode_special_tokens = plain
         word_end = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._unsafe = re.compile("|".join([*special, rf"[^\S{_SPACES}]"])).search
