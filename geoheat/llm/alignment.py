@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
+import pickle
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
@@ -27,9 +29,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.llm.common import documents, slices, stored
-from geoheat.llm.tokens import ChunkCache, ChunkEncoder, byte_characters, tokenizer_path
+from geoheat.llm.tokens import LETTERS, PLAIN, SPACES, ChunkEncoder, tokenizer_path
 
 CHUNK_BYTES = 1 << 16
+#: Distinct chunks of text that a Python worker keeps, about 250 bytes each.
+KNOWN_CHUNKS = 500_000
 #: Fragments that one task composes into one.
 FAN_IN = 16
 #: Pairs of ids whose counts are sent to the tasks at a time, 17 bytes each.
@@ -39,43 +43,6 @@ LOT_PAIRS = 4_000_000
 _SAFE_CUT = re.compile(rb"(?:[!-~]|[\xC3-\xDF][\x80-\xBF])(?= )")
 
 
-class PieceEncoder:
-    """Ids of a sentencepiece model, for texts that start with the space which the model would add."""
-
-    def __init__(self, path: str):
-        from sentencepiece import SentencePieceProcessor
-
-        self._model = SentencePieceProcessor(model_file=path)
-        self._space = np.array([self._model.piece_to_id("▁")], "<u4").tobytes()
-        # No piece has a space after another character, so texts may be cut before spaces.
-        self._chunks = ChunkCache(re.compile(" +[^ ]*").findall, self._encode_new)
-
-    def _encode_new(self, chunks: list[str]) -> list[bytes]:
-        ids = self._model.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        return [self._space if chunk == " " else np.array(k, "<u4").tobytes() for chunk, k in zip(chunks, ids)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self._chunks.encode(texts)
-
-    def token_bytes(self) -> pa.Array:
-        pieces = [self._model.id_to_piece(k) for k in range(self._model.get_piece_size())]
-        return pa.array([bytes([int(p[3:5], 16)]) if self._model.is_byte(k) else p.replace("▁", " ").encode()
-                         for k, p in enumerate(pieces)], pa.large_binary())
-
-
-class ByteEncoder(ChunkEncoder):
-    """Ids of a byte-level vocabulary; special tokens in a text are ordinary text."""
-
-    def __init__(self, path: str):
-        super().__init__(path, plain=True)
-
-    def token_bytes(self) -> pa.Array:
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
-        size = self._tokenizer.get_vocab_size()
-        tokens = (self._tokenizer.id_to_token(k) or "" for k in range(size))
-        return pa.array([bytes(byte_of[c] for c in token) for token in tokens], pa.large_binary())
-
-
 @dataclass
 class Tokens:
     """Ids and the bytes where they end, in order."""
@@ -100,14 +67,17 @@ class Groups:
     """The groups of two token rows over the same bytes, up to their last common end."""
 
     def __init__(self, a: Tokens, b: Tokens):
-        self.ends = np.intersect1d(a.ends, b.ends, assume_unique=True)
+        # A stable sort merges two sorted rows in one go.
+        overlaps = np.sort(np.concatenate([a.ends, b.ends]), kind="stable")
+        common = np.append(overlaps[1:] == overlaps[:-1], False)[: len(overlaps)]
+        self.ends, overlaps = overlaps[common], overlaps[~common]
         #: How many tokens of each row and how many links come before each group.
         self.a_before = np.append(0, np.searchsorted(a.ends, self.ends, side="right"))
         self.b_before = np.append(0, np.searchsorted(b.ends, self.ends, side="right"))
         self.links_before = self.a_before + self.b_before - np.arange(len(self.a_before))
         a, b = a[: self.a_before[-1]], b[: self.b_before[-1]]
         # Each end of a token of either row ends an overlap.
-        overlaps = np.union1d(a.ends, b.ends)
+        overlaps = overlaps[: self.links_before[-1]]
         self.links = np.stack([a.ids[np.searchsorted(a.ends, overlaps)], b.ids[np.searchsorted(b.ends, overlaps)]], 1).astype("<u4")
         self._write(a, b)
 
@@ -122,12 +92,12 @@ class Groups:
         written = _decimals().take(pa.array(row)) if len(row) else pa.array([], pa.large_binary())
         _, offsets, data = written.buffers()
         offsets = np.frombuffer(offsets, np.int64) if len(row) else np.zeros(1, np.int64)
-        self._text, self._text_before = data, offsets[self.a_before + self.b_before]
+        self.whole_text, self.text_before = data or b"", offsets[self.a_before + self.b_before]
 
     def text(self, first: int, last: int) -> bytes:
         """Groups ``first`` to ``last`` (exclusive) as ``a1,a2|b1;``."""
-        start, end = self._text_before[first], self._text_before[last]
-        return self._text[int(start) : int(end)].to_pybytes() if end > start else b""
+        start, end = self.text_before[first], self.text_before[last]
+        return bytes(memoryview(self.whole_text)[start:end])
 
 
 @dataclass
@@ -183,70 +153,176 @@ def compose(fragments: Iterable[Fragment]) -> Fragment:
     return functools.reduce(Fragment.__add__, fragments)
 
 
+def _keys(links: np.ndarray) -> np.ndarray:
+    """One number for each pair of ids."""
+    return links[:, 0].astype(np.int64) << 32 | links[:, 1]
+
+
 class Aligner:
-    """Both tokenizers and the bytes of their tokens."""
+    """Both tokenizers, and what is known of the chunks of text seen so far.
+
+    Neither tokenizer joins anything across white space, nor across the end of a
+    word of plain letters, so both end a token there. A text's groups are those
+    of its chunks in a row, and each distinct chunk is aligned once.
+    """
 
     def __init__(self, byte_path: str, piece_path: str):
-        self._encoders = ByteEncoder(byte_path), PieceEncoder(piece_path)
-        self._bytes = [encoder.token_bytes() for encoder in self._encoders]
+        from sentencepiece import SentencePieceProcessor
 
-    def tokens(self, texts: list[str]) -> tuple[Tokens, Tokens, np.ndarray]:
+        self._bytewise = ChunkEncoder(byte_path, plain=True)
+        self._pieces = model = SentencePieceProcessor(model_file=piece_path)
+        pieces = [model.id_to_piece(k) for k in range(model.get_piece_size())]
+        over_word_end = re.compile(rf"[{LETTERS}][!-/:-@\[-`{{-~]").search
+        texts = [p for k, p in enumerate(pieces) if not (model.is_byte(k) or model.is_control(k) or model.is_unknown(k))]
+        words = "" if any(map(over_word_end, texts)) else rf" ?{PLAIN}|"
+        self._split = re.compile(rf"[{SPACES}]{{2,}}[^{SPACES}]*|{words} ?[^{SPACES}]+|[{SPACES}][^{SPACES}]*").findall
+        spelt = [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
+        self._spelling = pa.array(self._bytewise.token_bytes(), pa.large_binary()), pa.array(spelt, pa.large_binary())
+        self.forget()
+
+    def forget(self) -> None:
+        """Start over with no chunk known."""
+        self._known: dict[str, int] = {}
+        self._counts = np.empty((0, 3), np.int64)
+        self._texts = self._links = pa.array([], pa.large_binary())
+        self._uses = np.empty(0, np.int64)
+        self._odd_links: list[bytes] = []
+
+    @property
+    def full(self) -> bool:
+        return len(self._known) > KNOWN_CHUNKS
+
+    def _piece_ids(self, texts: list[str]) -> list[list[int]]:
+        """Ids of texts and chunks. The model puts a space before each, so one that has none is put on a new line."""
+        given = [text[1:] if text[:1] == " " else "\n" + text for text in texts]
+        ids = self._pieces.encode(given, num_threads=1)
+        space = [self._pieces.piece_to_id("▁")]
+        return [space if text == " " else k if text[:1] == " " else k[2:] for text, k in zip(texts, ids)]
+
+    def tokens(self, texts: list[str], chunks: bool = False) -> tuple[Tokens, Tokens, np.ndarray]:
         """Tokens of both kinds over all texts in a row, and which texts they spell. Others have no tokens."""
         raw = [text.encode() for text in texts]
-        sizes = np.array([len(text) for text in raw], np.int64)
-        starts, expected = np.cumsum(sizes) - sizes, b"".join(raw)
         same, found = np.ones(len(texts), bool), []
-        for encoder, spelling in zip(self._encoders, self._bytes):
-            encoded = encoder.encode(texts)
-            ids = np.frombuffer(b"".join(encoded), "<u4").astype(np.int64)
-            spelt = spelling.take(pa.array(ids))
-            ends = np.asarray(pc.binary_length(spelt), np.int64).cumsum()
-            data = spelt.buffers()[2]
-            first = np.cumsum([0, *[len(k) // 4 for k in encoded]])
-            found.append((ids, ends, first))
-            if data is None or data.to_pybytes()[: len(expected) + 1] != expected:
-                bounds = np.append(0, ends)[first]
-                joined = data.to_pybytes() if data else b""
-                same &= [joined[i:j] == text for i, j, text in zip(bounds, bounds[1:], raw)]
-        rows = []
-        for ids, ends, first in found:
-            if not same.all():
-                text = np.repeat(np.arange(len(texts)), np.diff(first))
-                ends = ends + (starts - np.append(0, ends)[first[:-1]])[text]
-                ids, ends = ids[same[text]], ends[same[text]]
-            rows.append(Tokens(ids, ends))
+        bytewise = self._bytewise.encode_chunks(texts) if chunks else self._bytewise.encode_whole(texts)
+        for encoded, spelling in zip((bytewise, self._piece_ids(texts)), self._spelling):
+            sizes = np.array([len(ids) for ids in encoded], np.int64)
+            ids = np.fromiter(itertools.chain.from_iterable(encoded), np.int64, sizes.sum())
+            joined, ends = _data(spelling.take(pa.array(ids)))
+            bounds = ends[np.append(0, np.cumsum(sizes))].tolist()
+            same &= [joined[i:j] == text for i, j, text in zip(bounds, bounds[1:], raw)]
+            found.append((ids, ends[1:], np.array(bounds[:-1], np.int64), np.repeat(np.arange(len(texts)), sizes)))
+        lengths = np.where(same, [len(text) for text in raw], 0)
+        starts, rows = np.cumsum(lengths) - lengths, []
+        for ids, ends, begins, text in found:
+            kept = same[text]
+            rows.append(Tokens(ids[kept], (ends - begins[text] + starts[text])[kept]))
         return *rows, same
 
+    def _learn(self, chunks: list[str]) -> None:
+        a, b, same = self.tokens(chunks, chunks=True)
+        groups = Groups(a, b)
+        # Chunks that aren't spelt keep the index -1: their texts are aligned whole.
+        good = np.flatnonzero(same)
+        ends = np.cumsum([len(chunks[k].encode()) for k in good])
+        bounds = np.append(0, np.searchsorted(groups.ends, ends) + 1)
+        index = np.full(len(chunks), -1)
+        index[good] = len(self._counts) + np.arange(len(good))
+        self._known.update(zip(chunks, index.tolist()))
+        columns = groups.a_before, groups.b_before, np.arange(len(groups.ends) + 1)
+        self._counts = np.concatenate([self._counts, np.stack([np.diff(c[bounds]) for c in columns], 1)])
+        self._texts = pa.concat_arrays([self._texts, _cut_up(groups.whole_text, groups.text_before[bounds])])
+        self._links = pa.concat_arrays([self._links, _cut_up(groups.links, 8 * groups.links_before[bounds])])
+        self._uses = np.append(self._uses, np.zeros(len(good), np.int64))
+
+    def align(self, texts: list[str]) -> Iterator[tuple[tuple[int, int, int], bytes, bytes]]:
+        """Counts, groups as text, and links of each text. Texts should be a few MB at most."""
+        split = [self._split(text) for text in texts]
+        self._learn(list(set(itertools.chain.from_iterable(split)).difference(self._known)))
+        known = self._known
+        rows = [np.array([known[chunk] for chunk in chunks], np.int64) for chunks in split]
+        whole = [bool(len(row)) and row.min() < 0 for row in rows]
+        rows = [row[:0] if odd else row for row, odd in zip(rows, whole)]
+        index = np.concatenate(rows)
+        self._uses += np.bincount(index, minlength=len(self._uses))
+        bounds = np.cumsum([0, *map(len, rows)])
+        counts = np.concatenate([np.zeros((1, 3), np.int64), self._counts[index].cumsum(0)])
+        counts = np.diff(counts[bounds], axis=0).tolist()
+        columns = [_data(column.take(pa.array(index))) for column in (self._texts, self._links)]
+        parts = [[data[i:j] for i, j in itertools.pairwise(ends[bounds].tolist())] for data, ends in columns]
+        for text, odd, count, written, links in zip(texts, whole, counts, *parts):
+            if odd:
+                a, b, _ = self.tokens([text])
+                done = START + Fragment.of(a, b)
+                self._odd_links.append(done.links)
+                count, written, links = done.counts, done.text, done.links
+            yield count, written, links
+
+    def link_counts(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each pair was linked since the last call."""
+        used = np.flatnonzero(self._uses)
+        links, bounds = _data(self._links.take(pa.array(used)))
+        pairs = np.frombuffer(b"".join([links, *self._odd_links]), "<u4").reshape(-1, 2)
+        times = np.ones(len(pairs), np.int64)
+        sizes = np.diff(bounds) // 8
+        times[: sizes.sum()] = np.repeat(self._uses[used], sizes)
+        self._uses[:] = 0
+        self._odd_links = []
+        keys, inverse = np.unique(_keys(pairs), return_inverse=True)
+        return keys, np.bincount(inverse, times, len(keys)).astype(np.int64)
+
+
+def _cut_up(data: bytes | np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+
+
+def _data(parts: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All values of an array that ``take`` has made, in a row, and the bounds between them."""
+    _, bounds, data = parts.buffers()
+    if not len(parts) or data is None:
+        return b"", np.zeros(len(parts) + 1, np.int64)
+    bounds = np.frombuffer(bounds, np.int64)[: len(parts) + 1]
+    return data.to_pybytes()[: bounds[-1]], bounds
+
 
 @functools.lru_cache(maxsize=1)
 def _aligner(*paths: str) -> Aligner:
     return Aligner(*paths)
 
 
-_RESULT = pa.schema([("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string()), ("links", pa.binary())])
-_RESULT_DDL = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary"
+_COLUMNS = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary, pair long, times long"
+_NAMES = [column.split()[0] for column in _COLUMNS.split(", ")]
+Batches = Iterator[pa.RecordBatch]
+
+
+def _results(ids: pa.Array, name: str, found: Iterable[tuple[tuple[int, int, int], bytes, bytes]]) -> pa.RecordBatch:
+    """Rows of texts; ``pair`` and ``times`` are null."""
+    counts, texts, links = zip(*found)
+    digests = [hashlib.sha256(text[:-1]).hexdigest() if text else "" for text in texts]
+    columns = [*(pa.array(c, pa.int64()) for c in zip(*counts)), pa.array(digests, pa.string()), pa.array(links, pa.binary())]
+    return pa.RecordBatch.from_arrays([ids, *columns, *[pa.nulls(len(ids), pa.int64())] * 2], names=[name, *_NAMES])
 
 
-def _digest(text: bytes) -> str:
-    return hashlib.sha256(text[:-1]).hexdigest() if text else ""
+def _pair_rows(pairs: np.ndarray, times: np.ndarray, name: str, kind: pa.DataType) -> pa.RecordBatch:
+    """Rows of link counts; all columns of texts are null."""
+    kinds = [kind, *[pa.int64()] * 3, pa.string(), pa.binary()]
+    columns = [*(pa.nulls(len(pairs), k) for k in kinds), pa.array(pairs), pa.array(times)]
+    return pa.RecordBatch.from_arrays(columns, names=[name, *_NAMES])
 
 
-def _align_whole(paths: tuple[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Align texts that fit one range, many at a time: the end of each is a common end."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _align_whole(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
+    """Align texts that fit one range. The link counts of a task follow its texts."""
+    def run(batches: Batches) -> Batches:
+        aligner, kind = _aligner(*paths), None
+        aligner.link_counts()  # what a failed task may have left
         for batch in batches:
+            kind = batch["doc_id"].type
             for part in slices(batch, "text"):
-                texts = [" " + text if text else "" for text in part["text"].to_pylist()]
-                a, b, _ = _aligner(*paths).tokens(texts)
-                groups = Groups(a, b)
-                bounds = np.searchsorted(groups.ends, np.cumsum([0, *[len(text.encode()) for text in texts]]), side="right")
-                links = groups.links.tobytes()
-                at = [before[bounds] for before in (groups.a_before, groups.b_before, groups.links_before)]
-                yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], *[pa.array(np.diff(x), pa.int64()) for x in (*at[:2], bounds)],
-                    pa.array([_digest(groups.text(i, j)) for i, j in zip(bounds, bounds[1:])], pa.string()),
-                    pa.array([links[8 * i : 8 * j] for i, j in zip(at[2], at[2][1:])], pa.binary()),
-                ], names=["doc_id", *_RESULT.names])
+                yield _results(part["doc_id"], "doc_id", aligner.align([" " + text if text else "" for text in part["text"].to_pylist()]))
+                if aligner.full:
+                    yield _pair_rows(*aligner.link_counts(), "doc_id", kind)
+                    aligner.forget()
+        if kind is not None:
+            yield _pair_rows(*aligner.link_counts(), "doc_id", kind)
     return run
 
 
@@ -265,8 +341,8 @@ def ranges(text: bytes, size: int = CHUNK_BYTES) -> Iterator[tuple[int, int, int
     yield first, len(text), read_from, len(text)
 
 
-def _cut(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(size: int) -> Callable[[Batches], Batches]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in batch.to_pylist():
                 text = b" " + row["text"].encode()
@@ -279,9 +355,9 @@ def _cut(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
 _FRAGMENT_DDL = "row long, part long, fragment binary"
 
 
-def _fragments(paths: tuple[str, str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _fragments(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
     """Align one range at a time."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in batch.to_pylist():
                 *both, same = _aligner(*paths).tokens([row["text"]])
@@ -295,15 +371,11 @@ def _fragments(paths: tuple[str, str]) -> Callable[[Iterator[pa.RecordBatch]], I
 
 
 def _packed(row: int, part: int, fragment: Fragment) -> pa.RecordBatch:
-    import pickle
-
     return pa.RecordBatch.from_pydict({"row": pa.array([row], pa.int64()), "part": pa.array([part], pa.int64()),
                                        "fragment": pa.array([pickle.dumps(fragment)], pa.binary())})
 
 
 def _composed(table: pa.Table) -> Fragment:
-    import pickle
-
     return compose(pickle.loads(f) for f in table.sort_by("part")["fragment"].to_pylist())
 
 
@@ -311,20 +383,23 @@ def _compose_some(table: pa.Table) -> pa.Table:
     return pa.Table.from_batches([_packed(table["row"][0].as_py(), table["part"][0].as_py() // FAN_IN, _composed(table))])
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _finish(batches: Batches) -> Batches:
     for batch in batches:
         for k in range(batch.num_rows):
             whole = START + _composed(pa.Table.from_batches([batch.slice(k, 1)]))
             if not whole.same:
                 whole = START
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"].slice(k, 1), *[pa.array([c], pa.int64()) for c in whole.counts],
-                 pa.array([_digest(whole.text)], pa.string()), pa.array([whole.links], pa.binary())], names=["row", *_RESULT.names])
+            yield _results(batch["row"].slice(k, 1), "row", [(whole.counts, whole.text, whole.links)])
+            pairs, times = np.unique(_keys(np.frombuffer(whole.links, "<u4").reshape(-1, 2)), return_counts=True)
+            yield _pair_rows(pairs, times, "row", pa.int64())
 
 
 def aligned(docs: DataFrame, byte_path: str, piece_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """``doc_id, n_a, n_b, n_groups, groups_sha256, links`` for each document; ``links`` holds pairs of 32-bit ids.
 
+    Rows with a ``pair`` are no documents: they tell how many ``times`` a task
+    linked the first id (times 2^32) and the second, and are to be added up.
+
     Null and empty texts have no tokens, nor have texts that either tokenizer
     doesn't spell byte by byte. Repeated documents each get a row.
     """
@@ -332,7 +407,7 @@ def aligned(docs: DataFrame, byte_path: str, piece_path: str, chunk_bytes: int =
     id_type = docs.schema["doc_id"].dataType.simpleString()
     docs = docs.select("doc_id", "text")
     is_long = F.coalesce(F.octet_length("text") >= chunk_bytes, F.lit(False))
-    whole = docs.where(~is_long).mapInArrow(_align_whole(paths), f"doc_id {id_type}, {_RESULT_DDL}")
+    whole = docs.where(~is_long).mapInArrow(_align_whole(paths), f"doc_id {id_type}, {_COLUMNS}")
     long_docs = stored(docs.where(is_long).withColumn("row", F.monotonically_increasing_id()), "long-texts")
     parts = long_docs.select("row", "text").mapInArrow(_cut(chunk_bytes), "row long, part long, first long, last long, start long, text string")
     fragments = stored(parts.repartition("row", "part").mapInArrow(_fragments(paths), _FRAGMENT_DDL), "fragments")
@@ -340,35 +415,25 @@ def aligned(docs: DataFrame, byte_path: str, piece_path: str, chunk_bytes: int =
     while parts_left > 1:
         fragments = fragments.groupBy("row", F.floor(F.col("part") / FAN_IN)).applyInArrow(_compose_some, _FRAGMENT_DDL)
         parts_left = -(-parts_left // FAN_IN)
-    joined = fragments.mapInArrow(_finish, f"row long, {_RESULT_DDL}").join(long_docs.select("row", "doc_id"), "row")
-    return whole.unionByName(joined.select("doc_id", *_RESULT.names))
-
-
-def _pair_keys(links: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All links as one number each, and how many each document has."""
-    rows = links.to_pylist()
-    pairs = np.frombuffer(b"".join(rows), "<u4").reshape(-1, 2).astype(np.int64)
-    return pairs[:, 0] << 32 | pairs[:, 1], np.array([len(row) // 8 for row in rows], np.int64)
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in slices(batch, "links", 32 << 20):
-            pairs, times = np.unique(_pair_keys(part["links"])[0], return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pa.array(pairs), "times": pa.array(times, pa.int64())})
+    joined = fragments.mapInArrow(_finish, f"row long, {_COLUMNS}").join(long_docs.select("row", "doc_id"), "row", "left")
+    return whole.unionByName(joined.select("doc_id", *_NAMES))
 
 
 def link_counts(texts: DataFrame) -> DataFrame:
-    """``pair, times, best``: how often two ids are linked in all documents, and whether no id is linked more with the second.
-
-    ``pair`` is the first id times 2^32 plus the second.
-    """
-    pairs = texts.select("links").mapInArrow(_count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    """``pair, times, best`` from ``aligned``: ``best`` if the second id is linked with no other as often."""
+    pairs = texts.where("pair is not null").groupBy("pair").agg(F.sum("times").alias("times"))
     # One id has at most as many partners as the other vocabulary has entries.
     highest = F.max("times").over(Window.partitionBy(F.col("pair").bitwiseAND(0xFFFFFFFF)))
     return pairs.select("pair", "times", (F.col("times") == highest).alias("best"))
 
 
+def _only(values: np.ndarray, place: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Values at places that are known, and 0 elsewhere."""
+    out = np.zeros(len(place), np.int64)
+    out[known] = values[place[known]]
+    return out
+
+
 def with_link_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
     """Add ``n_links``, ``n_best`` (links that are their second id's best) and ``count_sum`` to documents.
 
@@ -382,20 +447,21 @@ def with_link_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
         rows = counts.where(F.pmod(F.xxhash64("pair"), F.lit(lots)) == lot).toArrow().sort_by("pair")
         table = texts.sparkSession.sparkContext.broadcast([rows[name].to_numpy() for name in ("pair", "times", "best")])
 
-        def look_up(batches: Iterator[pa.RecordBatch], table=table) -> Iterator[pa.RecordBatch]:
+        def look_up(batches: Batches, table=table) -> Batches:
             pairs, times, best = table.value
             for batch in batches:
-                for part in slices(batch, "links", 32 << 20):
-                    keys, sizes = _pair_keys(part["links"])
-                    place = np.minimum(np.searchsorted(pairs, keys), max(len(pairs) - 1, 0))
+                for part in slices(batch, "links", 8 << 20):
+                    links = part["links"].to_pylist()
+                    keys = _keys(np.frombuffer(b"".join(links), "<u4").reshape(-1, 2))
+                    place = np.searchsorted(pairs, keys)
+                    place[place == len(pairs)] = 0
                     known = pairs[place] == keys if len(pairs) else np.zeros(len(keys), bool)
-                    ends = np.append(0, np.cumsum(sizes))
+                    bounds = np.cumsum([0, *[len(row) // 8 for row in links]])
                     columns = {name: part[name] for name in part.schema.names}
                     for name, values in (("n_best", best), ("count_sum", times)):
-                        sums = np.append(0, np.cumsum(np.where(known, values[place], 0) if len(pairs) else np.zeros(len(keys), int)))
-                        columns[name] = pc.add(columns[name], pa.array(np.diff(sums[ends]).astype(np.int64)))
-                    columns["n_links"] = pa.array(sizes)
-                    yield pa.RecordBatch.from_pydict(columns)
+                        sums = np.append(0, np.cumsum(_only(values, place, known)))
+                        columns[name] = pc.add(columns[name], pa.array(np.diff(sums[bounds]).astype(np.int64)))
+                    yield pa.RecordBatch.from_pydict(columns | {"n_links": pa.array(np.diff(bounds))})
 
         texts = texts.mapInArrow(look_up, schema)
         if lot < lots - 1:
@@ -407,5 +473,5 @@ def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alignment of a byte-level and a piece vocabulary over every text of ``documents``."""
     paths = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     texts = stored(aligned(documents(spark, tables_dir), *paths), "aligned")
-    return with_link_counts(texts, link_counts(texts)).select(
+    return with_link_counts(texts.where("pair is null").drop("pair", "times"), link_counts(texts)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -32,14 +32,14 @@ CACHED_CHUNKS = 300_000
 #: Plain words that go to the model as one text.
 WORDS_AT_ONCE = 2_000
 
-_SPACES = " \t\n\r"
+SPACES = " \t\n\r"
 #: Letters of words that normalising leaves as they are but for their case.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 # Letters are cut off only before ASCII punctuation: a combining mark would still change them.
-_PLAIN = rf"[{LETTERS}]+(?=[{_SPACES}!-/:-@\[-`{{-~]|\Z)"
+PLAIN = rf"[{LETTERS}]+(?=[{SPACES}!-/:-@\[-`{{-~]|\Z)"
 # With word ends: words only. Else byte-level, where a word takes the one space before it.
-WORDS = re.compile(rf"{_PLAIN}|[^{_SPACES}]+")
-WORDS_WITH_SPACE = re.compile(rf" ?{_PLAIN}| ?[^{_SPACES}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+")
+WORDS = re.compile(rf"{PLAIN}|[^{SPACES}]+")
+WORDS_WITH_SPACE = re.compile(rf" ?{PLAIN}| ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 
 
 def byte_characters() -> list[str]:
@@ -134,7 +134,7 @@ class ChunkEncoder:
         self._tokenizer.encode_special_tokens = plain
         word_end = json.loads(self._tokenizer.to_str())["model"].get("end_of_word_suffix")
         special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._unsafe = re.compile("|".join([*special, rf"[^\S{_SPACES}]"])).search
+        self._unsafe = re.compile("|".join([*special, rf"[^\S{SPACES}]"])).search
         self._plain = PlainWords(self._tokenizer, word_end)
         self._chunks = ChunkCache((WORDS if word_end else WORDS_WITH_SPACE).findall, self._encode_new)
 
@@ -146,6 +146,20 @@ class ChunkEncoder:
             ids[chunk] = None if self._unsafe(chunk) else _as_bytes(encoding.ids)
         return [ids[chunk] for chunk in chunks]
 
+    def encode_whole(self, texts: list[str]) -> list[list[int]]:
+        """Ids from the library alone, for texts that hardly share chunks with others."""
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        """Ids of distinct chunks. One that can't be told apart from the text around it has none."""
+        return [np.frombuffer(ids or b"", "<u4").tolist() for ids in self._encode_new(chunks)]
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id of a byte-level vocabulary spells."""
+        byte_of = {c: b for b, c in enumerate(byte_characters())}
+        tokens = (self._tokenizer.id_to_token(k) or "" for k in range(self._tokenizer.get_vocab_size()))
+        return [bytes(byte_of[c] for c in token) for token in tokens]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         return [_as_bytes(self._tokenizer.encode(text, add_special_tokens=False).ids) if ids is None else ids
                 for text, ids in zip(texts, self._chunks.encode(texts))]
