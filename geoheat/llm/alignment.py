@@ -32,8 +32,9 @@ from geoheat.llm.common import documents, slices, stored
 from geoheat.llm.tokens import LETTERS, PLAIN, SPACES, ChunkEncoder, tokenizer_path
 
 CHUNK_BYTES = 1 << 16
-#: Distinct chunks of text that a Python worker keeps, about 250 bytes each.
-KNOWN_CHUNKS = 500_000
+#: Distinct chunks of text that a Python worker keeps, about 250 bytes each, and text that it takes up at a time.
+KNOWN_CHUNKS = 200_000
+TEXT_BYTES = 1 << 20
 #: Fragments that one task composes into one.
 FAN_IN = 16
 #: Pairs of ids whose counts are sent to the tasks at a time, 17 bytes each.
@@ -178,19 +179,23 @@ class Aligner:
         self._split = re.compile(rf"[{SPACES}]{{2,}}[^{SPACES}]*|{words} ?[^{SPACES}]+|[{SPACES}][^{SPACES}]*").findall
         spelt = [bytes([int(p[3:5], 16)]) if model.is_byte(k) else p.replace("▁", " ").encode() for k, p in enumerate(pieces)]
         self._spelling = pa.array(self._bytewise.token_bytes(), pa.large_binary()), pa.array(spelt, pa.large_binary())
-        self.forget()
-
-    def forget(self) -> None:
-        """Start over with no chunk known."""
         self._known: dict[str, int] = {}
         self._counts = np.empty((0, 3), np.int64)
         self._texts = self._links = pa.array([], pa.large_binary())
         self._uses = np.empty(0, np.int64)
         self._odd_links: list[bytes] = []
 
-    @property
-    def full(self) -> bool:
-        return len(self._known) > KNOWN_CHUNKS
+    def __len__(self) -> int:
+        return len(self._known)
+
+    def _keep(self, kept: np.ndarray) -> None:
+        """Renumber the chunks to keep; their uses start from 0."""
+        place = np.full(len(self._uses) + 1, -2)  # the last entry is for chunks that aren't spelt
+        place[kept] = np.arange(len(kept))
+        self._known = {chunk: int(place[k]) for chunk, k in self._known.items() if place[k] >= 0}
+        self._counts = self._counts[kept]
+        self._texts, self._links = self._texts.take(pa.array(kept)), self._links.take(pa.array(kept))
+        self._uses = np.zeros(len(kept), np.int64)
 
     def _piece_ids(self, texts: list[str]) -> list[list[int]]:
         """Ids of texts and chunks. The model puts a space before each, so one that has none is put on a new line."""
@@ -258,15 +263,17 @@ class Aligner:
             yield count, written, links
 
     def link_counts(self) -> tuple[np.ndarray, np.ndarray]:
-        """How often each pair was linked since the last call."""
+        """How often each pair was linked since the last call. If too many chunks are known, those used once go."""
         used = np.flatnonzero(self._uses)
         links, bounds = _data(self._links.take(pa.array(used)))
         pairs = np.frombuffer(b"".join([links, *self._odd_links]), "<u4").reshape(-1, 2)
         times = np.ones(len(pairs), np.int64)
         sizes = np.diff(bounds) // 8
         times[: sizes.sum()] = np.repeat(self._uses[used], sizes)
-        self._uses[:] = 0
         self._odd_links = []
+        if len(self._known) > KNOWN_CHUNKS:
+            self._keep(np.flatnonzero(self._uses > 1))
+        self._uses[:] = 0
         keys, inverse = np.unique(_keys(pairs), return_inverse=True)
         return keys, np.bincount(inverse, times, len(keys)).astype(np.int64)
 
@@ -316,11 +323,10 @@ def _align_whole(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
         aligner.link_counts()  # what a failed task may have left
         for batch in batches:
             kind = batch["doc_id"].type
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", TEXT_BYTES):
                 yield _results(part["doc_id"], "doc_id", aligner.align([" " + text if text else "" for text in part["text"].to_pylist()]))
-                if aligner.full:
+                if len(aligner) > KNOWN_CHUNKS:
                     yield _pair_rows(*aligner.link_counts(), "doc_id", kind)
-                    aligner.forget()
         if kind is not None:
             yield _pair_rows(*aligner.link_counts(), "doc_id", kind)
     return run

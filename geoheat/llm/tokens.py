@@ -29,8 +29,11 @@ if TYPE_CHECKING:
 #: Chunks in each of the two generations that a Python worker keeps, about 200 bytes each.
 CACHED_CHUNKS = 300_000
 
-#: Plain words that go to the model as one text.
+#: Plain words that go to the model as one text, and texts and chunks that go to it in one call.
+#: The library's results take many times the room of the ids.
 WORDS_AT_ONCE = 2_000
+TEXTS_AT_ONCE = 8
+CHUNKS_AT_ONCE = 5_000
 
 SPACES = " \t\n\r"
 #: Letters of words that normalising leaves as they are but for their case.
@@ -109,7 +112,8 @@ class PlainWords:
             texts = [text.lower() for text in texts]
         texts = [text.encode().decode("latin-1").translate(self._characters) for text in texts]
         out = []
-        for encoding in self._model.encode_batch_fast(texts, add_special_tokens=False):
+        lots = (self._model.encode_batch_fast(lot, add_special_tokens=False) for lot in itertools.batched(texts, TEXTS_AT_ONCE))
+        for encoding in itertools.chain.from_iterable(lots):
             ids = np.array(encoding.ids, "<u4")
             edges = np.flatnonzero(self._edges[ids]) * 4
             cuts = [0, *(edges + 4).tolist()] if self._word_end else [*edges.tolist(), 4 * len(ids)]
@@ -142,8 +146,9 @@ class ChunkEncoder:
         plain = [chunk for chunk in chunks if self._plain.matches(chunk)]
         ids: dict[str, bytes | None] = dict(zip(plain, self._plain.encode(plain), strict=True))
         others = [chunk for chunk in chunks if chunk not in ids]
-        for chunk, encoding in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            ids[chunk] = None if self._unsafe(chunk) else _as_bytes(encoding.ids)
+        for lot in itertools.batched(others, CHUNKS_AT_ONCE):
+            for chunk, encoding in zip(lot, self._tokenizer.encode_batch_fast(lot, add_special_tokens=False)):
+                ids[chunk] = None if self._unsafe(chunk) else _as_bytes(encoding.ids)
         return [ids[chunk] for chunk in chunks]
 
     def encode_whole(self, texts: list[str]) -> list[list[int]]:
