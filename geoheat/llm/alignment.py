@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.llm.common import documents, slices, stored
+from geoheat.llm.common import documents, kept, slices, stored
 from geoheat.llm.tokens import LETTERS, PLAIN, SPACES, ChunkEncoder, tokenizer_path
 
 CHUNK_BYTES = 1 << 16
@@ -291,11 +291,6 @@ def _data(parts: pa.Array) -> tuple[bytes, np.ndarray]:
     return data.to_pybytes()[: bounds[-1]], bounds
 
 
-@functools.lru_cache(maxsize=1)
-def _aligner(*paths: str) -> Aligner:
-    return Aligner(*paths)
-
-
 _COLUMNS = "n_a long, n_b long, n_groups long, groups_sha256 string, links binary, pair long, times long"
 _NAMES = [column.split()[0] for column in _COLUMNS.split(", ")]
 Batches = Iterator[pa.RecordBatch]
@@ -319,7 +314,7 @@ def _pair_rows(pairs: np.ndarray, times: np.ndarray, name: str, kind: pa.DataTyp
 def _align_whole(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
     """Align texts that fit one range. The link counts of a task follow its texts."""
     def run(batches: Batches) -> Batches:
-        aligner, kind = _aligner(*paths), None
+        aligner, kind = kept(Aligner, *paths), None
         aligner.link_counts()  # what a failed task may have left
         for batch in batches:
             kind = batch["doc_id"].type
@@ -366,7 +361,7 @@ def _fragments(paths: tuple[str, str]) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
             for row in batch.to_pylist():
-                *both, same = _aligner(*paths).tokens([row["text"]])
+                *both, same = kept(Aligner, *paths).tokens([row["text"]])
                 own = []
                 for tokens in both:
                     ends = tokens.ends + row["start"]

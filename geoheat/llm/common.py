@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from geoheat.sources.storage import job_dir
 from geoheat.sources.tables import read_table
 
+T = TypeVar("T")
+
 #: Bytes of text that a Python worker takes up at a time.
 SLICE_BYTES = 2 << 20
 
@@ -34,6 +37,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+_KEPT: dict[tuple, object] = {}
+
+
+def kept(make: Callable[..., T], *args: Hashable) -> T:
+    """``make(*args)``, made once and kept for the next tasks of this Python process.
+
+    Spark uses a process again for other stages. It keeps the state of one
+    operator at a time: whatever was kept for another is let go first.
+    """
+    if (make, args) not in _KEPT:
+        _KEPT.clear()
+        _KEPT[make, args] = make(*args)
+    return _KEPT[make, args]
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of ``column`` each.
 

@@ -43,6 +43,8 @@ PIVOTS, MORE_PIVOTS = 16, 8
 #: Documents sampled to find common shingles, and sampled documents that make a shingle common.
 SAMPLE_DOCUMENTS, COMMON = 8_000, 4
 BROADCAST_ROWS = 1_000_000
+#: Shingles, of eight bytes each, whose sets are compared in one task.
+BLOCK_SHINGLES = 2_000_000
 
 _U = np.uint64
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -246,22 +248,42 @@ def _side(sets: DataFrame, name: str) -> DataFrame:
 
 
 def _near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` that pass the sketch test."""
-    return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_near("a", "b")).select("a", "b")
+    """The pairs ``a, b`` that pass the sketch test, with the sizes ``n_a, n_b``."""
+    return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_near("a", "b")).select("a", "b", "n_a", "n_b")
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keep = []
-        for left, right in zip(batch.column("left"), batch.column("right")):
-            left, right = np.frombuffer(left.as_buffer(), _U), np.frombuffer(right.as_buffer(), _U)
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+def _links(pairs: pa.Table, shingles: pa.Table) -> pa.Table:
+    """Of the pairs of one block, those that link; ``shingles`` holds each of their sets once."""
+    hashes = {k: np.frombuffer(row.as_buffer(), _U) for k, row in zip(shingles["set_id"].to_pylist(), shingles["hashes"])}
+    keep = []
+    for a, b in zip(pairs["a"].to_pylist(), pairs["b"].to_pylist()):
+        left, right = hashes[a], hashes[b]
+        both = len(np.intersect1d(left, right, assume_unique=True))
+        keep.append(100 * both >= PERCENT * (len(left) + len(right) - both))
+    return pairs.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
+def _in_blocks(near: DataFrame) -> DataFrame:
+    """``block, a, b``: pairs dealt so that few sets are needed in more than one block.
+
+    Sets go where their smallest partner is, since near copies of one text have
+    most partners in common. A group too large for a block is cut into a grid.
+    """
+    ends = near.select(F.inline(F.array(
+        F.struct(F.col("a").alias("set"), F.col("n_a").alias("n"), F.col("a").alias("home")),
+        F.struct(F.col("b").alias("set"), F.col("n_b").alias("n"), F.col("a").alias("home")))))
+    homes = ends.groupBy("set").agg(F.min("home").alias("home"), F.first("n").alias("n"))
+    homes = stored(homes, "homes")
+    volume = homes.agg(F.sum("n")).first()[0] or 0
+    cuts = homes.groupBy("home").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("cuts"))
+    placed = near.join(homes.select(F.col("set").alias("a"), "home"), "a").join(cuts, "home")
+    cell = lambda end: F.pmod(F.xxhash64(end), F.col("cuts"))
+    block = F.pmod(F.xxhash64("home", cell("a"), cell("b")), F.lit(volume // BLOCK_SHINGLES + 8))
+    return placed.select(block.alias("block"), "a", "b")
 
 
 def _verified(near: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Of stored pairs ``a, b`` of set ids, those that link."""
+    """Of stored pairs ``a, b, n_a, n_b`` of set ids and sizes, those that link."""
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, offsets in _sets(batches):
@@ -272,9 +294,10 @@ def _verified(near: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     wanted = stored(near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets, "set_id").select("doc_id"), "compared")
     chosen = docs.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, "doc_id").select("text")
     shingles = stored(chosen.mapInArrow(own, "set_id long, hashes binary").dropDuplicates(["set_id"]), "shingles")
-    full = near.join(shingles.select(F.col("set_id").alias("a"), F.col("hashes").alias("left")), "a").join(
-        shingles.select(F.col("set_id").alias("b"), F.col("hashes").alias("right")), "b")
-    return stored(full.select("a", "b", "left", "right").mapInArrow(_links, "a long, b long"), "set-links")
+    pairs = stored(_in_blocks(near), "blocks")
+    needed = pairs.select(F.col("block").alias("needed_in"), F.explode(F.array("a", "b")).alias("set_id")).distinct().join(shingles, "set_id")
+    links = pairs.groupBy("block").cogroup(needed.groupBy("needed_in")).applyInArrow(_links, "a long, b long")
+    return stored(links, "set-links")
 
 
 def _first_pairs(crowds: DataFrame) -> DataFrame:
@@ -296,7 +319,9 @@ def _crowd_pairs(crowds: DataFrame, labels: DataFrame, sets: DataFrame, pivots:
         "crowd", F.col("a").alias("pivot"), F.col("label").alias("pivot_label"), F.col("n_a").alias("n_pivot"), F.col("sketch_a").alias("sketch_pivot"))
     # The sketch test is part of the join, so pairs that can't link are never rows.
     pairs = ranked.join(chosen, (ranked.crowd == chosen.crowd) & (F.col("label") != F.col("pivot_label")) & _near("a", "pivot")).select(
-        F.least("a", "pivot").alias("a"), F.greatest("a", "pivot").alias("b")).distinct()
+        F.least(F.struct("a", "n_a"), F.struct("pivot", "n_pivot")).alias("low"),
+        F.greatest(F.struct("a", "n_a"), F.struct("pivot", "n_pivot")).alias("high"))
+    pairs = pairs.select(F.col("low.a").alias("a"), F.col("high.a").alias("b"), F.col("low.n_a").alias("n_a"), F.col("high.n_a").alias("n_b")).distinct()
     return pairs, ranked.where(F.col("rank") > pivots).select("crowd", "a")
 
 

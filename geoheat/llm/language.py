@@ -10,14 +10,13 @@ first, as a text in capitals shares no bytes with ordinary text.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.llm.common import documents
+from geoheat.llm.common import documents, kept
 
 UNDETERMINED = "und"
 #: A dictionary holds up to SAMPLE_DOCUMENTS excerpts of EXCERPT characters of its language.
@@ -26,8 +25,6 @@ CHUNK_BYTES = 4_096
 #: Least saving over the runner-up, as a share of its bytes.
 MIN_MARGIN = 0.002
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def train(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary text for each language, from a bounded sample of ``doc_id, text, lang``.
@@ -74,7 +71,7 @@ class Classifier:
 
         ``und`` and 0 if there is no text, no letter in it, or no language to choose.
         """
-        if not text or not self._compressors or not _LETTER.search(text):
+        if not text or not self._compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         raw = text.lower().encode()
         chunks = [raw[k : k + CHUNK_BYTES] for k in range(0, len(raw), CHUNK_BYTES)]
@@ -84,6 +81,10 @@ class Classifier:
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
+def _classifier(dictionaries: tuple[tuple[str, bytes], ...]) -> Classifier:
+    return Classifier(dict(dictionaries))
+
+
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred, score, accepted`` to ``docs``, replacing columns of these names.
 
@@ -96,7 +97,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     @F.arrow_udf("struct<lang string, score double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = Classifier(dictionaries)
+        classifier = kept(_classifier, tuple(dictionaries.items()))
         for texts in batches:
             found = [classifier.predict(text.as_py()) for text in texts]
             yield pa.array([{"lang": lang, "score": score} for lang, score in found], made)

@@ -12,7 +12,6 @@ space in it goes to the library whole.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import os
@@ -23,6 +22,8 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 
+from geoheat.llm.common import kept
+
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
@@ -170,10 +171,9 @@ class ChunkEncoder:
                 for text, ids in zip(texts, self._chunks.encode(texts))]
 
 
-@functools.lru_cache(maxsize=2)
 def chunk_encoder(path: str) -> ChunkEncoder:
-    """One encoder for each file and Python process."""
-    return ChunkEncoder(path)
+    """The encoder of a file, kept from task to task."""
+    return kept(ChunkEncoder, path)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

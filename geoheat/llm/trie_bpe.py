@@ -10,7 +10,6 @@ path are a stack, cut back to the common prefix at each new word.
 
 from __future__ import annotations
 
-import functools
 import itertools
 import json
 import unicodedata
@@ -24,11 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from geoheat.llm.common import documents, slices
+from geoheat.llm.common import documents, kept, slices
 from geoheat.llm.tokens import LETTERS, WORDS, ChunkCache, byte_characters, tokenizer_path
 
 #: Token pairs of which a Python worker remembers whether they stand.
-KNOWN_PAIRS = 1_500_000
+KNOWN_PAIRS = 200_000
 
 _PLAIN = regex.compile(rf"[{LETTERS}]+").fullmatch
 # What the tokenizer file's pre-tokenizer keeps of a text.
@@ -113,6 +112,10 @@ class TrieEncoder:
             out[word], before = tokens[::-1], word
         return out
 
+    def decode(self, rows: pa.Array) -> pa.Array:
+        """The tokens of each row of ids, joined by a space; null stays null."""
+        return pa.array([" ".join(self.tokens[np.asarray(row.values)]) if row.is_valid else None for row in rows], pa.string())
+
     def _split(self, chunk: str) -> list[str | int]:
         """A chunk between white space as words in byte characters and special ids."""
         out: list[str | int] = []
@@ -139,14 +142,11 @@ class TrieEncoder:
             yield array("I", [k for w in parts for k in (words[w] if isinstance(w, str) else (w,))]).tobytes()
 
 
-@functools.lru_cache(maxsize=2)
-def trie_encoder(path: str) -> TrieEncoder:
-    return TrieEncoder(path)
-
-
-def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
+def encode(docs: DataFrame, tokenizer: str, decoded: bool = False) -> DataFrame:
     """``doc_id, ids`` of every whole text; null and empty texts have no ids.
 
+    With ``decoded``, a column ``text`` has what the ids decode to (see ``decode``).
+
     Each row is encoded by itself, so repeated ids or rows do no harm. Columns
     other than ``doc_id`` and ``text`` are not used.
     """
@@ -155,12 +155,14 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = trie_encoder(tokenizer).encode([t or "" for t in part.column("text").to_pylist()])
+                encoder = kept(TrieEncoder, tokenizer)
+                rows = encoder.encode([t or "" for t in part.column("text").to_pylist()])
                 offsets = np.cumsum([0, *(len(r) // 4 for r in rows)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+                texts = [encoder.decode(ids)] if decoded else []
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids, *texts], ["doc_id", "ids", "text"][: 2 + len(texts)])
 
-    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {id_type}, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {id_type}, ids array<int>" + ", text string" * decoded)
 
 
 def decode(ids: F.Column, tokenizer: str) -> F.Column:
@@ -172,8 +174,7 @@ def decode(ids: F.Column, tokenizer: str) -> F.Column:
 
     @F.arrow_udf(StringType())
     def decoded(column: pa.Array) -> pa.Array:
-        tokens = trie_encoder(tokenizer).tokens
-        return pa.array([" ".join(tokens[np.asarray(row.values)]) if row.is_valid else None for row in column], pa.string())
+        return kept(TrieEncoder, tokenizer).decode(column)
 
     return decoded(ids)
 
@@ -181,7 +182,8 @@ def decode(ids: F.Column, tokenizer: str) -> F.Column:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids of all documents and the text that they decode to, as digests."""
     tokenizer = tokenizer_path("word_bpe_49k.json")
-    rows = encode(documents(spark, tables_dir), tokenizer)
+    # One pass for both, so that a machine loads the tokenizer once for each core.
+    rows = encode(documents(spark, tables_dir), tokenizer, decoded=True)
     return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-                       F.sha2(decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+                       F.sha2("text", 256).alias("decoded_sha256"))
