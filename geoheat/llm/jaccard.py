@@ -318,10 +318,10 @@ def _crowd_pairs(crowds: DataFrame, labels: DataFrame, sets: DataFrame, pivots:
     chosen = ranked.where(F.col("rank") <= pivots).select(
         "crowd", F.col("a").alias("pivot"), F.col("label").alias("pivot_label"), F.col("n_a").alias("n_pivot"), F.col("sketch_a").alias("sketch_pivot"))
     # The sketch test is part of the join, so pairs that can't link are never rows.
+    ends = [F.struct(F.col(end).alias("set"), F.col(f"n_{end}").alias("n")) for end in ("a", "pivot")]
     pairs = ranked.join(chosen, (ranked.crowd == chosen.crowd) & (F.col("label") != F.col("pivot_label")) & _near("a", "pivot")).select(
-        F.least(F.struct("a", "n_a"), F.struct("pivot", "n_pivot")).alias("low"),
-        F.greatest(F.struct("a", "n_a"), F.struct("pivot", "n_pivot")).alias("high"))
-    pairs = pairs.select(F.col("low.a").alias("a"), F.col("high.a").alias("b"), F.col("low.n_a").alias("n_a"), F.col("high.n_a").alias("n_b")).distinct()
+        F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    pairs = pairs.select(F.col("low.set").alias("a"), F.col("high.set").alias("b"), F.col("low.n").alias("n_a"), F.col("high.n").alias("n_b")).distinct()
     return pairs, ranked.where(F.col("rank") > pivots).select("crowd", "a")
 
 

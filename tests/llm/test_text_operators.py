@@ -158,7 +158,7 @@ def test_trie_encoding_equals_library(docs, rows):
     assert {r["doc_id"]: r["ids"] for r in found.collect()} == {doc_id: encode(text) for doc_id, text, *_ in rows}
     rng = random.Random(4)
     odd = ["".join(rng.choices("ab 's Σςé́ \x1c\x85½中<|endoftext|>\n,!", k=rng.randint(1, 25))) for _ in range(300)]
-    assert [np.frombuffer(x, "<u4").tolist() for x in trie_bpe.trie_encoder(path).encode(odd)] == [encode(t) for t in odd]
+    assert [np.frombuffer(x, "<u4").tolist() for x in trie_bpe.TrieEncoder(path).encode(odd)] == [encode(t) for t in odd]
 
 
 @pytest.mark.parametrize("text", ["", "ok", "<|end|>", "<\\|end|>", "a<|user|>b<\\\\|", "</s>[INST] ok [/INST]", "<", "|>\n"])
