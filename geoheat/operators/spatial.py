@@ -71,9 +71,11 @@ def distance_filter_km(points: DataFrame, center: tuple[float, float], d_km: flo
     px, py = center
     dist = haversine_km(F.lit(px), F.lit(py), F.col(lon), F.col(lat))
     # The arc is at least R * |latitude difference|, so a latitude band keeps
-    # every match and spares the trigonometry for most rows.
+    # every match and spares the trigonometry for most rows. Latitudes beyond
+    # the poles lead round the sphere, so the band says nothing about them.
     band = math.degrees(max(d_km, 0.0) / EARTH_RADIUS_KM) * (1 + _REL_SLACK) + _ABS_SLACK
-    banded = points.where(F.col(lat).between(py - band, py + band))
+    in_band = F.col(lat).between(py - band, py + band) | (F.abs(lat) > 90)
+    banded = points.where(in_band) if abs(py) <= 90 else points
     return banded.withColumn(out, dist).where(F.col(out) <= F.lit(float(d_km)))
 
 
@@ -107,8 +109,8 @@ def _side() -> Column:
 
 
 def _side_exponent() -> Column:
-    """ceil(log2(longer side)); very negative for zero-size rectangles."""
-    return F.coalesce(F.ceil(F.log2(_side())), F.lit(-100_000)).cast("int")
+    """ceil(log2(longer side)); very negative for zero-size rectangles, 1,024 for sides beyond a double."""
+    return F.coalesce(F.ceil(F.least(F.log2(_side()), F.lit(1024.0))), F.lit(-100_000)).cast("int")
 
 
 def rectangle_levels(rects: DataFrame, exponent: int) -> DataFrame:

@@ -206,6 +206,20 @@ GROUP BY area_id
 """
 
 
+def area_code_pickup_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per census area code: the sum over its areas, so a pickup inside two of them counts twice."""
+    codes = tables.census_areas(spark, tables_dir).select("area_id", "area_code")
+    return codes.join(census_area_pickup_counts(spark, tables_dir), "area_id").groupBy("area_code").agg(
+        F.sum("point_count").cast("bigint").alias("point_count"))
+
+
+AREA_CODE_PICKUP_COUNTS_SQL = f"""
+WITH counts AS ({CENSUS_AREA_PICKUP_COUNTS_SQL})
+SELECT area_code, CAST(sum(point_count) AS BIGINT) AS point_count
+FROM census_areas JOIN counts USING (area_id) GROUP BY area_code
+"""
+
+
 def pickups_in_rectangle(spark: SparkSession, tables_dir: str,
                          rectangle: str = DEFAULT_PICKUP_RECTANGLE) -> DataFrame:
     """Raw trip lines whose pickup point lies inside one rectangle, time ignored."""

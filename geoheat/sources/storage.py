@@ -9,8 +9,9 @@ registers a checkpoint folder under it so ``DataFrame.checkpoint`` works.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK_SUBDIR = "_geoheat_shared"
 
@@ -36,3 +37,15 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's outputs under the shared base folder."""
     return posixpath.join(shared_dir(spark), "geoheat", *parts)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and return a read of it.
+
+    Cuts lineage: a lost executor costs a re-read, not a re-computation. Each
+    call has a folder of its own, which stays for as long as results need it.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -1,34 +1,25 @@
 """Readers for the project's native headerless text inputs.
 
-Every field is read as a string by position, with a fixed schema and the
-permissive CSV mode: a line with extra fields keeps the first ones, a short
-line gets null fields, and no line fails the read. Decoding (and dropping
-malformed values) is left to the decode operators.
+Every field is read as a string by position. A line ends at a line feed alone,
+so any other character may stand in a field. A line with extra fields keeps the
+first ones, a short line gets null fields, and no line fails the read. Decoding
+(and dropping malformed values) is left to the decode operators.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
+import re
 
-def _string_schema(n_fields: int) -> str:
-    return ", ".join(f"_c{i} STRING" for i in range(n_fields))
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_delimited_text(spark: SparkSession, path: str, sep: str, n_fields: int) -> DataFrame:
-    """Headerless ``sep``-separated text as ``_c0.._c{n-1}`` strings."""
-    return (
-        spark.read.option("header", "false")
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("quote", "\u0000")
-        .option("escape", "\u0000")
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .schema(_string_schema(n_fields))
-        .csv(path)
-    )
+    """Headerless ``sep``-separated text as ``_c0.._c{n-1}`` strings; an empty field is null."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    # One part more than is kept takes up all surplus fields.
+    fields = lines.select(F.split("value", re.escape(sep), n_fields + 1).alias("fields"))
+    return fields.select(*[F.nullif(F.get("fields", F.lit(i)), F.lit("")).alias(f"_c{i}") for i in range(n_fields)])
 
 
 def read_trips(spark: SparkSession, path: str, n_fields: int = 11) -> DataFrame:
