@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Callable, Hashable, Iterator
 from typing import TypeVar
 
@@ -12,9 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from geoheat.sources.storage import job_dir
+from geoheat.sources.storage import stored
 from geoheat.sources.tables import read_table
 
+__all__ = ["documents", "kept", "slices", "stored", "utf8"]
+
 T = TypeVar("T")
 
 #: Bytes of text that a Python worker takes up at a time.
@@ -25,18 +25,6 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and return a read of it.
-
-    Cuts lineage: a lost executor costs a re-read, not a re-computation. Each
-    call has a folder of its own, which stays for as long as results need it.
-    """
-    spark = df.sparkSession
-    path = posixpath.join(job_dir(spark, name), uuid.uuid4().hex)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 _KEPT: dict[tuple, object] = {}
 
 
