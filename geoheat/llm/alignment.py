@@ -28,12 +28,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.llm.common import documents, kept, slices, stored
+from geoheat.llm.common import documents, give_back, kept, slices, stored
 from geoheat.llm.tokens import LETTERS, PLAIN, SPACES, ChunkEncoder, tokenizer_path
 
 CHUNK_BYTES = 1 << 16
 #: Distinct chunks of text that a Python worker keeps, about 250 bytes each, and text that it takes up at a time.
-KNOWN_CHUNKS = 200_000
+KNOWN_CHUNKS = 100_000
 TEXT_BYTES = 1 << 20
 #: Fragments that one task composes into one.
 FAN_IN = 16
@@ -385,6 +385,7 @@ def _compose_some(table: pa.Table) -> pa.Table:
 
 
 def _finish(batches: Batches) -> Batches:
+    give_back(state=True)
     for batch in batches:
         for k in range(batch.num_rows):
             whole = START + _composed(pa.Table.from_batches([batch.slice(k, 1)]))
@@ -436,19 +437,22 @@ def _only(values: np.ndarray, place: np.ndarray, known: np.ndarray) -> np.ndarra
 
 
 def with_link_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_links``, ``n_best`` (links that are their second id's best) and ``count_sum`` to documents.
+    """Add ``n_links``, ``n_best`` (links that are their second id's best) and ``count_sum`` to documents, in place of ``links``.
 
     The counts go to the tasks in lots of ``LOT_PAIRS``, usually a single one.
     """
     counts = stored(counts, "link-counts")
     lots = counts.count() // LOT_PAIRS + 1
     texts = texts.withColumns({name: F.lit(0).cast("long") for name in ("n_links", "n_best", "count_sum")})
-    schema = texts.schema
     for lot in range(lots):
         rows = counts.where(F.pmod(F.xxhash64("pair"), F.lit(lots)) == lot).toArrow().sort_by("pair")
         table = texts.sparkSession.sparkContext.broadcast([rows[name].to_numpy() for name in ("pair", "times", "best")])
 
-        def look_up(batches: Batches, table=table) -> Batches:
+        last = lot == lots - 1
+        names = [name for name in texts.columns if not (last and name == "links")]
+
+        def look_up(batches: Batches, table=table, names=names) -> Batches:
+            give_back(state=True)
             pairs, times, best = table.value
             for batch in batches:
                 for part in slices(batch, "links", 8 << 20):
@@ -458,14 +462,14 @@ def with_link_counts(texts: DataFrame, counts: DataFrame) -> DataFrame:
                     place[place == len(pairs)] = 0
                     known = pairs[place] == keys if len(pairs) else np.zeros(len(keys), bool)
                     bounds = np.cumsum([0, *[len(row) // 8 for row in links]])
-                    columns = {name: part[name] for name in part.schema.names}
+                    columns = {name: part[name] for name in names}
                     for name, values in (("n_best", best), ("count_sum", times)):
                         sums = np.append(0, np.cumsum(_only(values, place, known)))
                         columns[name] = pc.add(columns[name], pa.array(np.diff(sums[bounds]).astype(np.int64)))
                     yield pa.RecordBatch.from_pydict(columns | {"n_links": pa.array(np.diff(bounds))})
 
-        texts = texts.mapInArrow(look_up, schema)
-        if lot < lots - 1:
+        texts = texts.mapInArrow(look_up, texts.select(names).schema)
+        if not last:
             texts = stored(texts, "aligned")
     return texts
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Hashable, Iterator
 from typing import TypeVar
 
@@ -13,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from geoheat.sources.storage import stored
 from geoheat.sources.tables import read_table
 
-__all__ = ["documents", "kept", "slices", "stored", "utf8"]
+__all__ = ["documents", "give_back", "kept", "slices", "stored", "utf8"]
 
 T = TypeVar("T")
 
 #: Bytes of text that a Python worker takes up at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+#: Rows that go to a Python worker at a time.
+BATCH_ROWS = 1_000
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus. From here on the session hands at most ``BATCH_ROWS`` rows to Python at a time.
+
+    Spark's own limit of 10,000 rows is meant for short ones: of texts and their
+    tokens, it can take hundreds of MB on either side.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return read_table(spark, tables_dir, "documents")
 
 
@@ -40,10 +49,21 @@ def kept(make: Callable[..., T], *args: Hashable) -> T:
     return _KEPT[make, args]
 
 
+def give_back(state: bool = False) -> None:
+    """Return freed memory to the machine, for others on it; with ``state``, also what ``kept`` holds."""
+    if state:
+        _KEPT.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with about ``limit`` bytes of ``column`` each.
 
-    A row is never cut; one longer than the limit makes a slice of its own.
+    A row is never cut; one longer than the limit makes a slice of its own. After
+    the last slice, freed memory goes back to the machine.
     """
     if not batch.num_rows:
         return
@@ -53,6 +73,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
     starts = np.flatnonzero(np.diff(part, prepend=-1))
     for start, end in zip(starts, [*starts[1:], batch.num_rows]):
         yield batch.slice(start, end - start)
+    give_back()
 
 
 def utf8(batch: pa.RecordBatch, column: str) -> tuple[np.ndarray, np.ndarray]:

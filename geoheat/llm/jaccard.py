@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.llm.common import documents, slices, stored, utf8
+from geoheat.llm.common import documents, give_back, slices, stored, utf8
 from geoheat.llm.components import components, with_more_links
 
 WORDS = 5
@@ -150,6 +150,7 @@ def join_keys(hashes: np.ndarray, band: int, common: np.ndarray) -> np.ndarray:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    give_back(state=True)
     for batch in batches:
         for part in slices(batch, "text"):
             yield part, *shingle_sets(*utf8(part, "text"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geoheat.llm.common import documents, kept
+from geoheat.llm.common import documents, give_back
 
 UNDETERMINED = "und"
 #: A dictionary holds up to SAMPLE_DOCUMENTS excerpts of EXCERPT characters of its language.
@@ -81,10 +81,6 @@ class Classifier:
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
 
 
-def _classifier(dictionaries: tuple[tuple[str, bytes], ...]) -> Classifier:
-    return Classifier(dict(dictionaries))
-
-
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float = MIN_MARGIN) -> DataFrame:
     """Add ``lang_pred, score, accepted`` to ``docs``, replacing columns of these names.
 
@@ -97,7 +93,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], min_margin: float
 
     @F.arrow_udf("struct<lang string, score double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        classifier = kept(_classifier, tuple(dictionaries.items()))
+        give_back(state=True)
+        classifier = Classifier(dictionaries)
         for texts in batches:
             found = [classifier.predict(text.as_py()) for text in texts]
             yield pa.array([{"lang": lang, "score": score} for lang, score in found], made)
