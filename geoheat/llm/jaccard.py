@@ -119,6 +119,22 @@ def bit_sketches(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits((hits & 1).astype(np.uint8).reshape(n, SKETCH_BITS), axis=1).view(np.int64)
 
 
+def wide_sketches(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray | None]:
+    """Parity bits of sets too large for SKETCH_BITS: at least one bit for each shingle, a power of two in all.
+
+    The halves of such a sketch, XORed, are the sketch of half the width.
+    """
+    out = []
+    for start, end in zip(offsets, offsets[1:]):
+        if end - start <= SKETCH_BITS:
+            out.append(None)
+            continue
+        bits = 1 << int(end - start - 1).bit_length()
+        hits = np.bincount((hashes[start:end] & _U(bits - 1)).astype(np.int64), minlength=bits)
+        out.append(np.packbits((hits & 1).astype(np.uint8)).view(np.int64))
+    return out
+
+
 def _bands(size: int) -> list[int]:
     """Upper ends of the size bands (powers of four) in which a set can meet a partner at least as large."""
     own = 4
@@ -157,18 +173,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, n
 
 
 def set_table(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, sketch`` for each document."""
+    """``doc_id, n_shingles, set_id, sketch, wide`` for each document; ``wide`` is null for small sets."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, hashes, offsets in _sets(batches):
             words = pa.array(bit_sketches(hashes, offsets).ravel())
             places = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * (SKETCH_BITS // 64))
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_ids(hashes, offsets)), pa.ListArray.from_arrays(places, words)],
-                ["doc_id", "n_shingles", "set_id", "sketch"])
+                [part.column("doc_id"), pa.array(np.diff(offsets)), pa.array(set_ids(hashes, offsets)), pa.ListArray.from_arrays(places, words),
+                 pa.array(wide_sketches(hashes, offsets), pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_id", "sketch", "wide"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, sketch array<long>")
+        rows, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_id long, sketch array<long>, wide array<long>")
 
 
 def common_shingles(docs: DataFrame, n_docs: int) -> np.ndarray:
@@ -253,6 +270,26 @@ def _near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").where(_near("a", "b")).select("a", "b", "n_a", "n_b")
 
 
+def _near_when_wide(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of the pairs ``a, b, n_a, n_b``, those whose wide sketches leave room for a link too.
+
+    Most sketches of SKETCH_BITS are alike for large sets. Pairs with a small set pass.
+    """
+    large = F.least("n_a", "n_b") > SKETCH_BITS
+    pairs = near.where(large)
+    for end in ("a", "b"):
+        pairs = pairs.join(sets.where("wide is not null").select(F.col("set_id").alias(end), F.col("wide").alias(f"wide_{end}")), end)
+    width = F.least(F.size("wide_a"), F.size("wide_b"))
+    xor = lambda x, y: x.bitwiseXOR(y)
+    # Sizes that can link differ by a third at most, so one sketch is at most twice as wide.
+    folded = [F.when(F.size(wide) > width, F.zip_with(F.slice(wide, 1, width), F.slice(wide, width + 1, width), xor)).otherwise(F.col(wide))
+              for wide in ("wide_a", "wide_b")]
+    differing = F.aggregate(F.zip_with(*folded, xor), F.lit(0), lambda total, word: total + F.bit_count(word))
+    pairs = pairs.where(differing * (100 + PERCENT) <= (F.col("n_a") + F.col("n_b")) * (100 - PERCENT))
+    columns = ["a", "b", "n_a", "n_b"]
+    return near.where(~large).select(columns).unionByName(pairs.select(columns))
+
+
 def _links(pairs: pa.Table, shingles: pa.Table) -> pa.Table:
     """Of the pairs of one block, those that link; ``shingles`` holds each of their sets once."""
     hashes = {k: np.frombuffer(row.as_buffer(), _U) for k, row in zip(shingles["set_id"].to_pylist(), shingles["hashes"])}
@@ -285,6 +322,7 @@ def _in_blocks(near: DataFrame) -> DataFrame:
 
 def _verified(near: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Of stored pairs ``a, b, n_a, n_b`` of set ids and sizes, those that link."""
+    near = stored(_near_when_wide(near, sets), "likely-pairs")
 
     def own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, hashes, offsets in _sets(batches):
@@ -339,7 +377,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     table = stored(set_table(docs), "sets")
     n_docs = table.count()
     sets = table.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide"))
     sets = stored(sets, "distinct-sets")
     volume = table.agg(F.sum("n_shingles")).first()[0] or 0
     parts = max(8, volume // 2_000_000)

@@ -73,6 +73,26 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     assert found == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_large_sets_keep_their_links_and_lose_other_pairs(spark):
+    rng = random.Random(4)
+    words = [[f"{k}w{n}" for n in range(2_300)] for k in range(3)]
+    # Around 2,048 shingles, partners have sketches of different widths.
+    texts = [w[:size] for w in words for size in (2_300, 2_060, 2_050, 1_740, 1_500)]
+    texts.append([w if rng.random() > 0.2 else "other" for w in words[0]])
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a + 1, len(sets))]
+    linked = {(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    table = jaccard.set_table(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    size, set_of = {}, {}
+    for row in table.collect():
+        set_of[row["set_id"]], size[row["doc_id"]] = row["doc_id"], (row["set_id"], row["n_shingles"])
+    close = [(a, b) for a, b in pairs if min(size[a][1], size[b][1]) * 100 >= max(size[a][1], size[b][1]) * 75]
+    near = spark.createDataFrame([(size[a][0], size[b][0], size[a][1], size[b][1]) for a, b in close], "a long, b long, n_a long, n_b long")
+    kept = {(set_of[r["a"]], set_of[r["b"]]) for r in jaccard._near_when_wide(near, table).collect()}
+    assert linked <= kept
+    assert all(a // 5 == b // 5 for a, b in kept)  # texts without a common word are told apart
+
+
 @pytest.mark.parametrize("most", [suffixes.MEMBERS, 3])
 def test_repeated_passages_equal_brute_force(docs, rows, most):
     raw = [(text or "").encode() for _, text, *_ in rows]
