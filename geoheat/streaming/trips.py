@@ -80,7 +80,15 @@ def _start(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint:
         .foreachBatch(handler)
     )
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    # A stream takes its shuffle partitions from the session when it first starts, and keeps them.
+    # Every batch opens each of them, however little has arrived, and totals are small and bounded.
+    conf, cores = df.sparkSession.conf, df.sparkSession.sparkContext.defaultParallelism
+    before = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", min(int(before), cores))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", before)
 
 
 def _write_batch(df: DataFrame, table: str, key: str, value: object) -> None:

@@ -123,3 +123,23 @@ def test_replayed_batch_is_not_written_twice(spark, sf0001, scratch_dir):
     assert streams.appended(spark, out["pickups"]).count() == before
     expected = decode.extract_pickups(tables.trip_lines(spark, sf0001)).count()
     assert before == expected
+
+
+def _landed_trip(spark, landing):
+    """One trip line, made up for the test, in a landing folder."""
+    row = {"pickup_time": "2015-01-05 10:00:00", "pickup_point": "(-73.98,40.75)", "file_month": "2015-01"}
+    schema = spark.createDataFrame([], tables.TRIP_SCHEMA).schema
+    spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).write.parquet(os.path.join(landing, "delivery-0000"))
+    return streams.trip_line_stream(spark, landing)
+
+
+def _assert_one_state_partition_a_core(spark, checkpoint):
+    """Every batch opens all partitions of the state, so there are no more than cores."""
+    partitions = [p for p in os.listdir(os.path.join(checkpoint, "state", "0")) if p.isdigit()]
+    assert len(partitions) == spark.sparkContext.defaultParallelism < int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_cell_counts_keep_few_state_partitions(spark, scratch_dir):
+    source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
+    streams.run(streams.stream_cell_counts(source, os.path.join(scratch_dir, "cube"), checkpoint))
+    _assert_one_state_partition_a_core(spark, checkpoint)
