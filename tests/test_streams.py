@@ -143,3 +143,9 @@ def test_cell_counts_keep_few_state_partitions(spark, scratch_dir):
     source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
     streams.run(streams.stream_cell_counts(source, os.path.join(scratch_dir, "cube"), checkpoint))
     _assert_one_state_partition_a_core(spark, checkpoint)
+
+
+def test_monthly_hot_cells_keep_few_state_partitions(spark, scratch_dir):
+    source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
+    streams.run(streams.stream_monthly_hot_cells(source, os.path.join(scratch_dir, "monthly"), checkpoint))
+    _assert_one_state_partition_a_core(spark, checkpoint)
