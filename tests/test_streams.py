@@ -149,3 +149,9 @@ def test_monthly_hot_cells_keep_few_state_partitions(spark, scratch_dir):
     source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
     streams.run(streams.stream_monthly_hot_cells(source, os.path.join(scratch_dir, "monthly"), checkpoint))
     _assert_one_state_partition_a_core(spark, checkpoint)
+
+
+def test_hot_cells_keep_few_state_partitions(spark, scratch_dir):
+    source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
+    streams.run(streams.stream_hot_cells(source, os.path.join(scratch_dir, "top"), checkpoint))
+    _assert_one_state_partition_a_core(spark, checkpoint)
