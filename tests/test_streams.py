@@ -155,3 +155,10 @@ def test_hot_cells_keep_few_state_partitions(spark, scratch_dir):
     source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
     streams.run(streams.stream_hot_cells(source, os.path.join(scratch_dir, "top"), checkpoint))
     _assert_one_state_partition_a_core(spark, checkpoint)
+
+
+def test_zone_counts_keep_few_state_partitions(spark, scratch_dir):
+    source, checkpoint = _landed_trip(spark, os.path.join(scratch_dir, "landing")), os.path.join(scratch_dir, "ck")
+    rects = spark.createDataFrame([("-74,40,-73,41",)], "rectangle string")
+    streams.run(streams.stream_zone_counts(source, rects, os.path.join(scratch_dir, "zones"), checkpoint))
+    _assert_one_state_partition_a_core(spark, checkpoint)
