@@ -12,12 +12,15 @@ Catalyst inlines them into native expressions; no Python runs per row):
   point on a grid of side t.
 * ``st_rect_tiles(rectangle_text, t)``: every tile a rectangle covers.
 * ``st_near_tiles(point_text, d, t)``: every tile within distance d of a point.
+* ``st_lon_lat(point_text)`` and ``st_bounds(rectangle_text)``: the numbers of a
+  text, to be read once a row where a join compares the row with many others.
 
 A join on ``st_contains`` or ``st_within`` alone has no equality key, so
 Spark can only run it as a nested loop. Adding the tile helpers as an
 equality (one side exploded) turns it into a hash or sort-merge join; the
-st_* predicate stays the exact test. ``TILED_CONTAINS_JOIN_SQL`` and
-``TILED_WITHIN_JOIN_SQL`` show the pattern.
+st_* predicate stays the exact test. It reads both texts again for each pair, so
+conditions on their numbers come first and leave it only the pairs that fit.
+``TILED_CONTAINS_JOIN_SQL`` and ``TILED_WITHIN_JOIN_SQL`` show the pattern.
 """
 
 from __future__ import annotations
@@ -61,16 +64,24 @@ _QLON, _QLAT = _point("q")
 _X1, _Y1, _X2, _Y2 = _rect("r")
 _PAD = "(d * (1 + 1e-9) + 1e-12)"
 
+
+def _read_once(condition: str, **numbers: str) -> str:
+    """A condition on ``v.name`` for each of ``numbers``, which are read from their texts once."""
+    fields = ", ".join(f"'{name}', {value}" for name, value in numbers.items())
+    return f"transform(array(named_struct({fields})), v -> {condition})[0]"
+
+
 # Each body refers only to its own parameters, so inlining stays small.
 _DEFINITIONS = [
     f"""CREATE OR REPLACE TEMPORARY FUNCTION st_contains(r STRING, p STRING) RETURNS BOOLEAN RETURN
-        CASE WHEN {_finite(_X1, _Y1, _X2, _Y2, _PLON, _PLAT)}
-             THEN {_PLON} BETWEEN least({_X1}, {_X2}) AND greatest({_X1}, {_X2})
-              AND {_PLAT} BETWEEN least({_Y1}, {_Y2}) AND greatest({_Y1}, {_Y2}) END""",
+        {_read_once(f"""CASE WHEN {_finite('v.x1', 'v.y1', 'v.x2', 'v.y2', 'v.lon', 'v.lat')}
+             THEN v.lon BETWEEN least(v.x1, v.x2) AND greatest(v.x1, v.x2)
+              AND v.lat BETWEEN least(v.y1, v.y2) AND greatest(v.y1, v.y2) END""",
+             x1=_X1, y1=_Y1, x2=_X2, y2=_Y2, lon=_PLON, lat=_PLAT)}""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION st_within(p STRING, q STRING, d DOUBLE) RETURNS BOOLEAN RETURN
-        CASE WHEN {_finite(_PLON, _PLAT, _QLON, _QLAT, 'd')}
-             THEN sqrt(({_PLON} - {_QLON}) * ({_PLON} - {_QLON})
-                     + ({_PLAT} - {_QLAT}) * ({_PLAT} - {_QLAT})) <= d END""",
+        {_read_once(f"""CASE WHEN {_finite('v.x1', 'v.y1', 'v.x2', 'v.y2', 'd')}
+             THEN sqrt((v.x1 - v.x2) * (v.x1 - v.x2) + (v.y1 - v.y2) * (v.y1 - v.y2)) <= d END""",
+             x1=_PLON, y1=_PLAT, x2=_QLON, y2=_QLAT)}""",
     f"""CREATE OR REPLACE TEMPORARY FUNCTION st_point_tile(p STRING, t DOUBLE)
         RETURNS STRUCT<tx: BIGINT, ty: BIGINT> RETURN
         CASE WHEN {_finite(_PLON, _PLAT)}
@@ -87,6 +98,13 @@ _DEFINITIONS = [
           sequence(floor(({_PLON} - {_PAD}) / t), floor(({_PLON} + {_PAD}) / t)),
           gx -> transform(sequence(floor(({_PLAT} - {_PAD}) / t), floor(({_PLAT} + {_PAD}) / t)),
                           gy -> named_struct('tx', gx, 'ty', gy)))) END""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION st_lon_lat(p STRING) RETURNS STRUCT<lon: DOUBLE, lat: DOUBLE> RETURN
+        CASE WHEN {_finite(_PLON, _PLAT)} THEN named_struct('lon', {_PLON}, 'lat', {_PLAT}) END""",
+    f"""CREATE OR REPLACE TEMPORARY FUNCTION st_bounds(r STRING)
+        RETURNS STRUCT<xmin: DOUBLE, ymin: DOUBLE, xmax: DOUBLE, ymax: DOUBLE> RETURN
+        CASE WHEN {_finite(_X1, _Y1, _X2, _Y2)}
+             THEN named_struct('xmin', least({_X1}, {_X2}), 'ymin', least({_Y1}, {_Y2}),
+                               'xmax', greatest({_X1}, {_X2}), 'ymax', greatest({_Y1}, {_Y2})) END""",
 ]
 
 
@@ -96,23 +114,32 @@ def register_sql(spark: SparkSession) -> None:
         spark.sql(statement)
 
 
-# A range join in SQL: rectangles exploded to their tiles, points on one tile.
+# A range join in SQL: rectangles exploded to tiles of about their own size (2**exponent at level 0,
+# twice as large at each next one), points on one tile of every level in use.
 # (A SQL function cannot feed explode directly, so the tiles are listed first.)
 TILED_CONTAINS_JOIN_SQL = """
+WITH bounds AS (SELECT area_id, rectangle, st_bounds(rectangle) AS b FROM {rectangles}),
+levelled AS (SELECT *, greatest(0, CAST(ceil(least(log2(greatest(b.xmax - b.xmin, b.ymax - b.ymin)), 1024)) AS INT)
+                                   - ({exponent})) AS level FROM bounds WHERE b IS NOT NULL),
+areas AS (SELECT area_id, rectangle, b, level, explode(tiles) AS tile
+          FROM (SELECT *, st_rect_tiles(rectangle, pow(2, level + ({exponent}))) AS tiles FROM levelled)),
+places AS (SELECT landmark_id, point, st_lon_lat(point) AS at, explode(array({levels})) AS level FROM {points}),
+landmarks AS (SELECT *, st_point_tile(point, pow(2, level + ({exponent}))) AS tile FROM places)
 SELECT a.area_id, l.landmark_id
-FROM (SELECT area_id, rectangle, explode(tiles) AS tile
-      FROM (SELECT area_id, rectangle, st_rect_tiles(rectangle, {tile}) AS tiles FROM {rectangles})
-      WHERE tiles IS NOT NULL) a
-JOIN (SELECT landmark_id, point, st_point_tile(point, {tile}) AS tile FROM {points}) l
-  ON a.tile = l.tile AND st_contains(a.rectangle, l.point)
+FROM areas a JOIN landmarks l
+  ON a.level = l.level AND a.tile = l.tile
+ AND l.at.lon BETWEEN a.b.xmin AND a.b.xmax AND l.at.lat BETWEEN a.b.ymin AND a.b.ymax
+ AND st_contains(a.rectangle, l.point)
 """
 
 # A distance self-join in SQL: one side on its tile, the other copied to nearby tiles.
 TILED_WITHIN_JOIN_SQL = """
 SELECT a.landmark_id AS left_id, b.landmark_id AS right_id
-FROM (SELECT landmark_id, point, st_point_tile(point, {tile}) AS tile FROM {points}) a
-JOIN (SELECT landmark_id, point, explode(tiles) AS tile
-      FROM (SELECT landmark_id, point, st_near_tiles(point, {d}, {tile}) AS tiles FROM {points})
+FROM (SELECT landmark_id, point, st_lon_lat(point) AS at, st_point_tile(point, {tile}) AS tile FROM {points}) a
+JOIN (SELECT landmark_id, point, at, explode(tiles) AS tile
+      FROM (SELECT landmark_id, point, st_lon_lat(point) AS at, st_near_tiles(point, {d}, {tile}) AS tiles FROM {points})
       WHERE tiles IS NOT NULL) b
-  ON a.tile = b.tile AND st_within(a.point, b.point, {d})
+  ON a.tile = b.tile
+ AND sqrt((a.at.lon - b.at.lon) * (a.at.lon - b.at.lon) + (a.at.lat - b.at.lat) * (a.at.lat - b.at.lat)) <= {d}
+ AND st_within(a.point, b.point, {d})
 """

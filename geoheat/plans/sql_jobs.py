@@ -19,11 +19,9 @@ def sql_contains_join(spark: SparkSession, tables_dir: str, tile: float | None =
     """``area_id, landmark_id`` of census areas joined to landmarks on st_contains, in SQL."""
     register_sql(spark)
     areas = tables.census_areas(spark, tables_dir).select("area_id", "rectangle")
-    if tile is None:
-        # Most rectangles then cover at most 2 x 2 tiles.
-        tile = spatial.choose_tile(decode.decode_rectangles(areas, valid_col=None), quantile=0.9)
-    query = TILED_CONTAINS_JOIN_SQL.format(tile=repr(float(tile)), rectangles="{rectangles}",
-                                           points="{points}")
+    plan = spatial.plan_levels(decode.decode_rectangles(areas, valid_col=None).where("xmin IS NOT NULL"), tile)
+    query = TILED_CONTAINS_JOIN_SQL.format(exponent=plan.exponent, levels=", ".join(map(str, plan.levels)),
+                                           rectangles="{rectangles}", points="{points}")
     return spark.sql(query, rectangles=areas,
                      points=tables.landmarks(spark, tables_dir).select("landmark_id", "point"))
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from geoheat.functions.sql import register_sql
+from geoheat.plans import sql_jobs
 
 
 @pytest.fixture()
@@ -38,3 +41,14 @@ def test_tiles_cover_rectangle(sql):
     tiles = sql("st_rect_tiles('0.1,0.1,1.9,0.9', 1.0)")
     assert sorted((t["tx"], t["ty"]) for t in tiles) == [(0, 0), (1, 0)]
     assert sql("st_rect_tiles('bad', 1.0)") is None
+
+
+def test_contains_join_with_rectangles_of_all_sizes(spark, scratch_dir):
+    """One rectangle as large as a country among tiny ones doesn't fill millions of tiles."""
+    tiny = [(k, f"{k}.5,1.5,{k}.500001,1.500001") for k in range(20)]
+    areas = spark.createDataFrame([*tiny, (99, "-100,-80,100,80")], "area_id long, rectangle string")
+    points = spark.createDataFrame([(k, f"({k}.5,1.5)") for k in range(20)] + [(50, "bad")], "landmark_id long, point string")
+    areas.write.parquet(os.path.join(scratch_dir, "census_areas.parquet"))
+    points.write.parquet(os.path.join(scratch_dir, "landmarks.parquet"))
+    found = {tuple(r) for r in sql_jobs.sql_contains_join(spark, scratch_dir).collect()}
+    assert found == {(k, k) for k in range(20)} | {(99, k) for k in range(20)}
