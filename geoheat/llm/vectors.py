@@ -26,8 +26,10 @@ from geoheat.sources.tables import read_table
 THRESHOLD = 0.9
 #: Bytes of vectors that a shard holds at most on average, and the least number of shards.
 SHARD_BYTES, LEAST_SHARDS = 100 << 20, 6
-#: Vectors that query at once, and blocks of them for which a task gets a shard's graph once.
+#: Vectors that query at once, and the least blocks of them for which a task gets a shard's graph once.
 QUERY_BLOCK, LOT_BLOCKS = 256, 32
+#: Candidates that beams hold at once; the wider they are, the fewer queries go on together.
+BEAM_CELLS = 1 << 19
 NEIGHBORS = 16
 BEAM = 48
 #: Queries audited in each block of each shard, and the share of their links to be found.
@@ -158,12 +160,14 @@ class SmallWorld:
             entry = self._beam(queries, entry, k, 8)[0][:, :4]
         left, out = np.arange(len(queries)), []
         while len(left):
-            width = min(width, len(self.vectors))
-            ids, near = self._beam(queries[left], entry[left], 0, width)
-            full = (near[:, -1] >= threshold) & (width < len(self.vectors))
-            query, place = np.nonzero((near >= threshold) & ~full[:, None])
-            out.append((left[query], self.order[ids[query, place]]))
-            left, width = left[full], width * 4
+            width, wider = min(width, len(self.vectors)), []
+            for part in np.split(left, range(step := max(1, BEAM_CELLS // width), len(left), step)):
+                ids, near = self._beam(queries[part], entry[part], 0, width)
+                full = (near[:, -1] >= threshold) & (width < len(self.vectors))
+                query, place = np.nonzero((near >= threshold) & ~full[:, None])
+                out.append((part[query], self.order[ids[query, place]]))
+                wider.append(part[full])
+            left, width = np.concatenate(wider), width * 4
         return tuple(map(np.concatenate, zip(*out)))
 
 
@@ -174,8 +178,7 @@ def _unit(rows: pd.Series) -> np.ndarray:
 
 
 def _built(shard: pd.DataFrame) -> pd.DataFrame:
-    vectors = _unit(shard["embedding"])
-    graph = pickle.dumps((shard["id"].to_numpy(), vectors, SmallWorld(vectors)), 5)
+    graph = pickle.dumps((shard["id"].to_numpy(), SmallWorld(_unit(shard["embedding"]))), 5)
     return pd.DataFrame({"shard": shard["shard"].iloc[:1], "graph": [graph]})
 
 
@@ -184,14 +187,15 @@ def _queried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for graph, ids, rows in zip(frame["graph"], frame["ids"], frame["rows"]):
             if graph is not None:
-                (own, vectors, world), width = pickle.loads(graph), BEAM
+                own = world = None  # let go of the graph before, so that a task holds one at a time
+                (own, world), width = pickle.loads(graph), BEAM
                 continue
             # One hard block doesn't slow down all that follow.
             queries, width = _unit(pd.Series(list(rows))), max(BEAM, width // 2)
-            truth = queries[:AUDITED] @ vectors.T >= THRESHOLD
+            truth = queries[:AUDITED] @ world.vectors.T >= THRESHOLD
             while True:
                 query, found = world.within(queries, THRESHOLD, width)
-                if (query < AUDITED).sum() >= RECALL * truth.sum() or width >= len(vectors):
+                if (query < AUDITED).sum() >= RECALL * truth.sum() or width >= len(own):
                     break
                 width *= 2
             a, b = np.asarray(ids)[query], own[found]
@@ -202,7 +206,9 @@ def _shard_links(nodes: DataFrame) -> DataFrame:
     """Links ``a, b`` that the graphs of all shards give for all stored ``nodes``."""
     n, size = nodes.agg(F.count(F.lit(1)), F.sum(F.size("embedding") * F.lit(8).cast("long"))).first()
     shards, blocks = max(LEAST_SHARDS, -(-(size or 0) // SHARD_BYTES)), max(1, -(-n // QUERY_BLOCK))
-    lots = -(-blocks // LOT_BLOCKS)
+    # Each lot costs a copy of every graph, so there are only as many as keep all cores busy.
+    cores = nodes.sparkSession.sparkContext.defaultParallelism
+    lots = min(-(-blocks // LOT_BLOCKS), max(1, -(-4 * cores // shards)))
     numbers = lambda k: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(k - 1).cast("long")))
     graphs = stored(nodes.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))).select("shard", "id", "embedding")
                     .groupBy("shard").applyInPandas(_built, "shard long, graph binary"), "graphs")

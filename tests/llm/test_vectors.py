@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from geoheat.llm import vectors
 
@@ -31,3 +32,21 @@ def test_every_node_of_a_graph_is_in_reach():
         new = sorted({int(k) for k in world.layers[0][new].ravel() if k >= 0} - reached)
         reached.update(new)
     assert len(reached) == len(rows)
+
+
+def test_a_graph_holds_its_vectors_once():
+    rows = np.random.default_rng(3).normal(size=(600, 64))
+    shard = pd.DataFrame({"shard": 0, "id": np.arange(600), "embedding": list(rows)})
+    assert len(vectors._built(shard)["graph"][0]) < 1.5 * rows.nbytes
+
+
+def test_wide_beams_find_the_same_links_for_few_queries_at_once(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Groups larger than a beam, so that it has to widen.
+    rows = np.repeat(rng.normal(size=(4, 16)), 100, axis=0) + 1e-2 * rng.normal(size=(400, 16))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    world = vectors.SmallWorld(rows)
+    links = lambda: sorted(zip(*map(np.ndarray.tolist, world.within(rows, 0.9, 48))))
+    at_once = links()
+    monkeypatch.setattr(vectors, "BEAM_CELLS", 1000)
+    assert links() == at_once and len(at_once) == 4 * 100 * 100
