@@ -1,7 +1,7 @@
 """Nearest points without a search limit.
 
 Both point sets are laid into a pyramid of tiles: leaves of ``LEAF`` degrees,
-then tiles of 8 x 8 smaller ones, up to a few that hold everything. The search
+then tiles of 4 x 4 smaller ones, up to a few that hold everything. The search
 walks down both pyramids at once. For a tile of one set it keeps those tiles of
 the other that can still hold the nearest point of any of its points: a tile
 further away than the farthest corner of another one is out. Far from all
@@ -20,8 +20,9 @@ from geoheat.sources.storage import stored
 
 #: Side of the smallest tiles, in degrees: some hundred places at six decimals.
 LEAF = 2.0**-15
-#: Each tile has 2**SHIFT by 2**SHIFT smaller ones.
-SHIFT = 3
+#: Each tile has 2**SHIFT by 2**SHIFT smaller ones. A pair of tiles makes 16**SHIFT pairs of
+#: these to choose from, so flat pyramids move far more rows than steep ones.
+SHIFT = 2
 #: Tile bounds are compared with this slack, so that rounding never loses the nearest point.
 _SLACK = 1 + 1e-9
 
