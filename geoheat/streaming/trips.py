@@ -1,8 +1,8 @@
 """Structured Streaming jobs over trip-line files as they land.
 
 Trip lines arrive as Parquet files in a landing folder (one or more per
-delivery, in arrival order); ``trip_line_stream`` reads them as a stream, a
-few files per micro-batch. Every job keeps its progress (source offsets and,
+delivery, in arrival order); ``trip_line_stream`` reads them as a stream, in
+micro-batches of bounded size however small the files are. Every job keeps its progress (source offsets and,
 where it aggregates, its state) in a checkpoint folder, so a stopped job
 restarts where it left off, and every write is keyed by the micro-batch id
 and overwrites that key, so a batch replayed after a failure rewrites the
@@ -38,18 +38,29 @@ from geoheat.sources.tables import TRIP_COLUMNS, TRIP_SCHEMA
 PICKUP_COLUMNS = ("pickup_ts", "lon", "lat", "x", "y", "z", "file_month", "received_at")
 QUARANTINE_COLUMNS = ("pickup_time", "pickup_point", "file_month", "received_at", "reason")
 
+#: Bytes of new files that a micro-batch takes up at most, though at least one file.
+#: Each batch republishes its result, so their number must not grow with that of small files.
+BATCH_BYTES = 512 << 20
 
-def trip_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Trip-line Parquet files in ``landing_dir`` as a stream, oldest files first."""
+
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BATCH_BYTES}
+
+
+def trip_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Trip-line Parquet files in ``landing_dir`` as a stream, oldest files first.
+
+    A micro-batch takes ``files_per_batch`` files or, if not given, up to ``BATCH_BYTES``.
+    """
     return (
         spark.readStream.schema(TRIP_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
 
-def trip_text_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def trip_text_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Headerless ';'-separated trip text files in ``landing_dir`` as a stream.
 
     Fields are read as strings by position, as ``sources.text.read_trips``
@@ -63,7 +74,7 @@ def trip_text_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
         .option("mode", "PERMISSIVE")
         .option("quote", "\u0000")
         .option("nullValue", "")
-        .option("maxFilesPerTrigger", files_per_batch)
+        .options(**_batch_limit(files_per_batch))
         .option("recursiveFileLookup", "true")
         .csv(landing_dir)
     )

@@ -162,3 +162,15 @@ def test_zone_counts_keep_few_state_partitions(spark, scratch_dir):
     rects = spark.createDataFrame([("-74,40,-73,41",)], "rectangle string")
     streams.run(streams.stream_zone_counts(source, rects, os.path.join(scratch_dir, "zones"), checkpoint))
     _assert_one_state_partition_a_core(spark, checkpoint)
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    source = _landed_trip(spark, landing)
+    for n in range(1, 5):
+        spark.read.parquet(os.path.join(landing, "delivery-0000")).write.parquet(os.path.join(landing, f"delivery-{n:04d}"))
+    rects = spark.createDataFrame([("-74,40,-73,41",)], "rectangle string")
+    result = os.path.join(scratch_dir, "zones")
+    streams.run(streams.stream_zone_counts(source, rects, result, os.path.join(scratch_dir, "ck")))
+    assert [p for p in os.listdir(result) if p.startswith("batch=")] == ["batch=0"]
+    assert _bag(streams.latest_snapshot(spark, result)) == [("-74,40,-73,41", 5)]
