@@ -180,8 +180,13 @@ def stream_hot_cells(trips: DataFrame, result_table: str, checkpoint: str, k: in
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ranked = g.top_cells(g.gi_star(batch, grid), k).select("rank", "x", "y", "z", "gi")
-        _write_batch(ranked, result_table, "batch", batch_id)
+        # Scoring reads the cube more than once; each reading of a batch would update the state again.
+        cube = batch.persist()
+        try:
+            ranked = g.top_cells(g.gi_star(cube, grid), k).select("rank", "x", "y", "z", "gi")
+            _write_batch(ranked, result_table, "batch", batch_id)
+        finally:
+            cube.unpersist()
 
     return _start(totals, handle, checkpoint, output_mode="complete", trigger=trigger)
 

@@ -174,3 +174,17 @@ def test_small_files_share_a_batch(spark, scratch_dir):
     streams.run(streams.stream_zone_counts(source, rects, result, os.path.join(scratch_dir, "ck")))
     assert [p for p in os.listdir(result) if p.startswith("batch=")] == ["batch=0"]
     assert _bag(streams.latest_snapshot(spark, result)) == [("-74,40,-73,41", 5)]
+
+
+def _assert_scored_from_memory(monkeypatch, run):
+    """Each reading of a batch updates the stream's state again, so scoring gets a kept copy."""
+    kept, score = [], g.gi_star
+    monkeypatch.setattr(g, "gi_star", lambda cells, *args: kept.append(cells.storageLevel.useMemory) or score(cells, *args))
+    run()
+    assert kept and all(kept)
+
+
+def test_hot_cells_read_each_batch_once(spark, scratch_dir, monkeypatch):
+    source = _landed_trip(spark, os.path.join(scratch_dir, "landing"))
+    _assert_scored_from_memory(monkeypatch, lambda: streams.run(streams.stream_hot_cells(
+        source, os.path.join(scratch_dir, "top"), os.path.join(scratch_dir, "ck"))))
