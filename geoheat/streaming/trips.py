@@ -215,10 +215,14 @@ def stream_monthly_hot_cells(trips: DataFrame, result_table: str, checkpoint: st
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        closed = batch.withColumn("month", F.date_format("month_start", "yyyy-MM")).drop("month_start")
-        ranked = g.top_cells(g.gi_star(closed, grid, ("month",)), k, ("month",))
-        ranked.select("month", "rank", "x", "y", "z", "gi").write.mode("overwrite") \
-            .partitionBy("month").option("partitionOverwriteMode", "dynamic").parquet(result_table)
+        # Scoring reads the cube more than once; each reading of a batch would update the state again.
+        closed = batch.withColumn("month", F.date_format("month_start", "yyyy-MM")).drop("month_start").persist()
+        try:
+            ranked = g.top_cells(g.gi_star(closed, grid, ("month",)), k, ("month",))
+            ranked.select("month", "rank", "x", "y", "z", "gi").write.mode("overwrite") \
+                .partitionBy("month").option("partitionOverwriteMode", "dynamic").parquet(result_table)
+        finally:
+            closed.unpersist()
 
     return _start(cube, handle, checkpoint, output_mode="append", trigger=trigger)
 

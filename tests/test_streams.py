@@ -188,3 +188,9 @@ def test_hot_cells_read_each_batch_once(spark, scratch_dir, monkeypatch):
     source = _landed_trip(spark, os.path.join(scratch_dir, "landing"))
     _assert_scored_from_memory(monkeypatch, lambda: streams.run(streams.stream_hot_cells(
         source, os.path.join(scratch_dir, "top"), os.path.join(scratch_dir, "ck"))))
+
+
+def test_monthly_hot_cells_read_each_batch_once(spark, scratch_dir, monkeypatch):
+    source = _landed_trip(spark, os.path.join(scratch_dir, "landing"))
+    _assert_scored_from_memory(monkeypatch, lambda: streams.run(streams.stream_monthly_hot_cells(
+        source, os.path.join(scratch_dir, "monthly"), os.path.join(scratch_dir, "ck"))))
