@@ -5,7 +5,9 @@ navigable small-world graph. Every vector then queries every shard. A beam
 search walks the graph for a block of queries at once. A sample of queries is
 checked against all vectors of the shard; while it misses links, the beam is
 doubled. A query whose whole beam lies within the threshold goes on with a
-wider one, so large groups are found whole. Cosines are verified in double
+wider one, so large groups are found whole. Where the beam would take longer
+than comparing the query with every vector of the shard, that is done instead,
+which misses nothing. Cosines are verified in double
 precision, and the links' components are the duplicate groups.
 """
 
@@ -32,6 +34,8 @@ QUERY_BLOCK, LOT_BLOCKS = 256, 32
 BEAM_CELLS = 1 << 19
 NEIGHBORS = 16
 BEAM = 48
+#: A widened beam of more than one in this many vectors of a shard takes longer than a product with all of them.
+WIDE_BEAM = 64
 #: Queries audited in each block of each shard, and the share of their links to be found.
 AUDITED, RECALL = 8, 0.98
 
@@ -153,6 +157,10 @@ class SmallWorld:
         order = np.argsort(-near, axis=1)
         return np.take_along_axis(ids, order, 1), np.take_along_axis(near, order, 1)
 
+    def too_wide(self, width: int) -> bool:
+        """Whether queries are compared with all vectors rather than by a beam of this width."""
+        return width > BEAM and width * WIDE_BEAM > len(self.vectors)
+
     def within(self, queries: np.ndarray, threshold: float, width: int) -> tuple[np.ndarray, np.ndarray]:
         """(query, vector) pairs found at ``threshold`` or nearer."""
         entry = np.zeros((len(queries), 1), np.int64)
@@ -160,6 +168,11 @@ class SmallWorld:
             entry = self._beam(queries, entry, k, 8)[0][:, :4]
         left, out = np.arange(len(queries)), []
         while len(left):
+            if self.too_wide(width):
+                for part in np.split(left, range(step := max(1, BEAM_CELLS // len(self.vectors)), len(left), step)):
+                    query, place = np.nonzero(queries[part] @ self.vectors.T >= threshold)
+                    out.append((part[query], self.order[place]))
+                break
             width, wider = min(width, len(self.vectors)), []
             for part in np.split(left, range(step := max(1, BEAM_CELLS // width), len(left), step)):
                 ids, near = self._beam(queries[part], entry[part], 0, width)
@@ -195,7 +208,7 @@ def _queried(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             truth = queries[:AUDITED] @ world.vectors.T >= THRESHOLD
             while True:
                 query, found = world.within(queries, THRESHOLD, width)
-                if (query < AUDITED).sum() >= RECALL * truth.sum() or width >= len(own):
+                if (query < AUDITED).sum() >= RECALL * truth.sum() or world.too_wide(width) or width >= len(own):
                     break
                 width *= 2
             a, b = np.asarray(ids)[query], own[found]

@@ -50,3 +50,14 @@ def test_wide_beams_find_the_same_links_for_few_queries_at_once(monkeypatch):
     at_once = links()
     monkeypatch.setattr(vectors, "BEAM_CELLS", 1000)
     assert links() == at_once and len(at_once) == 4 * 100 * 100
+
+
+def test_large_groups_need_no_wide_beams(monkeypatch):
+    rng = np.random.default_rng(4)
+    group = rng.normal(size=32) + rng.normal(scale=0.05, size=(3000, 32))  # made up: all near each other
+    world = vectors.SmallWorld(group / np.linalg.norm(group, axis=1, keepdims=True))
+    widths, beam = [], vectors.SmallWorld._beam
+    monkeypatch.setattr(vectors.SmallWorld, "_beam", lambda self, q, e, k, width: widths.append(width) or beam(self, q, e, k, width))
+    query, found = world.within(world.vectors[:20], 0.9, vectors.BEAM)
+    assert len(set(zip(query, found))) == len(query) == (world.vectors[:20] @ world.vectors.T >= 0.9).sum() > 50_000
+    assert max(widths) == vectors.BEAM
