@@ -1,4 +1,4 @@
-"""Physical plans: joins are equi-joins on tiles, and nothing runs in Python."""
+"""Physical plans: joins are equi-joins on tiles, and no Python runs row by row."""
 
 from __future__ import annotations
 
