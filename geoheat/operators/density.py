@@ -29,18 +29,49 @@ def _place(value: Column, side: float) -> Column:
     return F.when(F.abs(steps) < 2.0**52, F.floor(steps)).otherwise(F.xxhash64(value))
 
 
+def _side(d: float) -> float:
+    """Side of a tile in which all places are within ``d`` of each other."""
+    return d / math.sqrt(2) * (1 - 1e-9)
+
+
+def _added(index: Column, n: Column) -> Column:
+    """Added without overflow checks: far-off places have hashes for tiles."""
+    return F.coalesce(F.try_add(index, n), index)
+
+
 def _shifted(tile: str, offsets: list[tuple[int, int]]) -> Column:
     x, y = F.col(f"{tile}.x"), F.col(f"{tile}.y")
-    # Added without overflow checks: far-off places have hashes for tiles.
-    add = lambda c, n: F.coalesce(F.try_add(c, F.lit(n)), c)
-    return F.explode(F.array(*[F.struct(add(x, i).alias("x"), add(y, j).alias("y")) for i, j in offsets]))
+    return F.explode(F.array(*[F.struct(_added(x, F.lit(i)).alias("x"), _added(y, F.lit(j)).alias("y")) for i, j in offsets]))
+
+
+def _with_near_tiles(places: DataFrame, d: float) -> DataFrame:
+    """Each place once for every tile that comes within ``d`` of it, as ``near_tile``.
+
+    These are about half of the tiles around. Far off, where rounding could
+    matter, all tiles around are kept.
+    """
+    side = _side(d)
+    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in _AROUND])
+    steps = {"x": F.col("lon") / side, "y": F.col("lat") / side}
+    # Where a place lies in its tile is worked out once, before it is spread.
+    within = {f"__{axis}": n - F.floor(n) for axis, n in steps.items()}
+    far_off = F.abs(steps["x"]) + F.abs(steps["y"]) > 2.0**32
+    spread = places.withColumns(within | {"__far": far_off}).select("*", F.inline(offsets))
+
+    def gap(axis: str, offset: str) -> Column:
+        return F.greatest(F.col(offset) - F.col(axis), F.col(axis) - F.col(offset) - 1, F.lit(0.0))
+
+    gap_x, gap_y = gap("__x", "i"), gap("__y", "j")
+    reached = gap_x * gap_x + gap_y * gap_y <= (d / side + 1e-5) ** 2
+    near_tile = F.struct(_added(F.col("tile.x"), F.col("i")).alias("x"), _added(F.col("tile.y"), F.col("j")).alias("y"))
+    return spread.where(F.col("__far") | reached).withColumn("near_tile", near_tile).drop("__x", "__y", "__far", "i", "j")
 
 
 def _near(places: DataFrame, others: DataFrame, d: float) -> DataFrame:
     """Pairs within ``d``: the columns of ``places``, ``distance``, and ``o_lon, o_lat, o_count``."""
     others = others.select(F.col("tile").alias("near_tile"), F.col("lon").alias("o_lon"), F.col("lat").alias("o_lat"),
                            F.col("pickup_count").alias("o_count"))
-    pairs = places.withColumn("near_tile", _shifted("tile", _AROUND)).join(others, "near_tile").drop("near_tile")
+    pairs = _with_near_tiles(places, d).join(others, "near_tile").drop("near_tile")
     distance = planar_distance(F.col("lon"), F.col("lat"), F.col("o_lon"), F.col("o_lat"))
     return pairs.withColumn("distance", distance).where(F.col("distance") <= d)
 
@@ -92,7 +123,7 @@ def density_clusters(places: DataFrame, d: float, m: int) -> DataFrame:
     """
     if d <= 0:
         raise ValueError("d must be positive")
-    side = d / math.sqrt(2) * (1 - 1e-9)
+    side = _side(d)
     tile = F.struct(_place(F.col("lon"), side).alias("x"), _place(F.col("lat"), side).alias("y"))
     places = stored(places.select("lon", "lat", "pickup_count", tile.alias("tile")), "places")
     full = places.groupBy("tile").agg((F.sum("pickup_count") >= m).alias("full"))

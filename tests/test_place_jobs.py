@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from geoheat.operators import density
 from geoheat.operators.density import density_clusters
 from geoheat.operators.nearest import nearest_distance
 from geoheat.plans import forecast_jobs, place_jobs, trip_jobs, zone_jobs
@@ -80,6 +81,16 @@ def test_clusters_equal_comparing_all_places(spark, m):
     assert {(r.lon, r.lat): (r.pickup_count, r.kind, (r.cluster_lon, r.cluster_lat)) for r in found} == _clusters(places, d, m)
 
 
+def test_places_go_only_to_tiles_within_reach(spark):
+    rng = random.Random(7)
+    rows = [(rng.uniform(-74, -73), rng.uniform(40, 41)) for _ in range(2000)]
+    side = density._side(0.001)
+    placed = spark.createDataFrame(rows, POINTS).withColumn("tile", F.struct(
+        density._place(F.col("lon"), side).alias("x"), density._place(F.col("lat"), side).alias("y")))
+    # A circle of radius d touches 12.9 tiles on average, of 25 around.
+    assert 12 * len(rows) < density._with_near_tiles(placed, 0.001).count() < 14 * len(rows)
+
+
 def test_trip_ids_are_stable_and_distinct(spark):
     seen, nan = datetime.datetime(2009, 2, 1), float("nan")
     trip = ("a", "t", None, 1, 0.0, "p", "q", nan, "cash")
