@@ -68,6 +68,14 @@ def _with_repeat_flag(rows: DataFrame, digest: str, flag: str, repeats: DataFram
     return rows.select(*columns, (tests[0] & tests[1]).alias(flag))
 
 
+def _flag_repeats(rows: DataFrame, digest: str, max_filter_bits: int) -> DataFrame:
+    """Add ``__repeat``: false only where no other row has the same ``digest``."""
+    wanted = max(_BITMAP_BITS * 2, BITS_PER_ROW * rows.count())
+    bits = min(max_filter_bits, 1 << (wanted - 1).bit_length())
+    repeats = stored(repeat_filter(rows, digest, bits), "repeat-filter")
+    return _with_repeat_flag(rows, digest, "__repeat", repeats, bits)
+
+
 def mark_repeats(rows: DataFrame, digest: str, id_column: str = "doc_id",
                  max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
     """Add ``keep_id``, ``group_size`` and ``kept`` to every row.
@@ -79,10 +87,7 @@ def mark_repeats(rows: DataFrame, digest: str, id_column: str = "doc_id",
     """
     rows = rows.drop("keep_id", "group_size", "kept")
     columns = rows.columns
-    wanted = max(_BITMAP_BITS * 2, BITS_PER_ROW * rows.count())
-    bits = min(max_filter_bits, 1 << (wanted - 1).bit_length())
-    repeats = stored(repeat_filter(rows, digest, bits), "repeat-filter")
-    flagged = _with_repeat_flag(rows, digest, "__repeat", repeats, bits)
+    flagged = _flag_repeats(rows, digest, max_filter_bits)
 
     alone = flagged.where("not __repeat").select(
         *columns, F.col(id_column).alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"), F.lit(True).alias("kept"))
@@ -99,10 +104,19 @@ def mark_repeats(rows: DataFrame, digest: str, id_column: str = "doc_id",
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BITS) -> DataFrame:
-    """Keep one row of each group of equal texts, with the columns of ``docs``."""
-    marked = mark_repeats(docs.withColumn("__sha256", normalised_sha256(F.col("text"))), "__sha256",
-                          max_filter_bits=max_filter_bits)
-    return marked.where("kept").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Keep one row of each group of equal texts, with the columns of ``docs``.
+
+    The filter tests a hash of the text in Spark's lower case, which is equal
+    wherever texts are equal but for A-Z. So only possible repeats go to Python,
+    once, to be told apart by their digest.
+    """
+    hashed = docs.withColumn("__hash", F.xxhash64(F.lower(F.coalesce("text", F.lit("")))))
+    flagged = _flag_repeats(hashed, "__hash", max_filter_bits)
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    maybe = flagged.where("__repeat").select(*columns, normalised_sha256(F.col("text")).alias("__sha256"))
+    place = F.row_number().over(Window.partitionBy("__sha256").orderBy(F.desc_nulls_last("doc_id")))
+    first = maybe.withColumn("__place", place).where("__place = 1")
+    return flagged.where("not __repeat").select(*columns).unionByName(first.select(*columns))
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -56,6 +56,16 @@ def test_exact_duplicates_keep_the_largest_id(docs, rows):
     assert tiny.columns == docs.columns and tiny.count() == len(groups)
 
 
+def test_dropping_exact_duplicates_sends_only_possible_repeats_to_python(spark):
+    texts = ["Été", "été", "ÉTÉ", "SUN", "sun", "Sun", "moon", None, ""]
+    docs = spark.createDataFrame([*enumerate(texts), (5, "sUN"), (None, "SUn"), (None, "star")], "doc_id long, text string")
+    left = exact_dedup.drop_exact_duplicates(docs)
+    plan = left._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"ArrowEvalPython", plan)) == 1
+    found = Counter((r["doc_id"], (r["text"] or "").encode().lower().decode()) for r in left.collect())
+    assert found == Counter([(0, "Été"), (1, "été"), (2, "ÉtÉ"), (5, "sun"), (6, "moon"), (8, ""), (None, "star")])
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in rows:
